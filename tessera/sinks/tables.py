@@ -15,6 +15,19 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
+    fs = _Fs(spark, path)
+    return fs.exists(fs._path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table, or an empty frame of ``schema`` before its first write."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def write_full_refresh(df: DataFrame, path: str) -> None:
     """Empty and reload a table (TRUNCATE + INSERT)."""
     df.write.mode("overwrite").parquet(path)
