@@ -1,8 +1,9 @@
 """Surrogate keys for dimension rows.
 
-Ids are 1..N in natural-key order, offset by the current maximum id of an
-existing dimension. The numbering uses the distributed row number, so it
-never funnels the dimension through one task.
+New natural keys are numbered 1..N in natural-key order after the current
+maximum id; keys already in the dimension keep their id, so a reload never
+renumbers rows. The numbering uses the distributed row number, so it never
+funnels the dimension through one task.
 """
 
 from __future__ import annotations
@@ -14,18 +15,22 @@ from tessera.operators.rank import global_row_number
 
 
 def assign_surrogate_keys(df: DataFrame, natural_key: list[str], id_col: str = "id",
-                          start_after: int | DataFrame = 0) -> DataFrame:
-    """Add ``id_col`` = ``start_after`` + row number in ``natural_key`` order.
+                          existing: DataFrame | None = None) -> DataFrame:
+    """Add ``id_col``: the existing id of each natural key, else max id + rank.
 
-    ``start_after`` may be a one-row DataFrame holding the existing maximum id
-    (column ``max_id``); it is joined as a scalar rather than collected.
+    ``existing`` is the current dimension (with ``id_col`` and the natural key
+    columns). The maximum is joined as a one-row frame rather than collected.
     """
+    rest = [c for c in df.columns if c != id_col]
     order = [F.col(c).asc_nulls_first() for c in natural_key]
-    ranked = global_row_number(df, order, "_rn")
-    if isinstance(start_after, DataFrame):
-        base = start_after.select(F.coalesce(F.col("max_id"), F.lit(0)).alias("_base"))
-        ranked = ranked.crossJoin(F.broadcast(base))
-    else:
-        ranked = ranked.withColumn("_base", F.lit(start_after))
-    out = ranked.withColumn(id_col, (F.col("_base") + F.col("_rn")).cast("bigint")).drop("_rn", "_base")
-    return out.select(id_col, *[c for c in df.columns if c != id_col])
+    if existing is None:
+        ranked = global_row_number(df.select(*rest), order, "_rn")
+        return ranked.select(F.col("_rn").cast("bigint").alias(id_col), *rest)
+    old = existing.select(id_col, *natural_key)
+    matched = df.select(*rest).join(old, natural_key, "left")
+    known = matched.where(F.col(id_col).isNotNull()).select(id_col, *rest)
+    fresh = matched.where(F.col(id_col).isNull()).select(*rest)
+    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
+    numbered = (global_row_number(fresh, order, "_rn").crossJoin(F.broadcast(base))
+                .select((F.col("_base") + F.col("_rn")).cast("bigint").alias(id_col), *rest))
+    return known.unionByName(numbered)
