@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.rank import global_row_number
+from tessera.operators.rank import Order, global_row_number
 
 
 def assign_surrogate_keys(df: DataFrame, natural_key: list[str], id_col: str = "id",
@@ -22,7 +22,7 @@ def assign_surrogate_keys(df: DataFrame, natural_key: list[str], id_col: str = "
     columns). The maximum is joined as a one-row frame rather than collected.
     """
     rest = [c for c in df.columns if c != id_col]
-    order = [F.col(c).asc_nulls_first() for c in natural_key]
+    order = [Order(c) for c in natural_key]
     if existing is None:
         ranked = global_row_number(df.select(*rest), order, "_rn")
         return ranked.select(F.col("_rn").cast("bigint").alias(id_col), *rest)

@@ -7,58 +7,107 @@ distributed replacements:
   first ``band_size * (n_bands - 1)`` ranks need numbering, so a top-k
   (partial per partition, then merged) finds them; everyone else is in the
   last band. The top-k result has a proven size bound and is broadcast.
-* ``global_row_number`` - exact 1..N numbering: range-partition by the full
-  sort key, number rows inside each sorted partition, and add the row count
-  of all earlier partitions (a table with one row per partition).
+* ``global_row_number`` - exact 1..N numbering. A sample of the sort keys
+  gives bucket bounds, collected once as literals (at most a few thousand
+  values); each row's bucket is a deterministic function of the row and those
+  literals. Rows are numbered within buckets and shifted by the row count of
+  all earlier buckets (one row per bucket, broadcast).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MAX_BROADCAST_RANKS = 1_000_000
+SAMPLES_PER_BUCKET = 40
+
+
+@dataclass(frozen=True)
+class Order:
+    """Ascending sort on a column with explicit NULL placement."""
+    col: str
+    nulls_last: bool = False
+
+    def column(self) -> Column:
+        c = F.col(self.col)
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
+
+    def key(self) -> Column:
+        """A NULL-free comparable form: (null flag, value) sorts like ``column``."""
+        c = F.col(self.col)
+        flag = c.isNull() if self.nulls_last else c.isNotNull()
+        return F.struct(flag.alias("f"), c.alias("v"))
+
 
+def _orders(order: list[Order | str]) -> list[Order]:
+    return [o if isinstance(o, Order) else Order(o) for o in order]
 
-def score_rank_bands(df: DataFrame, key: str | list[str], order_by: list[Column],
+
+def score_rank_bands(df: DataFrame, key: str | list[str], order: list[Order | str],
                      score_col: str, band_size: int = 200, n_bands: int = 5) -> DataFrame:
     """Add ``score_col`` = 1 + (rank - 1) // band_size, capped at ``n_bands``.
 
-    ``order_by`` must be a total order (include the key as the last tie-breaker).
+    ``order`` must be a total order (include the key as the last tie-breaker).
     """
     keys = [key] if isinstance(key, str) else list(key)
+    order = _orders(order)
     head_size = band_size * (n_bands - 1)
-    if head_size > _MAX_BROADCAST_RANKS:
-        ranked = global_row_number(df, order_by, "_rank")
-        return ranked.withColumn(
-            score_col, F.least(F.lit(n_bands), F.floor((F.col("_rank") - 1) / band_size) + 1)
-            .cast("int")).drop("_rank")
-    head = (df.orderBy(*order_by).limit(head_size)
-            .withColumn("_rank", F.row_number().over(Window.orderBy(*order_by)))
+    cols = [o.column() for o in order]
+    head = (df.select(*keys, *[o.col for o in order if o.col not in keys]).orderBy(*cols).limit(head_size)
+            .withColumn("_rank", F.row_number().over(Window.orderBy(*cols)))
             .select(*keys, ((F.col("_rank") - 1) / band_size + 1).cast("int").alias(score_col)))
     return (df.join(F.broadcast(head), keys, "left")
             .withColumn(score_col, F.coalesce(F.col(score_col), F.lit(n_bands)).cast("int")))
 
 
-def global_row_number(df: DataFrame, order_by: list[Column], rank_col: str = "rank",
-                      num_partitions: int | None = None) -> DataFrame:
+def bucket_by_sampled_bounds(df: DataFrame, order: list[Order | str], n_buckets: int,
+                             seed: int = 17) -> DataFrame:
+    """Add ``_bucket`` (0..n_buckets-1), non-decreasing along ``order``.
+
+    Bounds are quantiles of a sample, collected to the driver (bounded by
+    ``n_buckets * SAMPLES_PER_BUCKET`` rows) and used as literals.
+    """
+    order = _orders(order)
+    spark = df.sparkSession
+    key_df = df.select(*[o.key().alias(f"k{i}") for i, o in enumerate(order)])
+    total = key_df.count()
+    if total == 0 or n_buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / total)
+    sample = key_df.sample(False, fraction, seed).orderBy(*key_df.columns).collect()
+    picks = sorted({min(len(sample) - 1, (i * len(sample)) // n_buckets) for i in range(1, n_buckets)})
+    bounds = [sample[i] for i in picks] if sample else []
+    if not bounds:
+        return df.withColumn("_bucket", F.lit(0))
+    bdf = spark.createDataFrame(bounds, key_df.schema)
+    packed = bdf.agg(F.collect_list(F.struct(*bdf.columns)).alias("_bounds"))
+    row_key = F.struct(*[o.key().alias(f"k{i}") for i, o in enumerate(order)])
+    return (df.crossJoin(F.broadcast(packed))
+            .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= row_key)))
+            .drop("_bounds"))
+
+
+def global_row_number(df: DataFrame, order: list[Order | str], rank_col: str = "rank",
+                      num_buckets: int | None = None) -> DataFrame:
     """Exact row_number() over the whole table, computed in parallel.
 
-    ``order_by`` must be a total order so the numbering is deterministic.
+    ``order`` must be a total order so the numbering is deterministic.
     """
-    n = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", 33))
-              .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33)))
-    counts = ranged.groupBy("_part").agg((F.max("_local") + 1).alias("_cnt"))
+    order = _orders(order)
+    n = num_buckets or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    bucketed = bucket_by_sampled_bounds(df, order, n)
+    local = bucketed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[o.column() for o in order])))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(
+        "_bucket",
+        F.coalesce(F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, F.col("_local") + F.col("_offset") + 1)
-            .drop("_mid", "_part", "_local", "_offset"))
+    return (local.join(F.broadcast(offsets), "_bucket")
+            .withColumn(rank_col, F.col("_local") + F.col("_offset"))
+            .drop("_bucket", "_local", "_offset"))
 
 
 def ntile_from_rank(rank: Column, total: Column, n: int) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.latest import rows_at_group_max
-from tessera.operators.rank import global_row_number, ntile_from_rank, score_rank_bands
+from tessera.operators.rank import Order, global_row_number, ntile_from_rank, score_rank_bands
 from tessera.sinks.tables import write_full_refresh
 
 N_BANDS = 5
@@ -67,8 +67,7 @@ def user_metrics(users: DataFrame, orders: DataFrame, statuses: DataFrame,
 
 
 def _score(metrics: DataFrame, metric: str, score_col: str, band_size: int | None) -> DataFrame:
-    order = [F.col("status_key").asc_nulls_last(), F.col(metric).asc_nulls_last(),
-             F.col("user_id").asc()]
+    order = [Order("status_key", nulls_last=True), Order(metric, nulls_last=True), Order("user_id")]
     if band_size is not None:
         return score_rank_bands(metrics, "user_id", order, score_col, band_size, N_BANDS)
     total = metrics.agg(F.count(F.lit(1)).alias("_n"))
