@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(fs._path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    fs = _Fs(spark, path)
+    return fs.exists(fs._path) and bool(fs._fs.getFileStatus(fs._path).isFile())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` before its first write."""
     if path_exists(spark, path):
@@ -115,6 +121,10 @@ class SnapshotTable:
         text = self._fs.read_text(self._fs.child(f"_commits/{version:010d}.json"))
         return json.loads(text).get("state", {})
 
+    def applied_batch(self) -> int:
+        """Last stream batch id committed to this table (-1 before any)."""
+        return int(self.state().get("batch_id", -1))
+
     def read(self) -> DataFrame | None:
         version = self.current_version()
         if version is None:
