@@ -29,12 +29,12 @@ def uuid5(name: Column | str, namespace: str | uuid.UUID) -> Column:
     """UUID v5 of ``namespace`` and the text ``name``, lower-case hyphenated."""
     ns_hex = uuid.UUID(str(namespace)).hex
     h = F.sha1(F.concat(F.unhex(F.lit(ns_hex)), F.encode(_c(name), "UTF-8")))
-    return F.lower(F.concat_ws(
+    return F.when(h.isNotNull(), F.lower(F.concat_ws(
         "-",
         F.substring(h, 1, 8), F.substring(h, 9, 4),
         F.concat(F.lit("5"), F.substring(h, 14, 3)),
         F.concat(_variant_digit(h), F.substring(h, 18, 3)),
-        F.substring(h, 21, 12)))
+        F.substring(h, 21, 12))))
 
 
 def _variant_digit(hex_digest: Column) -> Column:
