@@ -22,6 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES_PER_BUCKET = 40
+# Tables up to this many rows are numbered by one ordered window: the count is
+# checked first, so a single task never receives more than this.
+SINGLE_TASK_RANK_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def score_rank_bands(df: DataFrame, key: str | list[str], order: list[Order | st
 
 
 def bucket_by_sampled_bounds(df: DataFrame, order: list[Order | str], n_buckets: int,
-                             seed: int = 17) -> DataFrame:
+                             seed: int = 17, total: int | None = None) -> DataFrame:
     """Add ``_bucket`` (0..n_buckets-1), non-decreasing along ``order``.
 
     Bounds are quantiles of a sample, collected to the driver (bounded by
@@ -72,7 +75,7 @@ def bucket_by_sampled_bounds(df: DataFrame, order: list[Order | str], n_buckets:
     order = _orders(order)
     spark = df.sparkSession
     key_df = df.select(*[o.key().alias(f"k{i}") for i, o in enumerate(order)])
-    total = key_df.count()
+    total = key_df.count() if total is None else total
     if total == 0 or n_buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / total)
@@ -96,8 +99,11 @@ def global_row_number(df: DataFrame, order: list[Order | str], rank_col: str = "
     ``order`` must be a total order so the numbering is deterministic.
     """
     order = _orders(order)
+    total = df.count()
+    if total <= SINGLE_TASK_RANK_ROWS:
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*[o.column() for o in order])))
     n = num_buckets or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    bucketed = bucket_by_sampled_bounds(df, order, n)
+    bucketed = bucket_by_sampled_bounds(df, order, n, total=total)
     local = bucketed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[o.column() for o in order])))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))

@@ -62,49 +62,65 @@ def _bounded_batch(rows: DataFrame, order_col: str, batch_size: int | None,
 
 def stage_documents_run(docs: DataFrame, table: SnapshotTable, batch_size: int | None = None,
                         collections=COLLECTIONS) -> bool:
-    """One staging run over ``docs``; returns False when there was nothing new.
+    """One staging run over ``docs``; returns True while more input may remain.
 
     Takes, per collection, documents with ``update_ts`` above the stored
     cursor, at most ``batch_size`` of them but never splitting one
     ``update_ts``; upserts them by (collection, object_id) keeping the version
     with the greatest (update_ts, id); commits rows and cursors together.
+    The batch's upper bounds are collected once (one value per collection)
+    and applied as literals, so the commit does not recompute the cut.
     """
     state = table.state()
     cursors = state.get("cursors", {})
-    above = F.lit(False)
-    for c in collections:
-        bound = F.lit(cursors.get(c, DOC_CURSOR_START)).cast("timestamp_ntz")
-        above = above | ((F.col("collection") == c) & (F.col("update_ts") > bound))
-    new = docs.select("collection", "object_id", "object_value", "update_ts", "id").where(above)
-    batch = _bounded_batch(new, "update_ts", batch_size, "collection", collections)
-    moved = {r["collection"]: r["ts"] for r in
-             batch.groupBy("collection").agg(F.max("update_ts").alias("ts")).collect()}
-    if not moved:
+
+    def above(bounds):
+        cond = F.lit(False)
+        for c in collections:
+            lo = F.lit(cursors.get(c, DOC_CURSOR_START)).cast("timestamp_ntz")
+            part = (F.col("collection") == c) & (F.col("update_ts") > lo)
+            if bounds is not None:
+                if c not in bounds:
+                    continue
+                part = part & (F.col("update_ts") <= F.lit(bounds[c]).cast("timestamp_ntz"))
+            cond = cond | part
+        return cond
+
+    cols = ["collection", "object_id", "object_value", "update_ts", "id"]
+    new = docs.select(*cols).where(above(None))
+    cut = _bounded_batch(new, "update_ts", batch_size, "collection", collections)
+    stats = cut.groupBy("collection").agg(F.max("update_ts").alias("ts"), F.count(F.lit(1)).alias("n")).collect()
+    if not stats:
         return False
+    moved = {r["collection"]: r["ts"].isoformat(sep=" ") for r in stats}
+    batch = docs.select(*cols).where(above(moved))
     merged = latest_per_key(table.read().unionByName(batch), ["collection", "object_id"],
                             ["update_ts", "id"])
-    new_cursors = {**cursors, **{c: ts.isoformat(sep=" ") for c, ts in moved.items()}}
-    table.commit(merged, {"cursors": new_cursors})
-    return True
+    table.commit(merged, {"cursors": {**cursors, **moved}})
+    return batch_size is not None and any(r["n"] >= batch_size for r in stats)
 
 
 def stage_outbox_run(events: DataFrame, table: SnapshotTable, batch_size: int | None = None) -> bool:
-    """One outbox run: ids above the cursor in id order, at most ``batch_size``; upsert on id."""
+    """One outbox run: ids above the cursor in id order, at most ``batch_size``; upsert on id.
+
+    Returns True while more input may remain.
+    """
     state = table.state()
     cursor = state.get("cursor", OUTBOX_CURSOR_START)
     new = events.select("id", "event_ts", "event_type", "event_value").where(F.col("id") > F.lit(cursor))
-    batch = _bounded_batch(new, "id", batch_size)
-    top = batch.agg(F.max("id").alias("hi")).collect()[0]["hi"]
-    if top is None:
+    cut = _bounded_batch(new, "id", batch_size)
+    row = cut.agg(F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+    if row["hi"] is None:
         return False
+    batch = new.where(F.col("id") <= F.lit(int(row["hi"])))
     merged = latest_per_key(table.read().unionByName(batch), ["id"], ["event_ts"])
-    table.commit(merged.select("id", "event_ts", "event_type", "event_value"), {"cursor": int(top)})
-    return True
+    table.commit(merged.select("id", "event_ts", "event_type", "event_value"), {"cursor": int(row["hi"])})
+    return batch_size is not None and row["n"] >= batch_size
 
 
 def run_until_caught_up(step, *args, max_runs: int = 100_000, **kwargs) -> int:
-    """Repeat a staging run until it finds nothing new; returns the number of commits."""
-    runs = 0
+    """Repeat a staging run while it reports that more input may remain."""
+    runs = 1
     while runs < max_runs and step(*args, **kwargs):
         runs += 1
     return runs

@@ -76,9 +76,18 @@ def nearest_city(events: DataFrame, city_table: DataFrame) -> DataFrame:
         "event_id", "city_id", "city", "timezone", "diff")
 
 
+def is_located() -> F.Column:
+    """Events with both coordinates, i.e. those the tagging gives a city.
+
+    Filtering on the coordinates rather than on the computed city lets the
+    predicate reach the Parquet scan instead of re-running the tagging.
+    """
+    return F.col("lat").isNotNull() & F.col("lon").isNotNull()
+
+
 def located_messages(tagged: DataFrame) -> DataFrame:
     """Messages with a city: sender, event time t, event id, city and zone."""
-    return (tagged.where((F.col("event_type") == "message") & F.col("city_id").isNotNull())
+    return (tagged.where((F.col("event_type") == "message") & is_located())
             .select(F.col("event.message_from").alias("user_id"), event_time().alias("t"), "event_id",
                     "city_id", "city", "timezone", "lat", "lon"))
 
@@ -143,7 +152,7 @@ def zone_activity(tagged: DataFrame) -> DataFrame:
     Events are pre-aggregated to (month, week, zone); week and month totals
     are window sums over that small table, not over the events.
     """
-    ev = _zone_periods(tagged.where(F.col("city_id").isNotNull()).select(
+    ev = _zone_periods(tagged.where(is_located()).select(
         F.col("city_id").alias("zone_id"), "event_type", event_time().alias("t")))
     counts = ev.groupBy("month", "week", "zone_id").agg(
         *[F.count(F.when(F.col("event_type") == t, 1)).alias(f"_{t}") for t in COUNTED_TYPES])
@@ -175,8 +184,7 @@ def zone_mart(activity: DataFrame, registrations: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- friends
 
 def last_position(tagged: DataFrame) -> DataFrame:
-    msgs = (tagged.where((F.col("event_type") == "message") & F.col("lat").isNotNull()
-                         & F.col("lon").isNotNull())
+    msgs = (tagged.where((F.col("event_type") == "message") & is_located())
             .select(F.col("event.message_from").alias("user_id"), event_time().alias("t"), "event_id",
                     "lat", "lon", "city_id", "city", "timezone"))
     last = msgs.groupBy("user_id").agg(F.max_by(
@@ -266,10 +274,9 @@ def events_ods(events: DataFrame, path: str) -> DataFrame:
 
 def daily_marts(events: DataFrame, city_table: DataFrame, root: str, run_date) -> DataFrame:
     """Tag events once (cut from lineage by a checkpoint), then write the three marts."""
-    from tessera.session import checkpoint_root
-    checkpoint_root(events.sparkSession)
-    tagged = tag_nearest_city(dedupe_events(events), city_table).checkpoint(eager=True)
-    msgs = located_messages(tagged)
+    from tessera.session import materialize
+    tagged = materialize(tag_nearest_city(dedupe_events(events), city_table))
+    msgs = materialize(located_messages(tagged))
     marts = {
         "geo_user_mart": user_mart(msgs),
         "geo_zone_mart": zone_mart(zone_activity(tagged), zone_registrations(msgs)),
@@ -308,26 +315,31 @@ def nearest_city_job(spark, source_root: str) -> DataFrame:
     return nearest_city(events, city_table)
 
 
+def _messages(spark, source_root):
+    from tessera.session import materialize
+    return materialize(located_messages(_tagged(spark, source_root)))
+
+
 def current_city_job(spark, source_root: str) -> DataFrame:
     return current_city(located_messages(_tagged(spark, source_root)))
 
 
 def visits_job(spark, source_root: str) -> DataFrame:
-    return visits(located_messages(_tagged(spark, source_root)))
+    return visits(_messages(spark, source_root))
 
 
 def travel_path_job(spark, source_root: str) -> DataFrame:
-    return travel_path(visits(located_messages(_tagged(spark, source_root))))
+    return travel_path(visits(_messages(spark, source_root)))
 
 
 def home_city_job(spark, source_root: str) -> DataFrame:
-    return home_city(visits(located_messages(_tagged(spark, source_root))))
+    return home_city(visits(_messages(spark, source_root)))
 
 
 def user_mart_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
     from tessera.session import new_run_root
-    events, city_table = _inputs(spark, source_root)
-    mart = user_mart(located_messages(tag_nearest_city(dedupe_events(events), city_table)))
+    events, _ = _inputs(spark, source_root)
+    mart = user_mart(_messages(spark, source_root))
     root = target_root or new_run_root(spark, "geo")
     return write_mart_partition(mart, f"{root}/geo_user_mart", _run_date(events))
 
@@ -341,9 +353,9 @@ def zone_registrations_job(spark, source_root: str) -> DataFrame:
 
 
 def zone_mart_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    from tessera.session import new_run_root
+    from tessera.session import materialize, new_run_root
     events, city_table = _inputs(spark, source_root)
-    tagged = tag_nearest_city(dedupe_events(events), city_table)
+    tagged = materialize(tag_nearest_city(dedupe_events(events), city_table))
     mart = zone_mart(zone_activity(tagged), zone_registrations(located_messages(tagged)))
     root = target_root or new_run_root(spark, "geo")
     return write_mart_partition(mart, f"{root}/geo_zone_mart", _run_date(events))
@@ -354,9 +366,9 @@ def last_position_job(spark, source_root: str) -> DataFrame:
 
 
 def friend_recs_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    from tessera.session import new_run_root
+    from tessera.session import materialize, new_run_root
     events, city_table = _inputs(spark, source_root)
-    recs = friend_recs(tag_nearest_city(dedupe_events(events), city_table))
+    recs = friend_recs(materialize(tag_nearest_city(dedupe_events(events), city_table)))
     root = target_root or new_run_root(spark, "geo")
     return write_mart_partition(recs, f"{root}/geo_friend_recs", _run_date(events))
 

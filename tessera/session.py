@@ -69,3 +69,14 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder under the warehouse for one self-contained run of a job."""
     return f"{warehouse_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in ``spark.checkpoint.dir``.
+
+    Used where one expensive intermediate feeds several branches of a plan:
+    the branches then read the written result instead of each recomputing it,
+    and a lost executor re-reads it instead of replaying the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
