@@ -333,3 +333,22 @@ UNION ALL SELECT 'l_groups_dialogs', count(*), 0 FROM (SELECT DISTINCT message_i
 UNION ALL SELECT 'l_user_group_activity', count(*), 0 FROM (SELECT DISTINCT user_id, group_id FROM group_log WHERE user_id IS NOT NULL AND group_id IS NOT NULL)
 UNION ALL SELECT 's_auth_history', count(*), 0 FROM (SELECT DISTINCT * FROM group_log WHERE user_id IS NOT NULL AND group_id IS NOT NULL)
 """
+# Hubs without their load time (the one column that depends on when a load ran).
+GROUP_HUBS_SQL_NO_LOAD_TIME = f"""
+WITH u AS (
+  SELECT user_id AS id FROM group_log UNION SELECT user_id_from FROM group_log
+  UNION SELECT message_from FROM group_dialogs UNION SELECT message_to FROM group_dialogs
+), g AS (
+  SELECT group_id AS id FROM group_log UNION SELECT message_group FROM group_dialogs
+), reg AS (
+  SELECT group_id, min(datetime) AS registration_dt FROM group_log GROUP BY group_id
+)
+SELECT 'h_users' AS hub, id AS business_id, {_hash64_sql("'h_users#$#' || id::VARCHAR")} AS hk,
+       CAST(NULL AS TIMESTAMP) AS registration_dt, 'S3' AS load_src FROM u WHERE id IS NOT NULL
+UNION ALL
+SELECT 'h_groups', g.id, {_hash64_sql("'h_groups#$#' || g.id::VARCHAR")}, reg.registration_dt, 'S3'
+FROM g LEFT JOIN reg ON reg.group_id = g.id WHERE g.id IS NOT NULL
+UNION ALL
+SELECT 'h_dialogs', message_id, {_hash64_sql("'h_dialogs#$#' || message_id::VARCHAR")}, min(message_ts), 'S3'
+FROM group_dialogs WHERE message_id IS NOT NULL GROUP BY message_id
+"""

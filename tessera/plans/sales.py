@@ -219,8 +219,10 @@ def _raw(spark, source_root):
     return read_table(spark, source_root, "user_order_log")
 
 
-def _latest_day(raw: DataFrame):
-    return raw.agg(F.max("increment_date")).first()[0]
+def latest_business_day(raw: DataFrame):
+    """The newest day whose own file carries sales of that day (the day a daily run loads)."""
+    own_day = raw.where(F.col("date_time").cast("date") == F.col("increment_date"))
+    return own_day.agg(F.max("increment_date")).first()[0]
 
 
 def stage_increment_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
@@ -252,7 +254,7 @@ def daily_load_job(spark, source_root: str, ds=None, target_root: str | None = N
     """Load day ``ds`` (default: the latest file) after loading the files before it."""
     from tessera.session import new_run_root
     raw = _raw(spark, source_root)
-    ds = ds or _latest_day(raw)
+    ds = ds or latest_business_day(raw)
     root = target_root or new_run_root(spark, "sales")
     earlier = raw.where(F.col("increment_date") < F.lit(ds)).select(
         F.col("increment_date").alias("day")).distinct()
@@ -308,7 +310,8 @@ SALES_BACKFILL_SQL = _SQL_STAGE + """
 SELECT date_id, item_id, customer_id, city_id, quantity, payment_amount, status FROM fact"""
 SALES_FACT_DAILY_SQL = _SQL_STAGE + """
 SELECT date_id, item_id, customer_id, city_id, quantity, payment_amount, status FROM fact
-WHERE load_date = (SELECT max(increment_date) FROM user_order_log)"""
+WHERE load_date = (SELECT max(increment_date) FROM user_order_log
+                   WHERE CAST(date_time AS DATE) = increment_date)"""
 SALES_DAILY_LOAD_SQL = SALES_FACT_DAILY_SQL
 CUSTOMER_RETENTION_SQL = _SQL_STAGE + """
 , rows AS (

@@ -536,3 +536,41 @@ RESTAURANT_CATEGORY_COUNTERS_SQL = _SQL_ORDERS + """
 SELECT restaurant_id, arg_max(restaurant_name, (sent_dttm, partition, "offset")) AS restaurant_name, category_id,
        arg_max(category_name, (sent_dttm, partition, "offset")) AS category_name, CAST(count(*) AS BIGINT) AS order_cnt
 FROM rowcat GROUP BY restaurant_id, category_id"""
+
+# Vault tables without their load time (the one column that depends on when a load ran).
+_SQL_VAULT = _SQL_ORDERS + """
+, el AS (SELECT object_id, restaurant_id, user_id, unnest(products) AS p FROM ed)
+"""
+VAULT_HUBS_SQL_NO_LOAD_TIME = _SQL_VAULT + """
+, h AS (
+  SELECT DISTINCT 'h_user' AS hub, user_id AS business_key, CAST(NULL AS TIMESTAMP) AS order_dt FROM ed
+  UNION SELECT DISTINCT 'h_product', p.id, NULL FROM el
+  UNION SELECT DISTINCT 'h_category', p.category, NULL FROM el
+  UNION SELECT DISTINCT 'h_restaurant', restaurant_id, NULL FROM ed
+  UNION SELECT 'h_order', CAST(object_id AS VARCHAR), arg_min(order_date, (sent_dttm, partition, "offset")) FROM ed GROUP BY object_id
+)
+SELECT hub, business_key, """ + _uuid5_sql("business_key") + """ AS hk, order_dt, 'orders-system-kafka' AS load_src
+FROM h WHERE business_key IS NOT NULL"""
+VAULT_LINKS_SQL_NO_LOAD_TIME = _SQL_VAULT + """
+, l AS (
+  SELECT 'l_order_product' AS link, CAST(object_id AS VARCHAR) AS left_key, p.id AS right_key FROM el
+  UNION SELECT 'l_product_restaurant', p.id, restaurant_id FROM el
+  UNION SELECT 'l_product_category', p.id, p.category FROM el
+  UNION SELECT 'l_order_user', CAST(object_id AS VARCHAR), user_id FROM ed
+)
+SELECT link, left_key, right_key, """ + _uuid5_sql("left_key || '#$#' || right_key") + """ AS hk_link,
+       """ + _uuid5_sql("left_key") + """ AS h_left, """ + _uuid5_sql("right_key") + """ AS h_right,
+       'orders-system-kafka' AS load_src
+FROM l WHERE left_key IS NOT NULL AND right_key IS NOT NULL"""
+VAULT_SATELLITES_SQL_NO_LOAD_TIME = _SQL_VAULT + """
+, s AS (
+  SELECT 's_order_cost' AS satellite, CAST(object_id AS VARCHAR) AS business_key, CAST(cost AS VARCHAR) AS value_1,
+         CAST(payment AS VARCHAR) AS value_2 FROM ed
+  UNION SELECT 's_order_status', CAST(object_id AS VARCHAR), status, NULL FROM ed
+  UNION SELECT 's_restaurant_names', restaurant_id, restaurant_name, NULL FROM ed
+  UNION SELECT 's_user_names', user_id, user_name, coalesce(user_login, user_name) FROM ed
+  UNION SELECT 's_product_names', p.id, p.name, NULL FROM el
+)
+SELECT DISTINCT satellite, business_key, """ + _uuid5_sql("concat_ws('#$#', business_key, value_1, value_2)") + """ AS hk_sat,
+       """ + _uuid5_sql("business_key") + """ AS h_parent, value_1, value_2, 'orders-system-kafka' AS load_src
+FROM s WHERE business_key IS NOT NULL"""
