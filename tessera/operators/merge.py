@@ -11,15 +11,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.latest import latest_per_key
 
 
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key is absent from ``other``; NULL key parts compare equal."""
+    theirs = other.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    return rows.join(theirs, cond, "left_anti")
+
+
 def insert_new(current: DataFrame, incoming: DataFrame, keys: list[str],
                order_cols: list[str] | None = None) -> DataFrame:
-    fresh = incoming.join(current.select(*keys), keys, "left_anti")
+    fresh = without_keys_of(incoming, current, keys)
     if order_cols:
         fresh = latest_per_key(fresh, keys, order_cols, earliest=True)
     else:
@@ -30,7 +39,7 @@ def insert_new(current: DataFrame, incoming: DataFrame, keys: list[str],
 def upsert(current: DataFrame, incoming: DataFrame, keys: list[str],
            order_cols: list[str]) -> DataFrame:
     latest = latest_per_key(incoming, keys, order_cols)
-    kept = current.join(latest.select(*keys), keys, "left_anti")
+    kept = without_keys_of(current, latest, keys)
     return kept.unionByName(latest.select(*current.columns))
 
 
