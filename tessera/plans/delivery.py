@@ -455,7 +455,7 @@ def delivery_dwh_load_job(spark, source_root: str, target_root: str | None = Non
 # ``bonus_events`` tables.
 _SQL_DDS = """
 WITH staged AS (
-  SELECT collection, object_id, arg_max(object_value, (update_ts, id)) AS object_value,
+  SELECT collection, object_id, arg_max_null(object_value, (update_ts, id)) AS object_value,
          max(update_ts) AS update_ts
   FROM delivery_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
   GROUP BY collection, object_id

@@ -409,8 +409,8 @@ WITH ev AS (
          city_id, city, timezone
   FROM tagged WHERE event_type = 'message' AND city_id IS NOT NULL
 ), cur AS (
-  SELECT user_id, arg_max(city, (t, event_id)) AS act_city,
-         CAST(timezone(arg_max(timezone, (t, event_id)), timezone('UTC', max(t))) AS TIMESTAMP) AS local_time
+  SELECT user_id, arg_max_null(city, (t, event_id)) AS act_city,
+         CAST(timezone(arg_max_null(timezone, (t, event_id)), timezone('UTC', max(t))) AS TIMESTAMP) AS local_time
   FROM msgs GROUP BY user_id
 ), seq AS (
   SELECT *, lag(city_id) OVER (PARTITION BY user_id ORDER BY t, event_id) AS prev_city FROM msgs
@@ -422,7 +422,7 @@ WITH ev AS (
   SELECT user_id, list(city ORDER BY visit_no) AS travel_array, CAST(count(*) AS INT) AS travel_count
   FROM vis GROUP BY user_id
 ), home AS (
-  SELECT user_id, arg_max(city, visit_no) AS home_city
+  SELECT user_id, arg_max_null(city, visit_no) AS home_city
   FROM (SELECT *, coalesce(datediff('day', first_date, lead(first_date) OVER (PARTITION BY user_id ORDER BY visit_no)), 1) AS len
         FROM vis) WHERE len > 27 GROUP BY user_id
 ), zev AS (
@@ -443,7 +443,7 @@ WITH ev AS (
     CAST(sum(s) OVER (PARTITION BY month, zone_id) AS BIGINT) AS month_subscription
   FROM zc
 ), reg AS (
-  SELECT arg_min(city_id, (t, event_id)) AS zone_id, CAST(date_trunc('week', min(t)) AS DATE) AS week,
+  SELECT arg_min_null(city_id, (t, event_id)) AS zone_id, CAST(date_trunc('week', min(t)) AS DATE) AS week,
          CAST(date_trunc('month', min(t)) AS DATE) AS month
   FROM msgs GROUP BY user_id
 ), zr AS (
@@ -453,12 +453,12 @@ WITH ev AS (
   FROM (SELECT month, week, zone_id, count(*) AS n FROM reg GROUP BY month, week, zone_id)
 ), lastpos AS (
   SELECT event.message_from AS user_id,
-         arg_max(lat, (coalesce(event.message_ts, event.datetime), event_id)) AS lat,
-         arg_max(lon, (coalesce(event.message_ts, event.datetime), event_id)) AS lon,
-         arg_max(city_id, (coalesce(event.message_ts, event.datetime), event_id)) AS city_id,
-         arg_max(city, (coalesce(event.message_ts, event.datetime), event_id)) AS city,
+         arg_max_null(lat, (coalesce(event.message_ts, event.datetime), event_id)) AS lat,
+         arg_max_null(lon, (coalesce(event.message_ts, event.datetime), event_id)) AS lon,
+         arg_max_null(city_id, (coalesce(event.message_ts, event.datetime), event_id)) AS city_id,
+         arg_max_null(city, (coalesce(event.message_ts, event.datetime), event_id)) AS city,
          max(coalesce(event.message_ts, event.datetime)) AS datetime,
-         arg_max(timezone, (coalesce(event.message_ts, event.datetime), event_id)) AS timezone
+         arg_max_null(timezone, (coalesce(event.message_ts, event.datetime), event_id)) AS timezone
   FROM tagged WHERE event_type = 'message' AND lat IS NOT NULL AND lon IS NOT NULL
   GROUP BY event.message_from
 )

@@ -233,7 +233,7 @@ WITH cr AS (
         IN (SELECT agreementid FROM ag)
 ), ss AS (
   SELECT shippingid,
-         arg_max(status, (state_datetime, id)) AS status, arg_max(state, (state_datetime, id)) AS state,
+         arg_max_null(status, (state_datetime, id)) AS status, arg_max_null(state, (state_datetime, id)) AS state,
          max(CASE WHEN state = 'booked' THEN state_datetime END) AS shipping_start_fact_datetime,
          max(CASE WHEN state IN ('received', 'recieved') THEN state_datetime END) AS shipping_end_fact_datetime
   FROM shipping_log GROUP BY shippingid

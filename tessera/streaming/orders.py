@@ -467,11 +467,11 @@ WITH q0 AS (
     CASE WHEN is_obj THEN json_transform(value, '{"payload": {"order_items": [{"id": "VARCHAR", "price": "DECIMAL(19,5)", "quantity": "INTEGER"}]}}').payload.order_items END AS items
   FROM q0
 ), ud AS (
-  SELECT arg_max(object_value, (update_ts, id)) AS v FROM delivery_docs WHERE collection = 'users' GROUP BY object_id
+  SELECT arg_max_null(object_value, (update_ts, id)) AS v FROM delivery_docs WHERE collection = 'users' GROUP BY object_id
 ), u AS (
   SELECT v->>'$._id' AS user_id, v->>'$.name' AS user_name, v->>'$.login' AS user_login FROM ud
 ), rd AS (
-  SELECT arg_max(object_value, (update_ts, id)) AS v FROM delivery_docs WHERE collection = 'restaurants' GROUP BY object_id
+  SELECT arg_max_null(object_value, (update_ts, id)) AS v FROM delivery_docs WHERE collection = 'restaurants' GROUP BY object_id
 ), r AS (
   SELECT v->>'$._id' AS restaurant_id, v->>'$.name' AS restaurant_name,
          json_transform(v, '{"menu": [{"_id": "VARCHAR", "name": "VARCHAR", "category": "VARCHAR"}]}').menu AS menu
@@ -514,8 +514,8 @@ WITH q0 AS (
 )
 """
 ORDER_STAGE_SQL = _SQL_ORDERS + """
-SELECT object_id, arg_max(object_type, (sent_dttm, partition, "offset")) AS object_type, max(sent_dttm) AS sent_dttm,
-       arg_max(value, (sent_dttm, partition, "offset")) AS value
+SELECT object_id, arg_max_null(object_type, (sent_dttm, partition, "offset")) AS object_type, max(sent_dttm) AS sent_dttm,
+       arg_max_null(value, (sent_dttm, partition, "offset")) AS value
 FROM q WHERE is_obj AND object_id IS NOT NULL AND sent_dttm IS NOT NULL GROUP BY object_id"""
 ORDER_REJECTS_SQL = _SQL_ORDERS + """
 SELECT DISTINCT value, CASE WHEN reason <> 'malformed' THEN object_id END AS object_id, reason FROM c WHERE reason IS NOT NULL"""
@@ -525,16 +525,16 @@ SELECT object_id, sent_dttm, order_date, cost, payment, status, restaurant_id, r
 ORDER_REPORT_SQL = _SQL_ORDERS + """
 SELECT object_id, order_dt, status, restaurant_id, restaurant_name, user_id, username, products FROM rep"""
 USER_PRODUCT_COUNTERS_SQL = _SQL_ORDERS + """
-SELECT user_id, p.id AS product_id, arg_max(p.name, (sent_dttm, partition, "offset")) AS product_name,
+SELECT user_id, p.id AS product_id, arg_max_null(p.name, (sent_dttm, partition, "offset")) AS product_name,
        CAST(count(*) AS BIGINT) AS order_cnt
 FROM lines GROUP BY user_id, p.id"""
 USER_CATEGORY_COUNTERS_SQL = _SQL_ORDERS + """
-SELECT user_id, category_id, arg_max(category_name, (sent_dttm, partition, "offset")) AS category_name,
+SELECT user_id, category_id, arg_max_null(category_name, (sent_dttm, partition, "offset")) AS category_name,
        CAST(count(*) AS BIGINT) AS order_cnt
 FROM rowcat GROUP BY user_id, category_id"""
 RESTAURANT_CATEGORY_COUNTERS_SQL = _SQL_ORDERS + """
-SELECT restaurant_id, arg_max(restaurant_name, (sent_dttm, partition, "offset")) AS restaurant_name, category_id,
-       arg_max(category_name, (sent_dttm, partition, "offset")) AS category_name, CAST(count(*) AS BIGINT) AS order_cnt
+SELECT restaurant_id, arg_max_null(restaurant_name, (sent_dttm, partition, "offset")) AS restaurant_name, category_id,
+       arg_max_null(category_name, (sent_dttm, partition, "offset")) AS category_name, CAST(count(*) AS BIGINT) AS order_cnt
 FROM rowcat GROUP BY restaurant_id, category_id"""
 
 # Vault tables without their load time (the one column that depends on when a load ran).
@@ -547,7 +547,7 @@ VAULT_HUBS_SQL_NO_LOAD_TIME = _SQL_VAULT + """
   UNION SELECT DISTINCT 'h_product', p.id, NULL FROM el
   UNION SELECT DISTINCT 'h_category', p.category, NULL FROM el
   UNION SELECT DISTINCT 'h_restaurant', restaurant_id, NULL FROM ed
-  UNION SELECT 'h_order', CAST(object_id AS VARCHAR), arg_min(order_date, (sent_dttm, partition, "offset")) FROM ed GROUP BY object_id
+  UNION SELECT 'h_order', CAST(object_id AS VARCHAR), arg_min_null(order_date, (sent_dttm, partition, "offset")) FROM ed GROUP BY object_id
 )
 SELECT hub, business_key, """ + _uuid5_sql("business_key") + """ AS hk, order_dt, 'orders-system-kafka' AS load_src
 FROM h WHERE business_key IS NOT NULL"""
