@@ -35,6 +35,11 @@ PROCESSING_FEE_RATE = "0.25"
 
 STAGED_DOCS = "collection STRING, object_id STRING, object_value STRING, update_ts TIMESTAMP_NTZ, id BIGINT"
 STAGED_OUTBOX = "id BIGINT, event_ts TIMESTAMP_NTZ, event_type STRING, event_value STRING"
+SETTLEMENT_SCHEMA = (
+    "restaurant_id STRING, restaurant_name STRING, settlement_date DATE, orders_count BIGINT, "
+    "orders_total_sum DECIMAL(38,5), orders_bonus_payment_sum DECIMAL(38,5), "
+    "orders_bonus_granted_sum DECIMAL(38,5), order_processing_fee DECIMAL(38,5), "
+    "restaurant_reward_sum DECIMAL(38,5)")
 
 
 # ---------------------------------------------------------------- staging
@@ -94,9 +99,9 @@ def stage_documents_run(docs: DataFrame, table: SnapshotTable, batch_size: int |
         return False
     moved = {r["collection"]: r["ts"].isoformat(sep=" ") for r in stats}
     batch = docs.select(*cols).where(above(moved))
-    merged = latest_per_key(table.read().unionByName(batch), ["collection", "object_id"],
-                            ["update_ts", "id"])
-    table.commit(merged, {"cursors": {**cursors, **moved}})
+    table.merge(batch, lambda cur, inc: latest_per_key(cur.unionByName(inc), ["collection", "object_id"],
+                                                       ["update_ts", "id"]),
+                {"cursors": {**cursors, **moved}})
     return batch_size is not None and any(r["n"] >= batch_size for r in stats)
 
 
@@ -113,8 +118,8 @@ def stage_outbox_run(events: DataFrame, table: SnapshotTable, batch_size: int |
     if row["hi"] is None:
         return False
     batch = new.where(F.col("id") <= F.lit(int(row["hi"])))
-    merged = latest_per_key(table.read().unionByName(batch), ["id"], ["event_ts"])
-    table.commit(merged.select("id", "event_ts", "event_type", "event_value"), {"cursor": int(row["hi"])})
+    table.merge(batch, lambda cur, inc: latest_per_key(cur.unionByName(inc), ["id"], ["event_ts"]).select(
+        "id", "event_ts", "event_type", "event_value"), {"cursor": int(row["hi"])})
     return batch_size is not None and row["n"] >= batch_size
 
 
@@ -314,14 +319,13 @@ class DeliveryWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.docs = SnapshotTable(spark, f"{self.root}/stg/documents", STAGED_DOCS)
-        self.outbox = SnapshotTable(spark, f"{self.root}/stg/bonussystem_events", STAGED_OUTBOX)
+        self.docs = SnapshotTable(spark, f"{self.root}/stg/documents", STAGED_DOCS,
+                                  bucket_keys=["collection", "object_id"])
+        self.outbox = SnapshotTable(spark, f"{self.root}/stg/bonussystem_events", STAGED_OUTBOX,
+                                    bucket_keys=["id"])
         self.settlement = SnapshotTable(
-            spark, f"{self.root}/cdm/dm_settlement_report",
-            "restaurant_id STRING, restaurant_name STRING, settlement_date DATE, orders_count BIGINT, "
-            "orders_total_sum DECIMAL(38,5), orders_bonus_payment_sum DECIMAL(38,5), "
-            "orders_bonus_granted_sum DECIMAL(38,5), order_processing_fee DECIMAL(38,5), "
-            "restaurant_reward_sum DECIMAL(38,5)")
+            spark, f"{self.root}/cdm/dm_settlement_report", SETTLEMENT_SCHEMA,
+            bucket_keys=["restaurant_id", "settlement_date"])
 
         self.dds = {name: SnapshotTable(spark, f"{self.root}/dds/{name}", schema)
                     for name, schema in self.SCHEMAS.items()}
@@ -359,7 +363,7 @@ class DeliveryWarehouse:
     def load_mart(self) -> DataFrame:
         fresh = settlement_report(self.table("fct_product_sales"), self.table("dm_orders"),
                                   self.table("dm_restaurants"))
-        self.settlement.commit(upsert_settlement(self.settlement.read(), fresh))
+        self.settlement.merge(fresh, upsert_settlement)
         return self.settlement.read()
 
     def run(self, docs: DataFrame, events: DataFrame, doc_batch: int | None = None,

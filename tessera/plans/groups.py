@@ -154,7 +154,8 @@ class GroupVault:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = {n: SnapshotTable(spark, f"{root.rstrip('/')}/{n}", SCHEMAS[n]) for n in self.ORDER}
+        self.tables = {n: SnapshotTable(spark, f"{root.rstrip('/')}/{n}", SCHEMAS[n], bucket_keys=KEYS[n])
+                       for n in self.ORDER}
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
@@ -166,8 +167,7 @@ class GroupVault:
             rows = incoming[name]
             if name in REFERENCES:
                 rows = _known(rows, REFERENCES[name], {n: self.read(n) for n in self.tables})
-            merged = insert_new(self.read(name), rows, KEYS[name])
-            self.tables[name].commit(merged)
+            self.tables[name].merge(rows, lambda cur, inc, k=KEYS[name]: insert_new(cur, inc, k))
 
     def report(self) -> DataFrame:
         parts = []

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -44,13 +45,17 @@ def write_append(df: DataFrame, path: str) -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                     sort_within: list[str] | None = None) -> None:
+                     sort_within: list[str] | None = None, files_per_partition: int | None = None) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one file per (task, partition) pair.
+    Rows are clustered by the partition columns plus a hash spread, so each
+    output partition is written by ``files_per_partition`` tasks: few files
+    per partition, and no single task writes a whole large day.
     """
-    out = df.repartition(*partition_cols)
+    spark = df.sparkSession
+    files = files_per_partition or int(spark.conf.get("spark.tessera.write.files_per_partition", "4"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
+    out = df.repartition(*partition_cols, spread)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,17 +97,32 @@ class _Fs:
             stream.close()
 
 
+DEFAULT_BUCKETS = 16
+
+
 class SnapshotTable:
     """A Parquet table whose versions are published by commit files.
 
     ``commit`` writes the new version before publishing it, so the data and
     its state (cursor or last applied batch id) change together or not at all.
+
+    With ``bucket_keys`` the table is hash-bucketed on those keys and each
+    commit file holds a manifest ``bucket -> folder``. ``merge`` then rewrites
+    only the buckets that the incoming rows fall in and carries every other
+    bucket over from the previous version, so an upsert costs the size of the
+    touched buckets, not of the table. All rows of one key share a bucket, so
+    any key-wise merge (latest row, insert-only, additive counts) computed per
+    bucket equals the merge over the whole table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema=None):
+    def __init__(self, spark: SparkSession, path: str, schema=None,
+                 bucket_keys: list[str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.bucket_keys = list(bucket_keys) if bucket_keys else None
+        conf_buckets = spark.conf.get("spark.tessera.snapshot.buckets", None)
+        self.buckets = buckets or int(conf_buckets or DEFAULT_BUCKETS)
         self._fs = _Fs(spark, self.path)
 
     def _commit_dir(self):
@@ -113,37 +133,103 @@ class SnapshotTable:
         versions = [int(n.split(".")[0]) for n in names if n.split(".")[0].isdigit()]
         return max(versions) if versions else None
 
-    def state(self) -> dict:
-        """State stored with the current version ({} before the first commit)."""
+    def _commit_info(self) -> dict:
         version = self.current_version()
         if version is None:
             return {}
-        text = self._fs.read_text(self._fs.child(f"_commits/{version:010d}.json"))
-        return json.loads(text).get("state", {})
+        return json.loads(self._fs.read_text(self._fs.child(f"_commits/{version:010d}.json")))
+
+    def state(self) -> dict:
+        """State stored with the current version ({} before the first commit)."""
+        return self._commit_info().get("state", {})
 
     def applied_batch(self) -> int:
         """Last stream batch id committed to this table (-1 before any)."""
         return int(self.state().get("batch_id", -1))
 
-    def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            if self.schema is None:
-                return None
-            return self.spark.createDataFrame([], self.schema)
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._empty()
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(f"{self.path}/v={version}")
+        return reader.parquet(*[f"{self.path}/{p}" for p in paths])
+
+    def read(self) -> DataFrame | None:
+        info = self._commit_info()
+        if not info:
+            return None if self.schema is None else self._empty()
+        if "buckets" in info:
+            return self._read_paths(sorted(info["buckets"].values()))
+        return self._read_paths([f"v={info['version']}"])
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
+
+    def _write(self, df: DataFrame, version: int, partition_cols: list[str] | None) -> dict | None:
+        target = f"{self.path}/v={version}"
+        if self.bucket_keys is None:
+            writer = df.write.mode("overwrite")
+            if partition_cols:
+                writer = writer.partitionBy(*partition_cols)
+            writer.parquet(target)
+            return None
+        files = int(self.spark.conf.get("spark.tessera.snapshot.files_per_bucket", "1"))
+        spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys], F.lit("spread")), F.lit(files))
+        (df.withColumn("_bucket", self.bucket_of()).repartition("_bucket", spread)
+         .write.mode("overwrite").partitionBy("_bucket").parquet(target))
+        written = [n for n in self._fs.list_names(self._fs.child(f"v={version}")) if n.startswith("_bucket=")]
+        return {n.split("=", 1)[1]: f"v={version}/{n}" for n in written}
+
+    def _publish(self, version: int, state: dict | None, buckets: dict | None) -> None:
+        body = {"version": version, "state": state or {}}
+        if buckets is not None:
+            body["buckets"] = buckets
+        payload = json.dumps(body, sort_keys=True, default=str)
+        self._fs.write_new(self._fs.child(f"_commits/{version:010d}.json"), payload)
 
     def commit(self, df: DataFrame, state: dict | None = None,
                partition_cols: list[str] | None = None) -> int:
-        """Write ``df`` as the next version, then publish it with ``state``."""
+        """Write ``df`` as the whole next version, then publish it with ``state``."""
         version = (self.current_version() or 0) + 1
-        writer = df.write.mode("overwrite")
-        if partition_cols:
-            writer = writer.partitionBy(*partition_cols)
-        writer.parquet(f"{self.path}/v={version}")
-        payload = json.dumps({"version": version, "state": state or {}}, sort_keys=True, default=str)
-        self._fs.write_new(self._fs.child(f"_commits/{version:010d}.json"), payload)
+        buckets = self._write(df, version, partition_cols)
+        self._publish(version, state, buckets)
+        return version
+
+    def read_touched(self, incoming: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Current rows of the buckets ``incoming`` falls in, and those bucket ids.
+
+        The bucket ids (at most ``buckets`` values) are collected to the driver.
+        """
+        if self.bucket_keys is None:
+            return self.read(), []
+        manifest = self._commit_info().get("buckets", {})
+        if not manifest:
+            return self._empty(), []
+        touched = sorted(r[0] for r in incoming.select(self.bucket_of().alias("b")).distinct().collect())
+        paths = [manifest[str(b)] for b in touched if str(b) in manifest]
+        return self._read_paths(paths), touched
+
+    def merge(self, incoming: DataFrame, combine, state: dict | None = None) -> int:
+        """Publish ``combine(current, incoming)`` as the next version.
+
+        On a bucketed table only the touched buckets are read and rewritten.
+        """
+        if self.bucket_keys is None:
+            return self.commit(combine(self.read(), incoming), state)
+        manifest = dict(self._commit_info().get("buckets", {}))
+        if not manifest:
+            # Nothing stored yet: every bucket is new, no need to find the touched ones.
+            return self.commit(combine(self._empty(), incoming), state)
+        current, touched = self.read_touched(incoming)
+        version = (self.current_version() or 0) + 1
+        if touched:
+            written = self._write(combine(current, incoming), version, None)
+            for b in touched:
+                manifest.pop(str(b), None)
+            manifest.update(written)
+        self._publish(version, state, manifest)
         return version

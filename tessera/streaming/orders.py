@@ -68,6 +68,15 @@ SCHEMAS = {
                                     "_ord STRUCT<sent_dttm: TIMESTAMP_NTZ, partition: INT, offset: BIGINT>",
 }
 
+# Keys each table is hash-bucketed on, so a micro-batch rewrites only the buckets it touches.
+BUCKET_KEYS = {
+    "order_stage": ["object_id"], "order_rejects": ["value"], "vault_hubs": ["hub", "business_key"],
+    "vault_links": ["link", "left_key", "right_key"], "vault_satellites": ["satellite", "hk_sat"],
+    "order_report": ["value_hash"], "user_product_counters": ["user_id", "product_id"],
+    "user_category_counters": ["user_id", "category_id"],
+    "restaurant_category_counters": ["restaurant_id", "category_id"],
+}
+
 ENRICHED_COLUMNS = ["object_id", "sent_dttm", "order_date", "cost", "payment", "status", "restaurant_id",
                     "restaurant_name", "user_id", "user_name", "user_login", "products"]
 
@@ -273,15 +282,17 @@ class OrderServices:
         self.documents = documents
         self.ns = namespace
         self.kafka_options = kafka_options
-        self.tables = {n: SnapshotTable(spark, f"{self.root}/{n}", s) for n, s in SCHEMAS.items()}
+        self.tables = {n: SnapshotTable(spark, f"{self.root}/{n}", s, bucket_keys=BUCKET_KEYS[n])
+                       for n, s in SCHEMAS.items()}
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
-    def _commit(self, name: str, batch_id: int, build) -> None:
+    def _commit(self, name: str, batch_id: int, incoming: DataFrame, combine) -> None:
+        """Merge ``incoming`` into a table unless this batch id was already applied there."""
         t = self.tables[name]
         if t.applied_batch() < batch_id:
-            t.commit(build(t.read()), {"batch_id": batch_id})
+            t.merge(incoming, combine, {"batch_id": batch_id})
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -296,35 +307,37 @@ class OrderServices:
         parsed = parse_orders(batch)
         well_formed = parsed.where(~F.col("malformed")).select(
             "object_id", "object_type", "sent_dttm", "value", "partition", "offset")
-        self._commit("order_stage", batch_id, lambda cur: latest_per_key(
-            cur.unionByName(well_formed), ["object_id"], ORDER_KEY))
+        self._commit("order_stage", batch_id, well_formed, lambda cur, inc: latest_per_key(
+            cur.unionByName(inc), ["object_id"], ORDER_KEY))
         classified = classify(parsed, users, rests).persist()
         rejected = classified.where(F.col("reason").isNotNull()).select(
             "value", F.when(~F.col("malformed"), F.col("object_id")).alias("object_id"), "reason")
-        self._commit("order_rejects", batch_id, lambda cur: insert_new(cur, rejected, ["value"]))
-        seen = self.read("order_report").select("value_hash")
-        fresh = (distinct_values(enriched_rows(classified))
-                 .withColumn("value_hash", F.sha2("value", 256))
-                 .join(seen, "value_hash", "left_anti")).persist()
+        self._commit("order_rejects", batch_id, rejected, lambda cur, inc: insert_new(cur, inc, ["value"]))
+        candidates = (distinct_values(enriched_rows(classified))
+                      .withColumn("value_hash", F.sha2("value", 256))).persist()
+        seen, _ = self.tables["order_report"].read_touched(candidates)
+        fresh = candidates.join(seen.select("value_hash"), "value_hash", "left_anti").persist()
         publish(fresh.select(*ENRICHED_COLUMNS), f"{self.root}/topics/order_enriched", batch_id,
                 "object_id", self.kafka_options, "order_enriched")
         hubs, links, sats = vault_rows(fresh, self.ns, load_dt)
-        self._commit("vault_hubs", batch_id, lambda cur: latest_per_key(
-            insert_new(cur, hubs.where(F.col("hub") != "h_order"), ["hub", "business_key"])
-            .unionByName(hubs.where(F.col("hub") == "h_order")), ["hub", "business_key"],
+        self._commit("vault_hubs", batch_id, hubs, lambda cur, inc: latest_per_key(
+            insert_new(cur, inc.where(F.col("hub") != "h_order"), ["hub", "business_key"])
+            .unionByName(inc.where(F.col("hub") == "h_order")), ["hub", "business_key"],
             ["first_seen"], earliest=True))
-        self._commit("vault_links", batch_id, lambda cur: insert_new(cur, links, ["link", "left_key", "right_key"]))
-        self._commit("vault_satellites", batch_id, lambda cur: insert_new(cur, sats, ["satellite", "hk_sat"]))
+        self._commit("vault_links", batch_id, links,
+                     lambda cur, inc: insert_new(cur, inc, ["link", "left_key", "right_key"]))
+        self._commit("vault_satellites", batch_id, sats,
+                     lambda cur, inc: insert_new(cur, inc, ["satellite", "hk_sat"]))
         report = report_rows(fresh, self.ns).persist()
         publish(report.drop("value_hash"), f"{self.root}/topics/order_report", batch_id, "object_id",
                 self.kafka_options, "order_report")
         for name, delta in counter_deltas(report).items():
             keys, labels = COUNTER_KEYS[name]
-            self._commit(name, batch_id, lambda cur, d=delta, k=keys, lb=labels: add_counts(
-                cur, d, k, "order_cnt", lb, "_ord"))
+            self._commit(name, batch_id, delta, lambda cur, inc, k=keys, lb=labels: add_counts(
+                cur, inc, k, "order_cnt", lb, "_ord"))
         # Committed last: the processed values that later batches skip.
-        self._commit("order_report", batch_id, lambda cur: cur.unionByName(report))
-        for df in (classified, fresh, report):
+        self._commit("order_report", batch_id, report, lambda cur, inc: cur.unionByName(inc))
+        for df in (classified, candidates, fresh, report):
             df.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
