@@ -272,10 +272,16 @@ def events_ods(events: DataFrame, path: str) -> DataFrame:
     return events.sparkSession.read.parquet(path).select(*events.columns)
 
 
-def daily_marts(events: DataFrame, city_table: DataFrame, root: str, run_date) -> DataFrame:
-    """Tag events once (cut from lineage by a checkpoint), then write the three marts."""
+def daily_marts(events: DataFrame, city_table: DataFrame, root: str, run_date,
+                unique_events: bool = False) -> DataFrame:
+    """Tag events once (cut from lineage by a checkpoint), then write the three marts.
+
+    With ``unique_events`` (events read from the deduplicated operational
+    layer) the full-history dedupe shuffle is skipped.
+    """
     from tessera.session import materialize
-    tagged = materialize(tag_nearest_city(dedupe_events(events), city_table))
+    source = events if unique_events else dedupe_events(events)
+    tagged = materialize(tag_nearest_city(source, city_table))
     msgs = materialize(located_messages(tagged))
     marts = {
         "geo_user_mart": user_mart(msgs),

@@ -91,16 +91,19 @@ def new_items(staged: DataFrame, existing: DataFrame | None = None,
             .select("item_id", "item_name").distinct())
 
 
-def fact_rows(staged: DataFrame, cal: DataFrame, load_days: DataFrame) -> DataFrame:
+def fact_rows(staged: DataFrame, cal: DataFrame, load_days: DataFrame, day_filter=None) -> DataFrame:
     """Fact rows of the given business days (``load_days.day``).
 
     A day's load sees the files up to that day, so a row belongs to day d when
     its ``date_time`` falls on d and its file is not later than d.
+    ``day_filter`` (a predicate on a date column) restricts the days as a
+    literal condition, so it prunes staged partitions before the join.
     """
     day = F.col("date_time").cast("date")
-    rows = (staged.withColumn("load_date", day)
-            .where(F.col("increment_date") <= F.col("load_date"))
-            .join(load_days.select(F.col("day").alias("load_date")), "load_date", "left_semi"))
+    rows = staged.withColumn("load_date", day).where(F.col("increment_date") <= F.col("load_date"))
+    if day_filter is not None:
+        rows = rows.where(day_filter(F.col("load_date")) & day_filter(F.col("increment_date")))
+    rows = rows.join(F.broadcast(load_days.select(F.col("day").alias("load_date"))), "load_date", "left_semi")
     signed = F.when(F.col("status") == REFUNDED, -F.col("payment_amount")).otherwise(F.col("payment_amount"))
     return (rows.join(cal.select("date_id", F.col("date_actual").alias("load_date")), "load_date", "left")
             .select(*[c for c in FACT_COLUMNS if c != "payment_amount" and c != "status"],
@@ -139,18 +142,23 @@ class SalesWarehouse:
                           "quantity DECIMAL(10,2), payment_amount DECIMAL(14,2), status STRING, "
                           "load_date DATE")
 
-    def load(self, raw: DataFrame, days: DataFrame, cal: DataFrame) -> None:
-        """Stage the files of ``days``, extend the dimensions, replace those days' facts.
+    def load(self, raw: DataFrame, cal: DataFrame, day_filter=None) -> None:
+        """Stage the files selected by ``day_filter``, extend the dimensions, replace those days' facts.
 
-        Several days in one call give the tables of loading them one by one in
-        date order. Reruns of a day replace its staging and fact partitions;
-        dimension appends skip ids already present, so a rerun adds nothing.
+        ``day_filter`` is a predicate on a date column (``None``: every file).
+        It is applied as a literal condition on ``increment_date``, so it
+        reaches the Parquet scan and prunes staged partitions. Several days in
+        one call give the tables of loading them one by one in date order.
+        Reruns of a day replace its staging and fact partitions; dimension
+        appends skip ids already present, so a rerun adds nothing.
         """
-        files = raw.join(days.select(F.col("day").alias("increment_date")), "increment_date", "left_semi")
+        pick = day_filter or (lambda c: F.lit(True))
+        files = raw.where(pick(F.col("increment_date")))
+        days = files.select(F.col("increment_date").alias("day")).distinct()
         write_partitions(stage_increment(files), self.path("staging_user_order_log"), ["increment_date"])
         staged = self.staging()
         city, customer, item = self.dims()
-        this_run = staged.join(days.select(F.col("day").alias("increment_date")), "increment_date", "left_semi")
+        this_run = staged.where(pick(F.col("increment_date")))
         additions = [("d_city", new_cities(this_run, city, file_by_file=True)),
                      ("d_customer", new_customers(this_run, customer, file_by_file=True)),
                      ("d_item", new_items(this_run, item, file_by_file=True))]
@@ -158,29 +166,23 @@ class SalesWarehouse:
             rows.write.mode("append").parquet(self.path(name))
         write_full_refresh(cal, self.path("d_calendar"))
         cal_written = self.spark.read.parquet(self.path("d_calendar"))
-        write_partitions(fact_rows(staged, cal_written, days), self.path("f_sales"), ["load_date"])
-
-
-def _days(spark: SparkSession, days) -> DataFrame:
-    if isinstance(days, DataFrame):
-        return days
-    return spark.createDataFrame([(d,) for d in days], "day DATE")
+        write_partitions(fact_rows(staged, cal_written, days, day_filter), self.path("f_sales"), ["load_date"])
 
 
 def daily_load(raw: DataFrame, ds, root: str) -> DataFrame:
     """Load business day ``ds`` into the star under ``root``; return that day's fact rows."""
     spark = raw.sparkSession
     wh = SalesWarehouse(spark, root)
-    wh.load(raw, _days(spark, [ds]), calendar(raw))
-    return wh.fact().where(F.col("load_date") == F.lit(ds).cast("date")).select(*FACT_COLUMNS)
+    day = F.lit(str(ds)).cast("date")
+    wh.load(raw, calendar(raw), lambda c: c == day)
+    return wh.fact().where(F.col("load_date") == day).select(*FACT_COLUMNS)
 
 
 def backfill(raw: DataFrame, root: str) -> DataFrame:
     """Load every increment day (all in one set-based pass); return the whole fact table."""
     spark = raw.sparkSession
     wh = SalesWarehouse(spark, root)
-    days = raw.select(F.col("increment_date").alias("day")).distinct()
-    wh.load(raw, days, calendar(raw))
+    wh.load(raw, calendar(raw))
     return wh.fact().select(*FACT_COLUMNS)
 
 
@@ -256,9 +258,8 @@ def daily_load_job(spark, source_root: str, ds=None, target_root: str | None = N
     raw = _raw(spark, source_root)
     ds = ds or latest_business_day(raw)
     root = target_root or new_run_root(spark, "sales")
-    earlier = raw.where(F.col("increment_date") < F.lit(ds)).select(
-        F.col("increment_date").alias("day")).distinct()
-    SalesWarehouse(spark, root).load(raw, earlier, calendar(raw))
+    day = F.lit(str(ds)).cast("date")
+    SalesWarehouse(spark, root).load(raw, calendar(raw), lambda c: c < day)
     return daily_load(raw, ds, root)
 
 
