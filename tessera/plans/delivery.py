@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import truncate_second
 from tessera.operators.keys import assign_surrogate_keys
 from tessera.operators.latest import latest_per_key
+from tessera.operators.merge import insert_new
+from tessera.operators.rank import Order, global_row_number
 from tessera.sinks.tables import SnapshotTable
 from tessera.sources import schemas
 
@@ -160,31 +162,39 @@ def _docs(staged: DataFrame, collection: str, schema: str) -> DataFrame:
             .select("object_id", "update_ts", F.from_json("object_value", schema).alias("d")))
 
 
-def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    rows = _docs(staged, "users", schemas.USER_DOC).select(
+def user_rows(staged: DataFrame) -> DataFrame:
+    return _docs(staged, "users", schemas.USER_DOC).select(
         F.col("d._id").alias("user_id"), F.col("d.name").alias("user_name"),
         F.col("d.login").alias("user_login"))
-    return assign_surrogate_keys(rows, ["user_id"], "id", existing)
 
 
-def dim_restaurants(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    rows = _docs(staged, "restaurants", schemas.RESTAURANT_DOC).select(
+def restaurant_rows(staged: DataFrame) -> DataFrame:
+    return _docs(staged, "restaurants", schemas.RESTAURANT_DOC).select(
         F.col("d._id").alias("restaurant_id"), F.col("d.name").alias("restaurant_name"),
         F.col("update_ts").alias("active_from"),
         F.lit(ACTIVE_TO).cast("timestamp_ntz").alias("active_to"))
-    return assign_surrogate_keys(rows, ["restaurant_id"], "id", existing)
 
 
-def dim_products(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def product_rows(staged: DataFrame) -> DataFrame:
     rest = _docs(staged, "restaurants", schemas.RESTAURANT_DOC)
-    rows = (rest.select(F.col("d._id").alias("restaurant_id"), "update_ts",
-                        F.explode("d.menu").alias("m"))
+    return (rest.select(F.col("d._id").alias("restaurant_id"), "update_ts", F.explode("d.menu").alias("m"))
             .select("restaurant_id", F.col("m._id").alias("product_id"),
                     F.col("m.name").alias("product_name"),
                     F.col("m.price").cast("decimal(14,2)").alias("product_price"),
                     truncate_second("update_ts").alias("active_from"),
                     F.lit(ACTIVE_TO).cast("timestamp_ntz").alias("active_to")))
-    return assign_surrogate_keys(rows, ["product_id"], "id", existing)
+
+
+def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return assign_surrogate_keys(user_rows(staged), ["user_id"], "id", existing)
+
+
+def dim_restaurants(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return assign_surrogate_keys(restaurant_rows(staged), ["restaurant_id"], "id", existing)
+
+
+def dim_products(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return assign_surrogate_keys(product_rows(staged), ["product_id"], "id", existing)
 
 
 def _orders(staged: DataFrame) -> DataFrame:
@@ -195,20 +205,24 @@ def _orders(staged: DataFrame) -> DataFrame:
         truncate_second("update_ts").alias("update_second"))
 
 
-def dim_timestamps(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def timestamp_rows(staged: DataFrame) -> DataFrame:
     o = _orders(staged)
     ts = (o.select(F.col("timestamp_ts").alias("ts"))
           .unionByName(o.select(F.col("update_second").alias("ts")))
           .where(F.col("ts").isNotNull()).distinct())
-    rows = ts.select("ts", F.year("ts").alias("year"), F.month("ts").alias("month"),
+    return ts.select("ts", F.year("ts").alias("year"), F.month("ts").alias("month"),
                      F.dayofmonth("ts").alias("day"), F.date_format("ts", "HH:mm:ss").alias("time"),
                      F.col("ts").cast("date").alias("date"))
-    return assign_surrogate_keys(rows, ["ts"], "id", existing)
 
 
-def resolve_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
+def dim_timestamps(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return assign_surrogate_keys(timestamp_rows(staged), ["ts"], "id", existing)
+
+
+def resolve_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame,
+                   orders: DataFrame | None = None) -> DataFrame:
     """Staged orders with a reject reason (NULL when the user and restaurant resolve)."""
-    o = _orders(staged).drop("update_second")
+    o = orders if orders is not None else _orders(staged).drop("update_second")
     u = users.select("user_id", F.lit(True).alias("_u"))
     r = restaurants.select("restaurant_id", F.lit(True).alias("_r"))
     j = o.join(u, "user_id", "left").join(r, "restaurant_id", "left")
@@ -231,8 +245,9 @@ def sales_elements(outbox: DataFrame) -> DataFrame:
                      F.posexplode("t.product_payments").alias("line", "p"))
 
 
-def resolve_sales(outbox: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    e = sales_elements(outbox)
+def resolve_sales(outbox: DataFrame, orders: DataFrame, products: DataFrame,
+                  elements: DataFrame | None = None) -> DataFrame:
+    e = elements if elements is not None else sales_elements(outbox)
     o = orders.select(F.col("order_key").alias("order_id"), F.lit(True).alias("_o"))
     p = products.select("product_id", F.lit(True).alias("_p"))
     j = (e.select("id", "line", "order_id", F.col("p.product_id").alias("product_id"), "p")
@@ -241,8 +256,10 @@ def resolve_sales(outbox: DataFrame, orders: DataFrame, products: DataFrame) ->
     return j.withColumn("reason", reason).drop("_o", "_p")
 
 
-def fct_product_sales(resolved_sales: DataFrame) -> DataFrame:
+def fct_product_sales(resolved_sales: DataFrame, keep_source: bool = False) -> DataFrame:
+    source = [F.col("id").alias("event_id"), "line"] if keep_source else []
     return resolved_sales.where(F.col("reason").isNull()).select(
+        *source,
         "product_id", "order_id", F.col("p.quantity").alias("count"),
         F.col("p.price").alias("price"), F.col("p.product_cost").alias("total_sum"),
         F.col("p.bonus_payment").alias("bonus_payment"), F.col("p.bonus_grant").alias("bonus_grant"))
@@ -299,8 +316,47 @@ def upsert_settlement(current: DataFrame, fresh: DataFrame) -> DataFrame:
     return untouched.unionByName(updated)
 
 
+def upsert_with_ids(table: SnapshotTable, rows: DataFrame, key: str, drop_keys: DataFrame | None = None) -> None:
+    """Upsert dimension ``rows`` by ``key``; known keys keep their id, new keys get fresh ids.
+
+    Fresh ids are the rank of the new key within the load, offset by the
+    table version (``version << 32``; nothing for the first load), so they are
+    unique without reading the whole table for its maximum. ``drop_keys``
+    (one ``key`` column) removes rows whose latest version no longer qualifies.
+    """
+    version = (table.current_version() or 0) + 1
+    base = 0 if version == 1 else version << 32
+    cols = [c for c in rows.columns]
+    incoming = rows.withColumn("_keep", F.lit(True))
+    if drop_keys is not None:
+        gone = drop_keys.select(key).join(rows.select(key), key, "left_anti")
+        incoming = incoming.unionByName(gone.select(
+            *[F.col(c) if c == key else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols],
+            F.lit(False).alias("_keep")))
+
+    def combine(cur: DataFrame, inc: DataFrame) -> DataFrame:
+        kept = cur.join(inc.select(key), key, "left_anti")
+        add = inc.where(F.col("_keep")).drop("_keep").join(cur.select("id", key), key, "left")
+        known = add.where(F.col("id").isNotNull()).select("id", *cols)
+        fresh = add.where(F.col("id").isNull()).drop("id")
+        numbered = global_row_number(fresh, [Order(key)], "_rn").select(
+            (F.lit(base) + F.col("_rn")).cast("bigint").alias("id"), *cols)
+        return kept.unionByName(known).unionByName(numbered)
+
+    table.merge(incoming, combine)
+
+
 class DeliveryWarehouse:
-    """Staging, detail and mart tables of the delivery warehouse under one root."""
+    """Staging, detail and mart tables of the delivery warehouse under one root.
+
+    The detail layer loads incrementally: each run takes the staged documents
+    and outbox rows past the detail layer's own cursors, upserts the
+    dimensions (bucketed, so only touched buckets are rewritten), and retries
+    the orders and sales elements that earlier runs could not resolve (kept as
+    pending rows), so a fact whose order arrives later is loaded then. The
+    cursors are committed with the last table of the run; a rerun after a
+    failure repeats the same increment, and every step is idempotent.
+    """
 
     SCHEMAS = {
         "dm_users": "id BIGINT, user_id STRING, user_name STRING, user_login STRING",
@@ -311,10 +367,19 @@ class DeliveryWarehouse:
                        "product_price DECIMAL(14,2), active_from TIMESTAMP_NTZ, active_to TIMESTAMP_NTZ",
         "dm_orders": "id BIGINT, order_key STRING, order_status STRING, user_id STRING, "
                      "restaurant_id STRING, timestamp_ts TIMESTAMP_NTZ",
-        "fct_product_sales": "product_id STRING, order_id STRING, count INT, price DECIMAL(19,5), "
-                             "total_sum DECIMAL(19,5), bonus_payment DECIMAL(19,5), bonus_grant DECIMAL(19,5)",
+        "fct_product_sales": "event_id BIGINT, line INT, product_id STRING, order_id STRING, count INT, "
+                             "price DECIMAL(19,5), total_sum DECIMAL(19,5), bonus_payment DECIMAL(19,5), "
+                             "bonus_grant DECIMAL(19,5)",
+        "pending_orders": "order_key STRING, order_status STRING, user_id STRING, restaurant_id STRING, "
+                          "timestamp_ts TIMESTAMP_NTZ",
+        "pending_sales": "id BIGINT, order_id STRING, line INT, p STRUCT<product_id: STRING, product_name: STRING, "
+                         "price: DECIMAL(19,5), quantity: INT, product_cost: DECIMAL(19,5), "
+                         "bonus_payment: DECIMAL(19,5), bonus_grant: DECIMAL(19,5)>",
         "dds_rejects": "source STRING, order_id STRING, product_id STRING, reason STRING",
     }
+    BUCKETS = {"dm_users": ["user_id"], "dm_restaurants": ["restaurant_id"], "dm_timestamps": ["ts"],
+               "dm_products": ["product_id"], "dm_orders": ["order_key"],
+               "fct_product_sales": ["event_id", "line"]}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -326,51 +391,78 @@ class DeliveryWarehouse:
         self.settlement = SnapshotTable(
             spark, f"{self.root}/cdm/dm_settlement_report", SETTLEMENT_SCHEMA,
             bucket_keys=["restaurant_id", "settlement_date"])
-
-        self.dds = {name: SnapshotTable(spark, f"{self.root}/dds/{name}", schema)
+        self.dds = {name: SnapshotTable(spark, f"{self.root}/dds/{name}", schema,
+                                        bucket_keys=self.BUCKETS.get(name))
                     for name, schema in self.SCHEMAS.items()}
 
     def table(self, name: str) -> DataFrame:
-        return self.dds[name].read()
+        df = self.dds[name].read()
+        return df.drop("event_id", "line") if name == "fct_product_sales" else df
 
     def stage(self, docs: DataFrame, events: DataFrame, doc_batch: int | None = None,
               outbox_batch: int | None = None) -> None:
         run_until_caught_up(stage_documents_run, docs, self.docs, doc_batch)
         run_until_caught_up(stage_outbox_run, events, self.outbox, outbox_batch)
 
-    def _replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Publish a new version of a detail table and return it.
-
-        The new version may be computed from the current one (kept surrogate
-        ids); it is written to its own folder, so nothing is overwritten
-        while it is being read.
-        """
-        self.dds[name].commit(df)
-        return self.table(name)
-
-    def load_detail(self) -> None:
-        staged, outbox = self.docs.read(), self.outbox.read()
-        users = self._replace("dm_users", dim_users(staged, self.table("dm_users")))
-        rests = self._replace("dm_restaurants", dim_restaurants(staged, self.table("dm_restaurants")))
-        self._replace("dm_timestamps", dim_timestamps(staged, self.table("dm_timestamps")))
-        products = self._replace("dm_products", dim_products(staged, self.table("dm_products")))
-        resolved = resolve_orders(staged, users, rests)
-        orders = self._replace("dm_orders", dim_orders(resolved, self.table("dm_orders")))
-        sales = resolve_sales(outbox, orders, products)
-        self._replace("fct_product_sales", fct_product_sales(sales))
-        self._replace("dds_rejects", rejects(resolved, sales))
-
-    def load_mart(self) -> DataFrame:
-        fresh = settlement_report(self.table("fct_product_sales"), self.table("dm_orders"),
-                                  self.table("dm_restaurants"))
+    def load_detail(self) -> DataFrame:
+        """Load the staged increment into the detail layer; returns the orders it touched."""
+        from tessera.session import materialize
+        state = self.dds["dds_rejects"].state()
+        doc_cursor, out_cursor = state.get("docs", {}), state.get("outbox", OUTBOX_CURSOR_START)
+        newer = F.lit(False)
+        for c in COLLECTIONS:
+            bound = F.col("update_ts") > F.lit(doc_cursor[c]).cast("timestamp_ntz") if c in doc_cursor else F.lit(True)
+            newer = newer | ((F.col("collection") == c) & bound)
+        changed = materialize(self.docs.read().where(newer))
+        events = materialize(self.outbox.read().where(F.col("id") > F.lit(out_cursor)))
+        moved = {r["collection"]: r["ts"].isoformat(sep=" ") for r in
+                 changed.groupBy("collection").agg(F.max("update_ts").alias("ts")).collect()}
+        top = events.agg(F.max("id")).first()[0]
+
+        upsert_with_ids(self.dds["dm_users"], user_rows(changed), "user_id")
+        upsert_with_ids(self.dds["dm_restaurants"], restaurant_rows(changed), "restaurant_id")
+        upsert_with_ids(self.dds["dm_products"], product_rows(changed), "product_id")
+        upsert_with_ids(self.dds["dm_timestamps"], timestamp_rows(changed), "ts")
+
+        fresh_orders = _orders(changed).drop("update_second")
+        retry = self.table("pending_orders").join(fresh_orders.select("order_key"), "order_key", "left_anti")
+        resolved = materialize(resolve_orders(None, self.table("dm_users"), self.table("dm_restaurants"),
+                                              fresh_orders.unionByName(retry)))
+        ok = resolved.where(F.col("reason").isNull()).select(
+            "order_key", "order_status", "user_id", "restaurant_id", "timestamp_ts")
+        upsert_with_ids(self.dds["dm_orders"], ok, "order_key", drop_keys=resolved.select("order_key"))
+        self.dds["pending_orders"].commit(resolved.where(F.col("reason").isNotNull()).drop("reason"))
+
+        elements = sales_elements(events).unionByName(self.table("pending_sales"))
+        sales = materialize(resolve_sales(None, self.table("dm_orders"), self.table("dm_products"), elements))
+        self.dds["fct_product_sales"].merge(
+            fct_product_sales(sales, keep_source=True),
+            lambda cur, inc: insert_new(cur, inc, ["event_id", "line"]))
+        self.dds["pending_sales"].commit(sales.where(F.col("reason").isNotNull()).select(
+            "id", "order_id", "line", "p"))
+        cursors = {"docs": {**doc_cursor, **moved}, "outbox": int(top) if top is not None else out_cursor}
+        self.dds["dds_rejects"].commit(rejects(resolved, sales), cursors)
+        return (resolved.select(F.col("order_key").alias("order_id"))
+                .unionByName(sales.where(F.col("reason").isNull()).select("order_id")).distinct())
+
+    def load_mart(self, touched_orders: DataFrame | None = None) -> DataFrame:
+        """Recompute the settlement of the (restaurant, day) groups the touched orders belong to."""
+        facts, orders = self.table("fct_product_sales"), self.table("dm_orders")
+        if touched_orders is not None:
+            groups = (orders.join(touched_orders.withColumnRenamed("order_id", "order_key"), "order_key",
+                                  "left_semi")
+                      .select("restaurant_id", F.col("timestamp_ts").cast("date").alias("_day")).distinct())
+            orders = orders.join(groups, (orders["restaurant_id"] == groups["restaurant_id"])
+                                 & (orders["timestamp_ts"].cast("date") == groups["_day"]), "left_semi")
+        fresh = settlement_report(facts, orders, self.table("dm_restaurants"))
         self.settlement.merge(fresh, upsert_settlement)
         return self.settlement.read()
 
     def run(self, docs: DataFrame, events: DataFrame, doc_batch: int | None = None,
             outbox_batch: int | None = None) -> DataFrame:
         self.stage(docs, events, doc_batch, outbox_batch)
-        self.load_detail()
-        return self.load_mart()
+        touched = self.load_detail()
+        return self.load_mart(touched)
 
 
 # ---------------------------------------------------------------- jobs
@@ -446,7 +538,8 @@ delivery_rejects_job = _detail_table_job("dds_rejects", ["source", "order_id", "
 
 
 def settlement_report_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _detail_wh(spark, source_root, target_root).load_mart()
+    wh = _staged_wh(spark, source_root, target_root)
+    return wh.load_mart(wh.load_detail())
 
 
 def delivery_dwh_load_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:

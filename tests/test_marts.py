@@ -342,3 +342,34 @@ def test_zone_week_across_months_gives_two_rows_with_whole_week_counts(spark):
     regs = {(r.month, r.week): (r.week_user, r.month_user)
             for r in geo.zone_registrations(geo.located_messages(tagged)).collect()}
     assert regs == {(dt.date(2026, 1, 1), wk): (1, 1)}
+
+
+def test_detail_layer_in_increments_equals_one_run(spark, tmp_root):
+    docs, events = _delivery_inputs(spark)
+    late = {"_id": "o5", "date": "2026-01-06 09:00:00", "cost": 100, "payment": 100, "bonus_payment": 0,
+            "bonus_grant": 1, "final_status": "CLOSED", "restaurant": {"id": "r1"}, "user": {"id": "u1"},
+            "order_items": [{"id": "p1", "name": "Soup", "price": 100, "quantity": 1}]}
+    docs = docs.unionByName(_docs(spark, [_doc(8, "orders", "o5", late, h(30))]))
+    tx = json.dumps({"user_id": 1, "order_id": "o5", "order_date": "2026-01-06 09:00:00",
+                     "product_payments": [{"product_id": "p1", "product_name": "Soup", "price": 100, "quantity": 2,
+                                           "product_cost": 200, "bonus_payment": 0, "bonus_grant": 2}]})
+    events = events.unionByName(spark.createDataFrame([(5, h(1), "bonus_transaction", tx)], schemas.BONUS_EVENTS))
+    once = delivery.DeliveryWarehouse(spark, tmp_root + "/once")
+    final_once = once.run(docs, events)
+    steps = delivery.DeliveryWarehouse(spark, tmp_root + "/steps")
+    first = steps.run(docs.where(F.col("update_ts") < h(1)), events.where(F.col("id") <= 2))
+    assert {r.order_id for r in steps.table("dds_rejects").collect()} >= {"o3"}
+    steps.run(docs.where(F.col("update_ts") < h(20)), events)  # o5's fact arrives before its order
+    assert "o5" in {r.order_id for r in steps.table("dds_rejects").collect()}
+    final_steps = steps.run(docs, events)
+    assert first.count() >= 1
+    cols = lambda df: sorted(tuple(r) for r in df.collect())
+    assert cols(final_steps) == cols(final_once)
+    for name in ("dm_users", "dm_restaurants", "dm_products", "dm_orders", "dm_timestamps", "fct_product_sales",
+                 "dds_rejects"):
+        a, b = steps.table(name), once.table(name)
+        keep = [c for c in a.columns if c != "id"]
+        assert cols(a.select(*keep)) == cols(b.select(*keep)), name
+    ids = [r.id for r in steps.table("dm_orders").collect()]
+    assert len(ids) == len(set(ids))
+    assert "o5" not in {r.order_id for r in steps.table("dds_rejects").collect()}
