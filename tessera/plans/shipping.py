@@ -260,3 +260,16 @@ LEFT JOIN tr USING (transfer_type_id)
 LEFT JOIN cr USING (shipping_country_id)
 LEFT JOIN ag USING (agreementid)
 """
+
+SHIPPING_MODEL_LOAD_SQL = _SQL_DIMS + """
+, k AS (
+  SELECT 'shipping_country_rates' AS table_name, count(*) AS n FROM cr GROUP BY shipping_country
+  UNION ALL SELECT 'shipping_agreement', count(*) FROM ag GROUP BY agreementid
+  UNION ALL SELECT 'shipping_transfer', count(*) FROM tr GROUP BY transfer_type, transfer_model
+  UNION ALL SELECT 'shipping_info', count(*) FROM si GROUP BY shippingid
+  UNION ALL SELECT 'shipping_status', count(*) FROM ss GROUP BY shippingid
+)
+SELECT table_name, CAST(sum(n) AS BIGINT) AS row_count,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS key_violations
+FROM k GROUP BY table_name
+"""

@@ -554,7 +554,7 @@ FROM rowcat GROUP BY restaurant_id, category_id"""
 _SQL_VAULT = _SQL_ORDERS + """
 , el AS (SELECT object_id, restaurant_id, user_id, unnest(products) AS p FROM ed)
 """
-VAULT_HUBS_SQL_NO_LOAD_TIME = _SQL_VAULT + """
+_SQL_HUBS = """
 , h AS (
   SELECT DISTINCT 'h_user' AS hub, user_id AS business_key, CAST(NULL AS TIMESTAMP) AS order_dt FROM ed
   UNION SELECT DISTINCT 'h_product', p.id, NULL FROM el
@@ -562,20 +562,24 @@ VAULT_HUBS_SQL_NO_LOAD_TIME = _SQL_VAULT + """
   UNION SELECT DISTINCT 'h_restaurant', restaurant_id, NULL FROM ed
   UNION SELECT 'h_order', CAST(object_id AS VARCHAR), arg_min_null(order_date, (sent_dttm, partition, "offset")) FROM ed GROUP BY object_id
 )
+"""
+VAULT_HUBS_SQL_NO_LOAD_TIME = _SQL_VAULT + _SQL_HUBS + """
 SELECT hub, business_key, """ + _uuid5_sql("business_key") + """ AS hk, order_dt, 'orders-system-kafka' AS load_src
 FROM h WHERE business_key IS NOT NULL"""
-VAULT_LINKS_SQL_NO_LOAD_TIME = _SQL_VAULT + """
+_SQL_LINKS = """
 , l AS (
   SELECT 'l_order_product' AS link, CAST(object_id AS VARCHAR) AS left_key, p.id AS right_key FROM el
   UNION SELECT 'l_product_restaurant', p.id, restaurant_id FROM el
   UNION SELECT 'l_product_category', p.id, p.category FROM el
   UNION SELECT 'l_order_user', CAST(object_id AS VARCHAR), user_id FROM ed
 )
+"""
+VAULT_LINKS_SQL_NO_LOAD_TIME = _SQL_VAULT + _SQL_LINKS + """
 SELECT link, left_key, right_key, """ + _uuid5_sql("left_key || '#$#' || right_key") + """ AS hk_link,
        """ + _uuid5_sql("left_key") + """ AS h_left, """ + _uuid5_sql("right_key") + """ AS h_right,
        'orders-system-kafka' AS load_src
 FROM l WHERE left_key IS NOT NULL AND right_key IS NOT NULL"""
-VAULT_SATELLITES_SQL_NO_LOAD_TIME = _SQL_VAULT + """
+_SQL_SATS = """
 , s AS (
   SELECT 's_order_cost' AS satellite, CAST(object_id AS VARCHAR) AS business_key, CAST(cost AS VARCHAR) AS value_1,
          CAST(payment AS VARCHAR) AS value_2 FROM ed
@@ -584,6 +588,27 @@ VAULT_SATELLITES_SQL_NO_LOAD_TIME = _SQL_VAULT + """
   UNION SELECT 's_user_names', user_id, user_name, coalesce(user_login, user_name) FROM ed
   UNION SELECT 's_product_names', p.id, p.name, NULL FROM el
 )
+"""
+VAULT_SATELLITES_SQL_NO_LOAD_TIME = _SQL_VAULT + _SQL_SATS + """
 SELECT DISTINCT satellite, business_key, """ + _uuid5_sql("concat_ws('#$#', business_key, value_1, value_2)") + """ AS hk_sat,
        """ + _uuid5_sql("business_key") + """ AS h_parent, value_1, value_2, 'orders-system-kafka' AS load_src
 FROM s WHERE business_key IS NOT NULL"""
+ORDER_STREAM_CHAIN_SQL = _SQL_VAULT + _SQL_HUBS + _SQL_LINKS + _SQL_SATS + """
+, names(table_name) AS (
+  VALUES ('h_user'), ('h_product'), ('h_category'), ('h_restaurant'), ('h_order'),
+         ('l_order_product'), ('l_product_restaurant'), ('l_product_category'), ('l_order_user'),
+         ('s_order_cost'), ('s_order_status'), ('s_restaurant_names'), ('s_user_names'), ('s_product_names')
+), vault AS (
+  SELECT hub AS table_name, count(*) AS n FROM h WHERE business_key IS NOT NULL GROUP BY hub
+  UNION ALL SELECT link, count(*) FROM l WHERE left_key IS NOT NULL AND right_key IS NOT NULL GROUP BY link
+  UNION ALL SELECT satellite, count(DISTINCT concat_ws('#$#', business_key, value_1, value_2)) FROM s
+  WHERE business_key IS NOT NULL GROUP BY satellite
+)
+SELECT 'order_stage' AS table_name, CAST(count(DISTINCT object_id) AS BIGINT) AS row_count
+FROM q WHERE is_obj AND object_id IS NOT NULL AND sent_dttm IS NOT NULL
+UNION ALL SELECT 'order_rejects', count(DISTINCT value) FROM c WHERE reason IS NOT NULL
+UNION ALL SELECT names.table_name, CAST(coalesce(vault.n, 0) AS BIGINT) FROM names LEFT JOIN vault USING (table_name)
+UNION ALL SELECT 'user_product_counters', count(*) FROM (SELECT DISTINCT user_id, p.id FROM lines)
+UNION ALL SELECT 'user_category_counters', count(*) FROM (SELECT DISTINCT user_id, category_id FROM rowcat)
+UNION ALL SELECT 'restaurant_category_counters', count(*) FROM (SELECT DISTINCT restaurant_id, category_id FROM rowcat)
+"""
