@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import whole_days_between
 from tessera.functions.text import split_field
 from tessera.operators.keys import assign_surrogate_keys
-from tessera.operators.latest import latest_per_key
 from tessera.operators.validate import duplicate_key_rows
 from tessera.sinks.tables import write_full_refresh
 
