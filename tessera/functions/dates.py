@@ -41,7 +41,16 @@ def truncate_second(col: str | Column) -> Column:
 
 
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero."""
-    micros = (F.unix_micros(_c(end).cast("timestamp_ltz"))
-              - F.unix_micros(_c(start).cast("timestamp_ltz")))
+    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero.
+
+    Computed on wall-clock timestamps without zone, so the session time zone
+    (and its daylight-saving shifts) never changes the count.
+    """
+    micros = F.timestamp_diff("MICROSECOND", _c(start).cast("timestamp_ntz"), _c(end).cast("timestamp_ntz"))
     return (micros / F.lit(86_400_000_000)).cast("int")
+
+
+def epoch_seconds(col: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 of a UTC wall-clock timestamp, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, _c(col).cast("timestamp_ntz"))

@@ -50,12 +50,11 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Raises if the cluster names none: lineage cuts and stream state must live
-    on storage every executor can reach.
+    When the session names none, a ``_checkpoints`` folder under the table
+    root (``warehouse_root``) is used: like the tables, it is storage every
+    executor reaches, never a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
