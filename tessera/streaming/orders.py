@@ -239,6 +239,17 @@ def report_rows(enriched: DataFrame, ns: str) -> DataFrame:
         *ORDER_KEY)
 
 
+def report_messages(report: DataFrame, processed_at) -> DataFrame:
+    """Report rows as emitted messages: keys as ids, processing time as ``sent_dttm``."""
+    return report.select(
+        "object_id", F.lit("order_report").alias("object_type"), processed_at.alias("sent_dttm"),
+        F.struct(F.col("object_id").alias("id"), "order_dt", "status",
+                 F.struct(F.col("restaurant_id").alias("id"), F.col("restaurant_name").alias("name"))
+                 .alias("restaurant"),
+                 F.struct(F.col("user_id").alias("id"), "username").alias("user"),
+                 "products").alias("payload"))
+
+
 # ---------------------------------------------------------------- counters
 
 def counter_deltas(report: DataFrame) -> dict[str, DataFrame]:
@@ -329,7 +340,7 @@ class OrderServices:
         self._commit("vault_satellites", batch_id, sats,
                      lambda cur, inc: insert_new(cur, inc, ["satellite", "hk_sat"]))
         report = report_rows(fresh, self.ns).persist()
-        publish(report.drop("value_hash"), f"{self.root}/topics/order_report", batch_id, "object_id",
+        publish(report_messages(report, load_dt), f"{self.root}/topics/order_report", batch_id, "object_id",
                 self.kafka_options, "order_report")
         for name, delta in counter_deltas(report).items():
             keys, labels = COUNTER_KEYS[name]
