@@ -207,6 +207,7 @@ def _docs(spark, rows):
 
 
 def _delivery_inputs(spark):
+    # Made-up documents and outbox events for the test; "ghost" names an order that never exists.
     r = {"_id": "r1", "name": "Rest", "menu": [{"_id": "p1", "name": "Soup", "price": 100, "category": "Soups"}],
          "update_ts": "2026-01-01 00:00:00"}
     u = {"_id": "u1", "name": "Ann", "login": "ann", "update_ts": "2026-01-01 00:00:00"}

@@ -113,6 +113,7 @@ def test_order_rejects_reasons_and_status_history(spark, tmp_root):
                            "payload": {"date": "2026-01-05 10:00:00", "cost": "10.00000", "payment": "10.00000",
                                        "final_status": status, "user": {"id": user}, "restaurant": {"id": "r1"},
                                        "order_items": [{"id": item, "price": 10, "quantity": 2}]}})
+    # Made-up messages for the test; "not a time" and "[1, 2]" are deliberately malformed.
     values = [msg(1, "2026-01-05 10:00:00", "OPEN"), msg(1, "2026-01-05 11:00:00", "CLOSED"),
               msg(1, "2026-01-05 12:00:00", "OPEN"), msg(2, "2026-01-05 10:00:00", "OPEN", user="nobody"),
               msg(3, "2026-01-05 10:00:00", "OPEN", item="p9"), msg(4, "not a time", "OPEN"), "[1, 2]",
