@@ -122,8 +122,10 @@ class SnapshotTable:
         self.schema = schema
         self.bucket_keys = list(bucket_keys) if bucket_keys else None
         conf_buckets = spark.conf.get("spark.tessera.snapshot.buckets", None)
-        self.buckets = buckets or int(conf_buckets or DEFAULT_BUCKETS)
         self._fs = _Fs(spark, self.path)
+        # A table keeps the bucket count it was first written with.
+        stored = self._commit_info().get("bucket_count") if self.bucket_keys else None
+        self.buckets = int(stored or buckets or conf_buckets or DEFAULT_BUCKETS)
 
     def _commit_dir(self):
         return self._fs.child("_commits")
@@ -188,6 +190,7 @@ class SnapshotTable:
         body = {"version": version, "state": state or {}}
         if buckets is not None:
             body["buckets"] = buckets
+            body["bucket_count"] = self.buckets
         payload = json.dumps(body, sort_keys=True, default=str)
         self._fs.write_new(self._fs.child(f"_commits/{version:010d}.json"), payload)
 
