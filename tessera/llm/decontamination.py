@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import code_arrays, documents, free_name, run_hashes, word_codes
+from tessera.llm.words import code_arrays, documents, free_name, map_batches, run_hashes, word_codes
 
 # Places of a window that count, one tuple per seed.
 SEEDS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 7, 8), (0, 2, 3, 4, 7, 9))
@@ -127,7 +127,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, identity: float = 0.8,
                 columns = zip(*hits) if hits else [[]] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=FOUND_NAMES)
 
-        found = found.unionByName(rows.mapInArrow(search, FOUND))
+        found = found.unionByName(map_batches(rows, search, FOUND))
     return found
 
 
@@ -144,7 +144,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, identity: float = 0.8,
                 keep = [not passages(shared.value, c, identity, overlap_words) for c in code_arrays(batch[codes])]
                 yield batch.filter(pa.array(keep, pa.bool_())).drop_columns([codes])
 
-        kept = kept.withColumn(codes, word_codes(F.col("text"))).mapInArrow(clean, docs.schema)
+        kept = map_batches(kept.withColumn(codes, word_codes(F.col("text"))), clean, docs.schema)
     return kept
 
 

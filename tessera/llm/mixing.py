@@ -59,21 +59,23 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     key, part = free_name(docs, "mix_key"), free_name(docs, "mix_part")
     rows = (docs.withColumn("mix_size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
             .withColumn(key, F.xxhash64(F.lit(seed), "doc_id", "text"))
-            .withColumn(part, F.pmod(key, F.lit(PARTS)).cast("int")))
-    sums = rows.groupBy("source", part).agg(F.sum("mix_size").alias("words")).toDF("mix_source", "part", "words")
+            .withColumn(part, F.struct("source", F.pmod(key, F.lit(PARTS)).alias("part"))))
+    # Comparing the pair as one value also matches null sources, and lets the join and the window share a shuffle.
+    sums = (rows.groupBy(part).agg(F.sum("mix_size").alias("words"))
+            .select(F.col(part).alias("mix_group"), F.col(f"{part}.source").alias("mix_source"), "words"))
     sizes = {r[0]: r[1] for r in sums.groupBy("mix_source").agg(F.sum("words")).collect()}
     targets = source_targets(sizes, weights, share, most_repeats)
     table = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes],
                                   "source_ string, mix_source_size long, mix_target double")
-    earlier = Window.partitionBy("mix_source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("mix_source").orderBy("mix_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sums.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-              .join(table, F.col("mix_source").eqNullSafe(F.col("source_"))).drop("source_", "words"))
-    within = Window.partitionBy("source", part).orderBy(key, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+              .join(table, F.col("mix_source").eqNullSafe(F.col("source_"))).drop("source_", "mix_source", "words"))
+    within = Window.partitionBy(part).orderBy(key, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("before") + F.sum("mix_size").over(within)
     middle = F.col("mix_end") - F.col("mix_size") / 2
     copies = sum((middle + F.lit(i) * F.col("mix_source_size") <= F.col("mix_target")).cast("int")
                  for i in range(most_repeats))
-    return (rows.join(starts, rows["source"].eqNullSafe(starts["mix_source"]) & (rows[part] == starts["part"]))
+    return (rows.join(starts, rows[part] == starts["mix_group"])
             .withColumn("mix_end", end)
             .withColumn("mix_copies", F.when(F.col("mix_size") > 0, copies).otherwise(0))
             .withColumn("mix_finish", F.try_divide(F.col("mix_end"), F.col("mix_target")))

@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.words import code_arrays, documents, free_name, mix, run_hashes, word_codes
+from tessera.llm.words import code_arrays, documents, free_name, map_batches, mix, run_hashes, word_codes
 from tessera.session import materialize
 
 MEMBERS_PER_TASK_GROUP = 500
@@ -98,7 +98,7 @@ def _sketch_rows(docs: DataFrame, length: int, count: int) -> DataFrame:
 
     rows = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"),
                                                  word_codes(F.col("text")).alias("codes"))
-    return rows.mapInArrow(sketch, "text_key long, sketches array<long>")
+    return map_batches(rows, sketch, "text_key long, sketches array<long>")
 
 
 def _candidates(sketched: DataFrame, count: int) -> DataFrame:
@@ -114,6 +114,11 @@ def _candidates(sketched: DataFrame, count: int) -> DataFrame:
             .select("leader", F.col("text_key").alias("member")).distinct())
 
 
+def row_key(text_key: str = "text_key") -> Column:
+    """One key for a document's id and text, so that joins and grouping share a partitioning."""
+    return F.xxhash64("doc_id", text_key).alias("row_key")
+
+
 def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, length: int, similarity: float) -> DataFrame:
     """The candidate pairs whose alignment similarity reaches ``similarity``.
 
@@ -127,8 +132,9 @@ def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, length: i
                          F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     wanted = members.unionByName(heads)
     # One document stands for all exact copies of its text, so a hot text is shipped once.
+    chosen = texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi").select(row_key())
     bodies = (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-              .join(texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi"), ["text_key", "doc_id"])
+              .withColumn("row_key", row_key()).join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
               .select("text_key", "text"))
     rows = (wanted.join(bodies, "text_key").repartition("leader", "part")
             .sortWithinPartitions("leader", "part", F.col("leader") != F.col("text_key"))
@@ -147,7 +153,7 @@ def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, length: i
             columns = zip(*links) if links else [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["leader", "member"])
 
-    return rows.mapInArrow(verify, "leader long, member long")
+    return map_batches(rows, verify, "leader long, member long")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int = 5, count: int = 12) -> DataFrame:
@@ -178,12 +184,11 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     The document with the class's smallest id stays. Rows that repeat both id and
     text are one document and leave one row.
     """
-    key = free_name(docs, "text_key")
-    kept = (duplicate_classes(docs, **options).where("doc_id <=> class_id")
-            .groupBy("class_id").agg(F.min("text_key").alias("kept_key")))
-    rows = docs.where("text is not null").withColumn(key, F.xxhash64("text"))
-    stays = (F.col(key) == kept["kept_key"]) & rows["doc_id"].eqNullSafe(kept["class_id"])
-    return (rows.join(kept, stays, "left_semi").dropDuplicates([key]).drop(key)
+    key = free_name(docs, "row_key")
+    classes = duplicate_classes(docs, **options).where("doc_id <=> class_id")
+    kept = classes.groupBy("class_id", "doc_id").agg(F.min("text_key").alias("text_key")).select(row_key())
+    rows = docs.where("text is not null").withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
+    return (rows.join(kept.withColumnRenamed("row_key", key), key, "left_semi").dropDuplicates([key]).drop(key)
             .unionByName(docs.where("text is null")))
 
 

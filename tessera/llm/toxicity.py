@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import code_arrays, documents, free_name, word_codes
+from tessera.llm.words import code_arrays, documents, free_name, map_batches, word_codes
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "score")
             yield batch.drop_columns([codes]).append_column(name, scores)
 
     schema = docs.withColumn(name, F.lit(0.0)).schema
-    return docs.withColumn(codes, word_codes(F.col("text"))).mapInArrow(score, schema)
+    return map_batches(docs.withColumn(codes, word_codes(F.col("text"))), score, schema)
 
 
 def is_held_out(doc_id: str = "doc_id"):

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import documents, mix
+from tessera.llm.words import documents, map_batches, mix
 from tessera.session import materialize, new_run_root
 
 # How the vocabulary's byte-pair encoding splits a text before merging.
@@ -140,7 +140,7 @@ def _index(docs: DataFrame, ranks: _Shared) -> DataFrame:
                                               pa.array(starts), pa.array(tokens)],
                                              names=["doc_id", "part", "start", "tokens"])
 
-    return docs.mapInArrow(measure, "doc_id long, part int, start long, tokens long")
+    return map_batches(docs, measure, "doc_id long, part int, start long, tokens long")
 
 
 def write_training_shards(docs: DataFrame, target: str, vocabulary: str, length: int = 2048,
@@ -200,7 +200,7 @@ def write_training_shards(docs: DataFrame, target: str, vocabulary: str, length:
 
     shards = max(1, -(-sequences // records_per_shard))
     shard = F.floor(F.col("slot") / records_per_shard).cast("int")
-    (texts.mapInArrow(cut, "slot long, record binary").repartitionById(shards, shard).sortWithinPartitions("slot")
+    (map_batches(texts, cut, "slot long, record binary").repartitionById(shards, shard).sortWithinPartitions("slot")
      .select(F.col("record").cast("string").alias("value")).write.text(f"{target}/shards", lineSep="\n"))
     spark.createDataFrame([(sequences, length, records_per_shard, key)],
                           "sequences long, length int, records_per_shard int, key long").write.parquet(f"{target}/layout")

@@ -6,7 +6,7 @@ The JVM splits and hashes, so Python tasks receive plain number arrays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,17 @@ def code_arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
         yield values[start:end]
 
 
+def map_batches(frame: DataFrame, function: Callable, schema) -> DataFrame:
+    """``mapInArrow`` in batches of few rows.
+
+    Texts differ in length by orders of magnitude, and Spark's usual 10,000 rows
+    of them, held by the JVM and by Python, can exceed an executor's memory. The
+    setting stays on the session, as Spark reads it when the plan runs.
+    """
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return frame.mapInArrow(function, schema)
+
+
 def free_name(frame: DataFrame, wanted: str) -> str:
     """A column name that the frame does not use yet, in any case."""
     taken = {c.lower() for c in frame.columns}
