@@ -12,7 +12,7 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import documents
+from tessera.llm.words import documents, free_name
 from tessera.session import new_run_root
 from tessera.sinks.tables import path_exists
 
@@ -101,7 +101,8 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str, slots: int = SL
     any value. Only the bytes and rows of each slot, a fixed number, reach the driver.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("virtual_slot", virtual_slot(slots))
+    text_key = free_name(docs, "text_key")
+    rows = docs.withColumn("virtual_slot", virtual_slot(slots)).withColumn(text_key, F.xxhash64("text"))
     totals = {r[0]: (r[1], r[2]) for r in
               rows.groupBy("virtual_slot").agg(F.sum(record_size(F.col("text"))), F.count("*")).collect()}
     sizes = {slot: size for slot, (size, _) in totals.items()}
@@ -115,15 +116,17 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str, slots: int = SL
         places.append((slot, shard, following[shard]))
         following[shard] += totals.get(slot, (0, 0))[1]
     table = F.broadcast(spark.createDataFrame(places, "virtual_slot int, shard int, first_position long"))
-    order = Window.partitionBy("virtual_slot").orderBy("doc_id", F.xxhash64("text"))
+    order = Window.partitionBy("virtual_slot").orderBy("doc_id", text_key)
     return (rows.join(table, "virtual_slot")
-            .withColumn("position", F.col("first_position") + F.row_number().over(order) - 1).drop("first_position"))
+            .withColumn("position", F.col("first_position") + F.row_number().over(order) - 1)
+            .drop("first_position", text_key))
 
 
 def shard_documents_job(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
     """The shard and position of every document, with shards near equal in bytes."""
-    docs = documents(spark, root).select("doc_id", "text")
+    # Measured before the rows are shuffled, so that the texts stay where they are.
+    docs = documents(spark, root).select("doc_id", "text", record_size(F.col("text")).alias("size"),
+                                         F.crc32("text").alias("text_crc32"))
     sharded = shard_documents(docs, shards, new_run_root(spark, "slot-map"))
-    return sharded.select("doc_id", record_size(F.col("text")).alias("size"), F.crc32("text").alias("text_crc32"),
-                          F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
-                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                          F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
