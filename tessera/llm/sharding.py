@@ -41,11 +41,13 @@ def assign_slots(sizes: dict[int, int], shards: int, slots: int = SLOTS) -> dict
     return placed
 
 
-def rebalance_slots(current: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """Edit a map for new sizes or more shards, moving slots only while that evens out the load.
+def rebalance_slots(current: dict[int, int], sizes: dict[int, int], shards: int,
+                    tolerance: float = 0.01) -> dict[int, int]:
+    """Edit a map for new sizes or another number of shards, moving few slots.
 
-    Each step moves one slot from the heaviest to the lightest shard: the
-    largest that is not bigger than half their difference. Slots of shards that no longer exist move first.
+    Slots of shards that no longer exist move first. Then each step moves one slot
+    from the heaviest to the lightest shard, the largest that is not bigger than half
+    their difference, until that difference is within ``tolerance`` of a shard's mean load.
     """
     placed = dict(current)
     loads = dict.fromkeys(range(shards), 0)
@@ -60,7 +62,7 @@ def rebalance_slots(current: dict[int, int], sizes: dict[int, int], shards: int)
         heavy, light = max(loads, key=loads.get), min(loads, key=loads.get)
         room = (loads[heavy] - loads[light]) / 2
         movable = [s for s, shard in placed.items() if shard == heavy and 0 < sizes.get(s, 0) <= room]
-        if not movable:
+        if not movable or loads[heavy] - loads[light] <= tolerance * sum(loads.values()) / shards:
             return placed
         slot = max(movable, key=lambda s: (sizes[s], -s))
         placed[slot] = light

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ from tessera.session import materialize, new_run_root
 # How the vocabulary's byte-pair encoding splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = 50256
-CACHED_WORDS = 200_000
 
 
 def permute(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -54,37 +52,19 @@ def permute(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 
 
 class Encoder:
-    """Text to little-endian 16-bit token ids, with a bounded cache of words.
-
-    A space that no white space follows always starts a new piece of the split
-    pattern, so texts without other runs of white space are encoded word by word.
-    """
-
-    _RUN = re.compile(r" \s")
+    """A byte-pair vocabulary, from lines of a base64 piece and its rank."""
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self._bpe = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        encode = self._encode
 
-        class Words(dict):
-            def __missing__(self, word: str) -> bytes:
-                ids = encode(" " + word)
-                if len(self) < CACHED_WORDS and len(word) < 40:
-                    self[word] = ids
-                return ids
+    def count(self, text: str) -> int:
+        return len(self._bpe.encode_ordinary(text))
 
-        self._words = Words()
-
-    def _encode(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
+        """Little-endian 16-bit token ids."""
         return np.array(self._bpe.encode_ordinary(text), "<u2").tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        if self._RUN.search(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        return self._encode(first) + b"".join(map(self._words.__getitem__, rest))
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -108,7 +88,7 @@ _encoders: dict[int, Encoder] = {}
 
 
 def _encoder(ranks) -> Encoder:
-    """One encoder per worker process and vocabulary, kept across tasks with its cache."""
+    """One encoder per worker process and vocabulary, kept across tasks."""
     if ranks.id not in _encoders:
         _encoders.clear()
         _encoders[ranks.id] = Encoder(ranks.value)
@@ -130,9 +110,9 @@ class _Shared:
 def _index(docs: DataFrame, ranks: _Shared) -> DataFrame:
     """``doc_id, part, start, tokens``: where each document stands in the token stream of its partition."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, start, part = _encoder(ranks), 0, TaskContext.get().partitionId()
+        encoder, start, part = _encoder(ranks), 0, TaskContext.get().partitionId()
         for batch in batches:
-            tokens = np.array([len(encode(text.as_py())) // 2 for text in batch["text"]], np.int64)
+            tokens = np.array([encoder.count(text.as_py()) for text in batch["text"]], np.int64)
             ends = start + np.cumsum(tokens + 1)
             starts = ends - tokens - 1
             start = int(ends[-1]) if len(ends) else start
@@ -176,7 +156,7 @@ def write_training_shards(docs: DataFrame, target: str, vocabulary: str, length:
     plan = spark.sparkContext.broadcast((first, lengths))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = _encoder(ranks), TaskContext.get().partitionId()
+        encoder, part = _encoder(ranks), TaskContext.get().partitionId()
         starts, counts = plan.value
         number, written, rest, end = starts.get(part, 0), 0, b"", np.array([END_OF_TEXT], "<u2").tobytes()
 
@@ -188,7 +168,7 @@ def write_training_shards(docs: DataFrame, target: str, vocabulary: str, length:
             return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found, pa.binary())], names=["slot", "record"])
 
         for batch in batches:
-            data = b"".join([rest, *(encode(text.as_py()) + end for text in batch["text"])])
+            data = b"".join([rest, *(encoder.encode(text.as_py()) + end for text in batch["text"])])
             written += len(data) - len(rest)
             whole = len(data) // (2 * length) * 2 * length
             rest = data[whole:]
