@@ -39,7 +39,7 @@ def sequence_number(df: DataFrame, keys: list[str], order_cols: list[str], chunk
         F.coalesce(F.sum("_cnt").over(Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (local.join(offsets, [*keys, "_chunk"])
-            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
+            .withColumn(out, F.col("_local") + F.col("_offset"))
             .drop("_chunk", "_local", "_offset"))
 
 

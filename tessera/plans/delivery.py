@@ -125,11 +125,18 @@ def stage_outbox_run(events: DataFrame, table: SnapshotTable, batch_size: int |
     return batch_size is not None and row["n"] >= batch_size
 
 
-def run_until_caught_up(step, *args, max_runs: int = 100_000, **kwargs) -> int:
-    """Repeat a staging run while it reports that more input may remain."""
-    runs = 1
-    while runs < max_runs and step(*args, **kwargs):
-        runs += 1
+def run_until_caught_up(step, rows: DataFrame, table: SnapshotTable, *args, **kwargs) -> int:
+    """Repeat a staging run until it reports that no input remains.
+
+    A run that reports more input has to move the table's cursor; one that does
+    not would repeat forever and is an error.
+    """
+    runs, before = 1, table.state()
+    while step(rows, table, *args, **kwargs):
+        after = table.state()
+        if after == before:
+            raise RuntimeError(f"staging into {table.path} does not advance past {before}")
+        runs, before = runs + 1, after
     return runs
 
 

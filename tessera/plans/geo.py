@@ -108,7 +108,7 @@ def visits(msgs: DataFrame) -> DataFrame:
                              | (F.col("prev_city_id") != F.col("city_id")))
     numbered = sequence_number(starts.select("user_id", "seq", "city", "city_id", "t"),
                                ["user_id"], ["seq"], F.floor(F.col("seq") / SEQ_CHUNK), "visit_no")
-    return numbered.select("user_id", "visit_no", "city", "city_id",
+    return numbered.select("user_id", F.col("visit_no").cast("int").alias("visit_no"), "city", "city_id",
                            F.col("t").cast("date").alias("first_date"))
 
 
@@ -254,10 +254,10 @@ def friend_recs(tagged: DataFrame, processed_dttm=None, radius_km: float = FRIEN
 
 def write_mart_partition(df: DataFrame, path: str, run_date) -> DataFrame:
     """Replace the run date's partition of a mart and return that partition."""
-    from tessera.sinks.tables import write_partitions
-    spark = df.sparkSession
-    write_partitions(df.withColumn("date", F.lit(str(run_date)).cast("date")), path, ["date"])
-    return spark.read.parquet(path).where(F.col("date") == F.lit(str(run_date)).cast("date")).drop("date")
+    # Written as a folder of its own, the partition is replaced even by a result without rows.
+    partition = f"{path}/date={run_date}"
+    df.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
+    return df.sparkSession.read.schema(df.schema).parquet(partition)
 
 
 def events_ods(events: DataFrame, path: str) -> DataFrame:

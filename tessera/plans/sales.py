@@ -97,12 +97,13 @@ def fact_rows(staged: DataFrame, cal: DataFrame, load_days: DataFrame, day_filte
     A day's load sees the files up to that day, so a row belongs to day d when
     its ``date_time`` falls on d and its file is not later than d.
     ``day_filter`` (a predicate on a date column) restricts the days as a
-    literal condition, so it prunes staged partitions before the join.
+    literal condition before the join. It does not restrict the files: a file may
+    hold rows of a later day than its own.
     """
     day = F.col("date_time").cast("date")
     rows = staged.withColumn("load_date", day).where(F.col("increment_date") <= F.col("load_date"))
     if day_filter is not None:
-        rows = rows.where(day_filter(F.col("load_date")) & day_filter(F.col("increment_date")))
+        rows = rows.where(day_filter(F.col("load_date")))
     rows = rows.join(F.broadcast(load_days.select(F.col("day").alias("load_date"))), "load_date", "left_semi")
     signed = F.when(F.col("status") == REFUNDED, -F.col("payment_amount")).otherwise(F.col("payment_amount"))
     return (rows.join(cal.select("date_id", F.col("date_actual").alias("load_date")), "load_date", "left")

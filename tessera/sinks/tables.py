@@ -45,17 +45,13 @@ def write_append(df: DataFrame, path: str) -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                     sort_within: list[str] | None = None, files_per_partition: int | None = None) -> None:
+                     sort_within: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
-    Rows are clustered by the partition columns plus a hash spread, so each
-    output partition is written by ``files_per_partition`` tasks: few files
-    per partition, and no single task writes a whole large day.
+    Rows are clustered by the partition columns and rebalanced by size: a small
+    partition gets one file, and a large day is split over as many tasks as it needs.
     """
-    spark = df.sparkSession
-    files = files_per_partition or int(spark.conf.get("spark.tessera.write.files_per_partition", "4"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
-    out = df.repartition(*partition_cols, spread)
+    out = df.hint("rebalance", *partition_cols)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

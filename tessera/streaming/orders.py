@@ -35,6 +35,7 @@ from tessera.operators.merge import add_counts, insert_new
 from tessera.sinks.tables import SnapshotTable
 from tessera.sources import schemas
 from tessera.streaming.topics import publish
+from tessera.streaming.promo import is_json_object
 
 ORDER_TOPIC = "order_events"
 # Namespace of the order system's name-based keys.
@@ -110,7 +111,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     m = messages.where(F.col("topic") == ORDER_TOPIC).select("partition", "offset", "value")
     parsed = m.withColumn("p", F.from_json("value", schemas.ORDER_MESSAGE))
     sent = F.try_to_timestamp(F.col("p.sent_dttm"), F.lit(SENT_FORMAT)).cast("timestamp_ntz")
-    is_object = F.coalesce(F.json_object_keys("value").isNotNull(), F.lit(False))
+    is_object = is_json_object("value")
     return parsed.select(
         "partition", "offset", "value", F.col("p.object_id").alias("object_id"),
         F.col("p.object_type").alias("object_type"), sent.alias("sent_dttm"),
@@ -217,7 +218,9 @@ def vault_rows(enriched: DataFrame, ns: str, load_dt) -> tuple[DataFrame, DataFr
             F.coalesce(F.col("user_login"), F.col("user_name"))),
         sat("s_product_names", F.col("p.id"), F.col("p.name"), src=lines),
     ]).where(F.col("business_key").isNotNull())
-    content = F.concat_ws(KEY_SEPARATOR, "business_key", "value_1", "value_2")
+    # An empty first value keeps its place, so that (NULL, x) and (x, NULL) get different keys.
+    first = F.when(F.col("value_2").isNotNull(), F.coalesce("value_1", F.lit(""))).otherwise(F.col("value_1"))
+    content = F.concat_ws(KEY_SEPARATOR, F.col("business_key"), first, F.col("value_2"))
     sats = _audit(sats.select(
         "satellite", "business_key", _k(content, ns).alias("hk_sat"),
         _k(F.col("business_key"), ns).alias("h_parent"), "value_1", "value_2").distinct(), load_dt)
@@ -405,14 +408,14 @@ def enriched_from_topic(out_root: str) -> str:
 
 def _services(spark, source_root, target_root=None, max_files_per_trigger=None,
               topic_path: str | None = None) -> OrderServices:
-    from tessera.session import checkpoint_root, new_run_root
+    from tessera.session import new_run_root
     from tessera.sources.readers import read_table, table_path
     from tessera.streaming.topics import read_topic_stream
     root = target_root or new_run_root(spark, "orders")
     svc = OrderServices(spark, root, lambda: read_table(spark, source_root, "delivery_docs"))
     stream = read_topic_stream(spark, topic_path or table_path(source_root, "topic_messages"),
                                topics=[ORDER_TOPIC], max_files_per_trigger=max_files_per_trigger)
-    svc.run(stream, f"{checkpoint_root(spark)}/streams/{root.rsplit('/', 1)[-1]}-orders")
+    svc.run(stream, f"{root}/_checkpoints/orders")
     return svc
 
 
