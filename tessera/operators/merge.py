@@ -43,21 +43,22 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: list[str],
     return kept.unionByName(latest.select(*current.columns))
 
 
-def add_counts(current: DataFrame, deltas: DataFrame, keys: list[str], count_col: str,
+def sum_counts(rows: DataFrame, keys: list[str], count_col: str,
                label_cols: list[str] | None = None, label_order: str | None = None) -> DataFrame:
-    """Stored counts plus incoming deltas; labels follow the latest row by ``label_order``.
-
-    Both sides carry ``label_order`` so a stored label is replaced only by a later one.
-    """
+    """One row per key with the sum of its counts; labels follow the latest row by ``label_order``."""
     labels = label_cols or []
     order = [label_order] if label_order else []
-    cols = [*keys, count_col, *labels, *order]
-    both = current.select(*cols).unionByName(deltas.select(*cols))
     aggs = [F.sum(count_col).cast("bigint").alias(count_col)]
     if labels:
         pick = F.max_by(F.struct(*labels), F.col(label_order)) if label_order else F.max(F.struct(*labels))
         aggs.append(pick.alias("_labels"))
     if label_order:
         aggs.append(F.max(label_order).alias(label_order))
-    out = both.groupBy(*keys).agg(*aggs)
+    out = rows.groupBy(*keys).agg(*aggs)
     return out.select(*keys, count_col, *[F.col(f"_labels.{c}").alias(c) for c in labels], *order)
+
+
+def add_counts(current: DataFrame, deltas: DataFrame, keys: list[str], count_col: str,
+               label_cols: list[str] | None = None, label_order: str | None = None) -> DataFrame:
+    """Stored counts plus incoming deltas; a stored label is replaced only by a later one."""
+    return sum_counts(current.unionByName(deltas.select(*current.columns)), keys, count_col, label_cols, label_order)

@@ -7,22 +7,22 @@ Layers:
   the bonus-system outbox (upsert on id, id cursor). Each run commits its
   batch and cursor together as one snapshot version.
 * detail (DDS) - users, restaurants, timestamps, products and orders
-  dimensions plus product-sales facts, rebuilt from the staged snapshot each
-  run. Because they are a function of everything staged so far, a fact whose
-  order arrives in a later increment is loaded as soon as it arrives, and an
-  unmatched row is reported as a reject rather than skipped for good.
+  dimensions plus product-sales facts, loaded from what was staged since the last
+  finished run. Unmatched rows are kept and tried again, so a fact whose order arrives
+  later is loaded then; what a new document version no longer holds goes.
 * mart - daily settlement per restaurant, upserted on (restaurant, day).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import truncate_second
-from tessera.operators.keys import assign_surrogate_keys
 from tessera.operators.latest import latest_per_key
-from tessera.operators.merge import insert_new
+from tessera.operators.merge import without_keys_of
 from tessera.operators.rank import Order, global_row_number
 from tessera.sinks.tables import SnapshotTable
 from tessera.sources import schemas
@@ -108,7 +108,7 @@ def stage_documents_run(docs: DataFrame, table: SnapshotTable, batch_size: int |
 
 
 def stage_outbox_run(events: DataFrame, table: SnapshotTable, batch_size: int | None = None) -> bool:
-    """One outbox run: ids above the cursor in id order, at most ``batch_size``; upsert on id.
+    """One outbox run: ids above the cursor in id order, at most ``batch_size``, one row per id.
 
     Returns True while more input may remain.
     """
@@ -120,8 +120,8 @@ def stage_outbox_run(events: DataFrame, table: SnapshotTable, batch_size: int |
     if row["hi"] is None:
         return False
     batch = new.where(F.col("id") <= F.lit(int(row["hi"])))
-    table.merge(batch, lambda cur, inc: latest_per_key(cur.unionByName(inc), ["id"], ["event_ts"]).select(
-        "id", "event_ts", "event_type", "event_value"), {"cursor": int(row["hi"])})
+    # No id past the cursor is stored yet, and all rows of one id are in one batch.
+    table.append(latest_per_key(batch, ["id"], ["event_ts"]), {"cursor": int(row["hi"])})
     return batch_size is not None and row["n"] >= batch_size
 
 
@@ -192,18 +192,6 @@ def product_rows(staged: DataFrame) -> DataFrame:
                     F.lit(ACTIVE_TO).cast("timestamp_ntz").alias("active_to")))
 
 
-def dim_users(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_surrogate_keys(user_rows(staged), ["user_id"], "id", existing)
-
-
-def dim_restaurants(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_surrogate_keys(restaurant_rows(staged), ["restaurant_id"], "id", existing)
-
-
-def dim_products(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_surrogate_keys(product_rows(staged), ["product_id"], "id", existing)
-
-
 def _orders(staged: DataFrame) -> DataFrame:
     return _docs(staged, "orders", schemas.ORDER_DOC).select(
         F.col("d._id").alias("order_key"), F.col("d.final_status").alias("order_status"),
@@ -212,38 +200,29 @@ def _orders(staged: DataFrame) -> DataFrame:
         truncate_second("update_ts").alias("update_second"))
 
 
+def order_times(orders: DataFrame) -> DataFrame:
+    """The distinct order times and update times of orders, to the second."""
+    return (orders.select(F.explode(F.array("timestamp_ts", "update_second")).alias("ts"))
+            .where(F.col("ts").isNotNull()).distinct())
+
+
 def timestamp_rows(staged: DataFrame) -> DataFrame:
-    o = _orders(staged)
-    ts = (o.select(F.col("timestamp_ts").alias("ts"))
-          .unionByName(o.select(F.col("update_second").alias("ts")))
-          .where(F.col("ts").isNotNull()).distinct())
+    ts = order_times(_orders(staged))
     return ts.select("ts", F.year("ts").alias("year"), F.month("ts").alias("month"),
                      F.dayofmonth("ts").alias("day"), F.date_format("ts", "HH:mm:ss").alias("time"),
                      F.col("ts").cast("date").alias("date"))
 
 
-def dim_timestamps(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_surrogate_keys(timestamp_rows(staged), ["ts"], "id", existing)
-
-
-def resolve_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame,
-                   orders: DataFrame | None = None) -> DataFrame:
-    """Staged orders with a reject reason (NULL when the user and restaurant resolve)."""
-    o = orders if orders is not None else _orders(staged).drop("update_second")
+def resolve_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Orders with a reject reason (NULL when the user and restaurant resolve)."""
     u = users.select("user_id", F.lit(True).alias("_u"))
     r = restaurants.select("restaurant_id", F.lit(True).alias("_r"))
-    j = o.join(u, "user_id", "left").join(r, "restaurant_id", "left")
+    j = orders.join(u, "user_id", "left").join(r, "restaurant_id", "left")
     reason = (F.when(F.col("_u").isNull(), "unknown_user")
               .when(F.col("_r").isNull(), "unknown_restaurant"))
     return j.withColumn("reason", reason).drop("_u", "_r")
 
 
-def dim_orders(resolved: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    rows = resolved.where(F.col("reason").isNull()).select(
-        "order_key", "order_status", "user_id", "restaurant_id", "timestamp_ts")
-    return assign_surrogate_keys(rows, ["order_key"], "id", existing)
-
-
 def sales_elements(outbox: DataFrame) -> DataFrame:
     """One row per product_payments element of staged bonus transactions."""
     tx = (outbox.where(F.col("event_type") == "bonus_transaction")
@@ -252,26 +231,30 @@ def sales_elements(outbox: DataFrame) -> DataFrame:
                      F.posexplode("t.product_payments").alias("line", "p"))
 
 
-def resolve_sales(outbox: DataFrame, orders: DataFrame, products: DataFrame,
-                  elements: DataFrame | None = None) -> DataFrame:
-    e = elements if elements is not None else sales_elements(outbox)
+def resolve_sales(elements: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales elements with a reject reason (NULL when the order and product resolve)."""
     o = orders.select(F.col("order_key").alias("order_id"), F.lit(True).alias("_o"))
     p = products.select("product_id", F.lit(True).alias("_p"))
-    j = (e.select("id", "line", "order_id", F.col("p.product_id").alias("product_id"), "p")
+    j = (elements.select("id", "line", "order_id", F.col("p.product_id").alias("product_id"), "p")
          .join(o, "order_id", "left").join(p, "product_id", "left"))
     reason = F.when(F.col("_o").isNull(), "unknown_order").when(F.col("_p").isNull(), "unknown_product")
     return j.withColumn("reason", reason).drop("_o", "_p")
 
 
-def fct_product_sales(resolved_sales: DataFrame, keep_source: bool = False) -> DataFrame:
-    source = [F.col("id").alias("event_id"), "line"] if keep_source else []
+def fct_product_sales(resolved_sales: DataFrame) -> DataFrame:
     return resolved_sales.where(F.col("reason").isNull()).select(
-        *source,
-        "product_id", "order_id", F.col("p.quantity").alias("count"),
+        F.col("id").alias("event_id"), "line", "product_id", "order_id", F.col("p.quantity").alias("count"),
         F.col("p.price").alias("price"), F.col("p.product_cost").alias("total_sum"),
         F.col("p.bonus_payment").alias("bonus_payment"), F.col("p.bonus_grant").alias("bonus_grant"))
 
 
+def elements_of_facts(facts: DataFrame) -> DataFrame:
+    """Facts as the sales elements they came from (without the product's name, which no fact holds)."""
+    return facts.select(F.col("event_id").alias("id"), "order_id", "line", F.struct(
+        "product_id", F.lit(None).cast("string").alias("product_name"), "price", F.col("count").alias("quantity"),
+        F.col("total_sum").alias("product_cost"), "bonus_payment", "bonus_grant").alias("p"))
+
+
 def rejects(resolved_orders: DataFrame, resolved_sales: DataFrame) -> DataFrame:
     o = resolved_orders.where(F.col("reason").isNotNull()).select(
         F.lit("dim_orders").alias("source"), F.col("order_key").alias("order_id"),
@@ -308,38 +291,17 @@ def settlement_report(sales: DataFrame, orders: DataFrame, restaurants: DataFram
                     "order_processing_fee", "restaurant_reward_sum"))
 
 
-def upsert_settlement(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Insert new (restaurant, day) rows and update the sums of existing ones.
-
-    An existing row keeps its restaurant_name, as the mart's upsert updates
-    only the counts and sums.
-    """
-    keys = ["restaurant_id", "settlement_date"]
-    old_names = current.select(*keys, F.col("restaurant_name").alias("_old_name"))
-    updated = (fresh.join(old_names, keys, "left")
-               .withColumn("restaurant_name", F.coalesce("_old_name", "restaurant_name"))
-               .drop("_old_name"))
-    untouched = current.join(fresh.select(*keys), keys, "left_anti")
-    return untouched.unionByName(updated)
-
-
 def upsert_with_ids(table: SnapshotTable, rows: DataFrame, key: str, drop_keys: DataFrame | None = None) -> None:
-    """Upsert dimension ``rows`` by ``key``; known keys keep their id, new keys get fresh ids.
+    """Upsert dimension ``rows`` by ``key``; known keys keep their id, new keys are numbered from the largest id on.
 
-    Fresh ids are the rank of the new key within the load, offset by the
-    table version (``version << 32``; nothing for the first load), so they are
-    unique without reading the whole table for its maximum. ``drop_keys``
-    (one ``key`` column) removes rows whose latest version no longer qualifies.
+    ``drop_keys`` (column ``key``) removes the rows of these keys, unless ``rows`` has them.
     """
-    version = (table.current_version() or 0) + 1
-    base = 0 if version == 1 else version << 32
-    cols = [c for c in rows.columns]
+    top = table.read().agg(F.max("id")).first()[0] or 0
+    cols = rows.columns
     incoming = rows.withColumn("_keep", F.lit(True))
     if drop_keys is not None:
         gone = drop_keys.select(key).join(rows.select(key), key, "left_anti")
-        incoming = incoming.unionByName(gone.select(
-            *[F.col(c) if c == key else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols],
-            F.lit(False).alias("_keep")))
+        incoming = incoming.unionByName(gone.withColumn("_keep", F.lit(False)), allowMissingColumns=True)
 
     def combine(cur: DataFrame, inc: DataFrame) -> DataFrame:
         kept = cur.join(inc.select(key), key, "left_anti")
@@ -347,7 +309,7 @@ def upsert_with_ids(table: SnapshotTable, rows: DataFrame, key: str, drop_keys:
         known = add.where(F.col("id").isNotNull()).select("id", *cols)
         fresh = add.where(F.col("id").isNull()).drop("id")
         numbered = global_row_number(fresh, [Order(key)], "_rn").select(
-            (F.lit(base) + F.col("_rn")).cast("bigint").alias("id"), *cols)
+            (F.lit(top) + F.col("_rn")).cast("bigint").alias("id"), *cols)
         return kept.unionByName(known).unionByName(numbered)
 
     table.merge(incoming, combine)
@@ -356,13 +318,14 @@ def upsert_with_ids(table: SnapshotTable, rows: DataFrame, key: str, drop_keys:
 class DeliveryWarehouse:
     """Staging, detail and mart tables of the delivery warehouse under one root.
 
-    The detail layer loads incrementally: each run takes the staged documents
-    and outbox rows past the detail layer's own cursors, upserts the
-    dimensions (bucketed, so only touched buckets are rewritten), and retries
-    the orders and sales elements that earlier runs could not resolve (kept as
-    pending rows), so a fact whose order arrives later is loaded then. The
-    cursors are committed with the last table of the run; a rerun after a
-    failure repeats the same increment, and every step is idempotent.
+    Each run takes the staged documents and outbox rows past the cursors of the last
+    finished run, upserts the dimensions, and tries again the orders and sales elements
+    that earlier runs could not resolve. Facts whose order or product is gone become such
+    elements again. Any number of increments thus gives the tables of a single run.
+
+    ``loaded_orders`` holds the orders as the last finished run saw them, and the
+    cursors. It is written last, after the mart: a run that stops anywhere before is repeated
+    with the same input, and every step gives the same result again.
     """
 
     SCHEMAS = {
@@ -382,10 +345,12 @@ class DeliveryWarehouse:
         "pending_sales": "id BIGINT, order_id STRING, line INT, p STRUCT<product_id: STRING, product_name: STRING, "
                          "price: DECIMAL(19,5), quantity: INT, product_cost: DECIMAL(19,5), "
                          "bonus_payment: DECIMAL(19,5), bonus_grant: DECIMAL(19,5)>",
+        "loaded_orders": "order_key STRING, restaurant_id STRING, timestamp_ts TIMESTAMP_NTZ, "
+                         "update_second TIMESTAMP_NTZ",
         "dds_rejects": "source STRING, order_id STRING, product_id STRING, reason STRING",
     }
     BUCKETS = {"dm_users": ["user_id"], "dm_restaurants": ["restaurant_id"], "dm_timestamps": ["ts"],
-               "dm_products": ["product_id"], "dm_orders": ["order_key"],
+               "dm_products": ["product_id"], "dm_orders": ["order_key"], "loaded_orders": ["order_key"],
                "fct_product_sales": ["event_id", "line"]}
 
     def __init__(self, spark: SparkSession, root: str):
@@ -393,8 +358,7 @@ class DeliveryWarehouse:
         self.root = root.rstrip("/")
         self.docs = SnapshotTable(spark, f"{self.root}/stg/documents", STAGED_DOCS,
                                   bucket_keys=["collection", "object_id"])
-        self.outbox = SnapshotTable(spark, f"{self.root}/stg/bonussystem_events", STAGED_OUTBOX,
-                                    bucket_keys=["id"])
+        self.outbox = SnapshotTable(spark, f"{self.root}/stg/bonussystem_events", STAGED_OUTBOX)
         self.settlement = SnapshotTable(
             spark, f"{self.root}/cdm/dm_settlement_report", SETTLEMENT_SCHEMA,
             bucket_keys=["restaurant_id", "settlement_date"])
@@ -411,65 +375,137 @@ class DeliveryWarehouse:
         run_until_caught_up(stage_documents_run, docs, self.docs, doc_batch)
         run_until_caught_up(stage_outbox_run, events, self.outbox, outbox_batch)
 
-    def load_detail(self) -> DataFrame:
-        """Load the staged increment into the detail layer; returns the orders it touched."""
+    def new_documents(self) -> DataFrame:
+        """Latest versions of the documents staged since the last finished run."""
         from tessera.session import materialize
-        state = self.dds["dds_rejects"].state()
-        doc_cursor, out_cursor = state.get("docs", {}), state.get("outbox", OUTBOX_CURSOR_START)
+        cursors = self.dds["loaded_orders"].state().get("docs", {})
         newer = F.lit(False)
         for c in COLLECTIONS:
-            bound = F.col("update_ts") > F.lit(doc_cursor[c]).cast("timestamp_ntz") if c in doc_cursor else F.lit(True)
+            bound = F.col("update_ts") > F.lit(cursors[c]).cast("timestamp_ntz") if c in cursors else F.lit(True)
             newer = newer | ((F.col("collection") == c) & bound)
-        changed = materialize(self.docs.read().where(newer))
-        events = materialize(self.outbox.read().where(F.col("id") > F.lit(out_cursor)))
-        moved = {r["collection"]: r["ts"].isoformat(sep=" ") for r in
-                 changed.groupBy("collection").agg(F.max("update_ts").alias("ts")).collect()}
-        top = events.agg(F.max("id")).first()[0]
+        return materialize(self.docs.read().where(newer))
 
+    def load_users(self, changed: DataFrame) -> DataFrame:
         upsert_with_ids(self.dds["dm_users"], user_rows(changed), "user_id")
+        return self.table("dm_users")
+
+    def load_restaurants(self, changed: DataFrame) -> DataFrame:
         upsert_with_ids(self.dds["dm_restaurants"], restaurant_rows(changed), "restaurant_id")
-        upsert_with_ids(self.dds["dm_products"], product_rows(changed), "product_id")
-        upsert_with_ids(self.dds["dm_timestamps"], timestamp_rows(changed), "ts")
-
-        fresh_orders = _orders(changed).drop("update_second")
-        retry = self.table("pending_orders").join(fresh_orders.select("order_key"), "order_key", "left_anti")
-        resolved = materialize(resolve_orders(None, self.table("dm_users"), self.table("dm_restaurants"),
-                                              fresh_orders.unionByName(retry)))
-        ok = resolved.where(F.col("reason").isNull()).select(
+        return self.table("dm_restaurants")
+
+    def load_products(self, changed: DataFrame) -> DataFrame:
+        """Upsert menu items and return those on offer.
+
+        Items that left their menu stay stored until ``drop_products``, when their facts are out.
+        """
+        items = product_rows(changed)
+        upsert_with_ids(self.dds["dm_products"], items, "product_id")
+        stored = self.table("dm_products")
+        gone = (stored.join(restaurant_rows(changed).select("restaurant_id"), "restaurant_id", "left_semi")
+                .join(items.select("product_id"), "product_id", "left_anti").select("product_id"))
+        return stored.join(gone, "product_id", "left_anti").select(*stored.columns)
+
+    def load_timestamps(self, changed: DataFrame) -> DataFrame:
+        """Upsert the orders' times, and drop those that only replaced versions held."""
+        now, before = _orders(changed), self.table("loaded_orders")
+        old = before.join(now.select("order_key"), "order_key", "left_semi")
+        others = before.join(now.select("order_key"), "order_key", "left_anti")
+        gone = order_times(old).join(order_times(others), "ts", "left_anti")
+        upsert_with_ids(self.dds["dm_timestamps"], timestamp_rows(changed), "ts", drop_keys=gone)
+        return self.table("dm_timestamps")
+
+    def load_orders(self, changed: DataFrame) -> DataFrame:
+        """Upsert the orders that resolve; returns all orders tried, with their reject reason."""
+        from tessera.session import materialize
+        fresh = _orders(changed).drop("update_second")
+        retry = self.table("pending_orders").join(fresh.select("order_key"), "order_key", "left_anti")
+        tried = materialize(resolve_orders(fresh.unionByName(retry), self.table("dm_users"),
+                                           self.table("dm_restaurants")))
+        rows = tried.where(F.col("reason").isNull()).select(
             "order_key", "order_status", "user_id", "restaurant_id", "timestamp_ts")
-        upsert_with_ids(self.dds["dm_orders"], ok, "order_key", drop_keys=resolved.select("order_key"))
-        self.dds["pending_orders"].commit(resolved.where(F.col("reason").isNotNull()).drop("reason"))
-
-        elements = sales_elements(events).unionByName(self.table("pending_sales"))
-        sales = materialize(resolve_sales(None, self.table("dm_orders"), self.table("dm_products"), elements))
-        self.dds["fct_product_sales"].merge(
-            fct_product_sales(sales, keep_source=True),
-            lambda cur, inc: insert_new(cur, inc, ["event_id", "line"]))
-        self.dds["pending_sales"].commit(sales.where(F.col("reason").isNotNull()).select(
-            "id", "order_id", "line", "p"))
-        cursors = {"docs": {**doc_cursor, **moved}, "outbox": int(top) if top is not None else out_cursor}
-        self.dds["dds_rejects"].commit(rejects(resolved, sales), cursors)
-        return (resolved.select(F.col("order_key").alias("order_id"))
-                .unionByName(sales.where(F.col("reason").isNull()).select("order_id")).distinct())
-
-    def load_mart(self, touched_orders: DataFrame | None = None) -> DataFrame:
-        """Recompute the settlement of the (restaurant, day) groups the touched orders belong to."""
-        facts, orders = self.table("fct_product_sales"), self.table("dm_orders")
-        if touched_orders is not None:
-            groups = (orders.join(touched_orders.withColumnRenamed("order_id", "order_key"), "order_key",
-                                  "left_semi")
-                      .select("restaurant_id", F.col("timestamp_ts").cast("date").alias("_day")).distinct())
-            orders = orders.join(groups, (orders["restaurant_id"] == groups["restaurant_id"])
-                                 & (orders["timestamp_ts"].cast("date") == groups["_day"]), "left_semi")
-        fresh = settlement_report(facts, orders, self.table("dm_restaurants"))
-        self.settlement.merge(fresh, upsert_settlement)
+        upsert_with_ids(self.dds["dm_orders"], rows, "order_key", drop_keys=tried.select("order_key"))
+        return tried
+
+    def load_sales(self, events: DataFrame, tried: DataFrame, products: DataFrame) -> DataFrame:
+        """Load the facts that resolve; returns all sales elements tried, with their reject reason."""
+        from tessera.session import materialize
+        facts, pending = self.dds["fct_product_sales"], self.dds["pending_sales"]
+        dropped = tried.where(F.col("reason").isNotNull()).select(F.col("order_key").alias("order_id"))
+        gone = self.table("dm_products").join(products.select("product_id"), "product_id", "left_anti")
+        stored = facts.read()
+        lost = (stored.join(dropped, "order_id", "left_semi")
+                .unionByName(stored.join(gone.select("product_id"), "product_id", "left_semi")))
+        # Written down before any fact is taken out, so that a stop in between loses none.
+        pending.commit(reduce(DataFrame.unionByName, [sales_elements(events), pending.read(), elements_of_facts(lost)])
+                       .dropDuplicates(["id", "line"]))
+        sales = materialize(resolve_sales(pending.read(), self.table("dm_orders"), products))
+        facts.merge(sales.withColumn("event_id", F.col("id")), lambda cur, inc: without_keys_of(
+            cur, inc, ["event_id", "line"]).unionByName(fct_product_sales(inc)))
+        return sales
+
+    def drop_products(self, products: DataFrame) -> None:
+        """Remove the menu items that are not among ``products``."""
+        gone = self.table("dm_products").join(products.select("product_id"), "product_id", "left_anti")
+        self.dds["dm_products"].merge(gone, lambda cur, inc: cur.join(inc, "product_id", "left_anti")
+                                      .select(*cur.columns))
+
+    def load_mart(self, tried: DataFrame, sales: DataFrame) -> DataFrame:
+        """Recompute the (restaurant, day) groups whose orders, facts or restaurant name changed.
+
+        A group that comes back empty is removed.
+        """
+        from tessera.session import materialize
+        key = ["restaurant_id", "settlement_date"]
+        touched = tried.select("order_key").unionByName(sales.select(F.col("order_id").alias("order_key"))).distinct()
+        orders = self.table("dm_orders").withColumn("settlement_date", F.col("timestamp_ts").cast("date"))
+        before = self.table("loaded_orders").withColumn("settlement_date", F.col("timestamp_ts").cast("date"))
+        names = self.table("dm_restaurants").select("restaurant_id", F.col("restaurant_name").alias("_name"))
+        renamed = (self.settlement.read().join(names, "restaurant_id")
+                   .where(~F.col("restaurant_name").eqNullSafe(F.col("_name"))))
+        groups = materialize(reduce(DataFrame.unionByName, [
+            orders.join(touched, "order_key", "left_semi").select(*key),
+            before.join(touched, "order_key", "left_semi").select(*key), renamed.select(*key)]).distinct())
+        theirs = groups.toDF("_restaurant", "_day")
+        orders = orders.join(theirs, F.col("restaurant_id").eqNullSafe(F.col("_restaurant"))
+                             & F.col("settlement_date").eqNullSafe(F.col("_day")), "left_semi")
+        fresh = settlement_report(self.table("fct_product_sales"), orders.drop("settlement_date"),
+                                  self.table("dm_restaurants"))
+        self.settlement.merge(groups, lambda cur, inc: without_keys_of(cur, inc, key).unionByName(fresh))
         return self.settlement.read()
 
+    def load(self) -> DataFrame:
+        """Load all that was staged since the last finished run, up to the mart; returns the mart."""
+        from tessera.session import materialize
+        orders_table = self.dds["loaded_orders"]
+        state = orders_table.state()
+        cursor = state.get("outbox", OUTBOX_CURSOR_START)
+        changed = self.new_documents()
+        events = materialize(self.outbox.read().where(F.col("id") > F.lit(cursor)))
+        moved = {r["collection"]: r["ts"].isoformat(sep=" ") for r in
+                 changed.groupBy("collection").agg(F.max("update_ts").alias("ts")).collect()}
+        top = events.agg(F.max("id")).first()[0]
+
+        self.load_users(changed)
+        self.load_restaurants(changed)
+        self.load_timestamps(changed)
+        products = self.load_products(changed)
+        tried = self.load_orders(changed)
+        sales = self.load_sales(events, tried, products)
+        self.drop_products(products)
+        mart = self.load_mart(tried, sales)
+
+        self.dds["dds_rejects"].commit(rejects(tried, sales))
+        self.dds["pending_orders"].commit(tried.where(F.col("reason").isNotNull()).drop("reason"))
+        self.dds["pending_sales"].commit(sales.where(F.col("reason").isNotNull()).select("id", "order_id", "line", "p"))
+        rows = _orders(changed).select("order_key", "restaurant_id", "timestamp_ts", "update_second")
+        orders_table.merge(rows, lambda cur, inc: without_keys_of(cur, inc, ["order_key"]).unionByName(inc),
+                           {"docs": {**state.get("docs", {}), **moved}, "outbox": cursor if top is None else int(top)})
+        return mart
+
     def run(self, docs: DataFrame, events: DataFrame, doc_batch: int | None = None,
             outbox_batch: int | None = None) -> DataFrame:
         self.stage(docs, events, doc_batch, outbox_batch)
-        touched = self.load_detail()
-        return self.load_mart(touched)
+        return self.load()
 
 
 # ---------------------------------------------------------------- jobs
@@ -496,16 +532,15 @@ def _staged_wh(spark, source_root, target_root=None):
     return wh
 
 
-def _detail_wh(spark, source_root, target_root=None):
-    wh = _staged_wh(spark, source_root, target_root)
-    wh.load_detail()
+def _documents_wh(spark, source_root, target_root=None):
+    wh = _warehouse(spark, target_root)
+    docs, _ = _inputs(spark, source_root)
+    run_until_caught_up(stage_documents_run, docs, wh.docs, DOC_BATCH)
     return wh
 
 
 def stage_documents_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    wh = _warehouse(spark, target_root)
-    docs, _ = _inputs(spark, source_root)
-    run_until_caught_up(stage_documents_run, docs, wh.docs, DOC_BATCH)
+    wh = _documents_wh(spark, source_root, target_root)
     return wh.docs.read().select("collection", "object_id", "object_value", "update_ts")
 
 
@@ -521,32 +556,63 @@ def stage_cursor_state_job(spark, source_root: str, target_root: str | None = No
     return cursor_state(wh.docs, wh.outbox)
 
 
-def _detail_table_job(name, columns):
-    def job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-        return _detail_wh(spark, source_root, target_root).table(name).select(*columns)
-    job.__name__ = f"{name}_job"
-    job.__doc__ = f"Stage the inputs, load the detail layer, return ``{name}``."
-    return job
+def dim_users_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Stage the documents and load the user dimension."""
+    wh = _documents_wh(spark, source_root, target_root)
+    return wh.load_users(wh.new_documents()).select("id", "user_id", "user_name", "user_login")
 
 
-dim_users_job = _detail_table_job("dm_users", ["id", "user_id", "user_name", "user_login"])
-dim_restaurants_job = _detail_table_job(
-    "dm_restaurants", ["id", "restaurant_id", "restaurant_name", "active_from", "active_to"])
-dim_timestamps_job = _detail_table_job("dm_timestamps", ["id", "ts", "year", "month", "day", "time", "date"])
-dim_products_job = _detail_table_job(
-    "dm_products", ["id", "restaurant_id", "product_id", "product_name", "product_price",
-                    "active_from", "active_to"])
-dim_orders_job = _detail_table_job(
-    "dm_orders", ["id", "order_key", "order_status", "user_id", "restaurant_id", "timestamp_ts"])
-fct_product_sales_job = _detail_table_job(
-    "fct_product_sales", ["product_id", "order_id", "count", "price", "total_sum", "bonus_payment",
-                          "bonus_grant"])
-delivery_rejects_job = _detail_table_job("dds_rejects", ["source", "order_id", "product_id", "reason"])
+def dim_restaurants_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Stage the documents and load the restaurant dimension."""
+    wh = _documents_wh(spark, source_root, target_root)
+    return wh.load_restaurants(wh.new_documents()).select(
+        "id", "restaurant_id", "restaurant_name", "active_from", "active_to")
 
 
-def settlement_report_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+def dim_timestamps_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Stage the documents and load the time dimension."""
+    wh = _documents_wh(spark, source_root, target_root)
+    return wh.load_timestamps(wh.new_documents()).select("id", "ts", "year", "month", "day", "time", "date")
+
+
+def dim_products_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Stage the documents and load the product dimension."""
+    wh = _documents_wh(spark, source_root, target_root)
+    return wh.load_products(wh.new_documents()).select(
+        "id", "restaurant_id", "product_id", "product_name", "product_price", "active_from", "active_to")
+
+
+def dim_orders_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Stage the documents and load users, restaurants and the order dimension."""
+    wh = _documents_wh(spark, source_root, target_root)
+    changed = wh.new_documents()
+    wh.load_users(changed)
+    wh.load_restaurants(changed)
+    wh.load_orders(changed)
+    return wh.table("dm_orders").select("id", "order_key", "order_status", "user_id", "restaurant_id", "timestamp_ts")
+
+
+def _loaded_wh(spark, source_root, target_root=None):
     wh = _staged_wh(spark, source_root, target_root)
-    return wh.load_mart(wh.load_detail())
+    wh.load()
+    return wh
+
+
+def fct_product_sales_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Run the warehouse load and return the sales facts."""
+    return _loaded_wh(spark, source_root, target_root).table("fct_product_sales").select(
+        "product_id", "order_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant")
+
+
+def delivery_rejects_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Run the warehouse load and return what it could not resolve."""
+    return _loaded_wh(spark, source_root, target_root).table("dds_rejects").select(
+        "source", "order_id", "product_id", "reason")
+
+
+def settlement_report_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Run the warehouse load and return the settlement mart."""
+    return _staged_wh(spark, source_root, target_root).load()
 
 
 def delivery_dwh_load_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:

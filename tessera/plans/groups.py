@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import hash64
-from tessera.operators.merge import insert_new
 from tessera.sinks.tables import SnapshotTable
 
 LOAD_SRC = "S3"
@@ -147,27 +146,35 @@ def _known(df: DataFrame, refs, tables) -> DataFrame:
 
 
 class GroupVault:
-    """The vault tables under one root, each an insert-only snapshot table."""
+    """The vault tables under one root: insert-only, but for two that follow the log as it is now."""
+
+    REBUILT = {"l_user_group_activity", "s_auth_history"}
 
     ORDER = ["h_users", "h_groups", "h_dialogs", "l_user_message", "l_groups_dialogs",
              "l_user_group_activity", "s_auth_history"]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = {n: SnapshotTable(spark, f"{root.rstrip('/')}/{n}", SCHEMAS[n], bucket_keys=KEYS[n])
+        self.tables = {n: SnapshotTable(spark, f"{root.rstrip('/')}/{n}", SCHEMAS[n])
                        for n in self.ORDER}
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
     def load(self, log: DataFrame, dialogs: DataFrame, load_dt=None) -> None:
-        """Insert unseen hub, link and satellite rows; links need both hub keys present."""
+        """Insert unseen hub and link rows, and rebuild the membership link and its satellite.
+
+        Links need both hub keys present.
+        """
         incoming = build_vault(log, dialogs, load_dt)
         for name in self.ORDER:
             rows = incoming[name]
             if name in REFERENCES:
                 rows = _known(rows, REFERENCES[name], {n: self.read(n) for n in self.tables})
-            self.tables[name].merge(rows, lambda cur, inc, k=KEYS[name]: insert_new(cur, inc, k))
+            if name in self.REBUILT:
+                self.tables[name].commit(rows.dropDuplicates(KEYS[name]))
+            else:
+                self.tables[name].insert(rows, KEYS[name])
 
     def report(self) -> DataFrame:
         parts = []
@@ -225,9 +232,11 @@ def group_conversion(vault: GroupVault, top: int = TOP_GROUPS) -> DataFrame:
     oldest = (vault.read("h_groups")
               .orderBy(F.col("registration_dt").asc_nulls_last(), F.col("group_id").asc()).limit(top)
               .select("hk_group_id", "group_id"))
-    added = (vault.read("s_auth_history").where(F.col("event") == "add")
+    # The few groups are picked first, so that only their own members and messages are counted.
+    picked = F.broadcast(oldest.select("group_id"))
+    added = (vault.read("s_auth_history").where(F.col("event") == "add").join(picked, "group_id", "left_semi")
              .groupBy("group_id").agg(F.countDistinct("user_id").alias("cnt_added_users")))
-    authors = (vault.read("l_groups_dialogs").select("message_id", "group_id")
+    authors = (vault.read("l_groups_dialogs").select("message_id", "group_id").join(picked, "group_id", "left_semi")
                .join(vault.read("l_user_message").select("message_id", "user_id"), "message_id")
                .groupBy("group_id").agg(F.countDistinct("user_id").alias("cnt_users_in_group_with_messages")))
     rows = (F.broadcast(oldest).join(added, "group_id").join(authors, "group_id", "left"))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import KEY_SEPARATOR, uuid5
 from tessera.operators.latest import latest_per_key
-from tessera.operators.merge import add_counts, insert_new
+from tessera.operators.merge import sum_counts
 from tessera.sinks.tables import SnapshotTable
 from tessera.sources import schemas
 from tessera.streaming.topics import publish
@@ -69,13 +69,10 @@ SCHEMAS = {
                                     "_ord STRUCT<sent_dttm: TIMESTAMP_NTZ, partition: INT, offset: BIGINT>",
 }
 
-# Keys each table is hash-bucketed on, so a micro-batch rewrites only the buckets it touches.
-BUCKET_KEYS = {
-    "order_stage": ["object_id"], "order_rejects": ["value"], "vault_hubs": ["hub", "business_key"],
-    "vault_links": ["link", "left_key", "right_key"], "vault_satellites": ["satellite", "hk_sat"],
-    "order_report": ["value_hash"], "user_product_counters": ["user_id", "product_id"],
-    "user_category_counters": ["user_id", "category_id"],
-    "restaurant_category_counters": ["restaurant_id", "category_id"],
+# Keys of the tables whose rows never change once they are in.
+INSERT_KEYS = {
+    "order_rejects": ["value"], "vault_links": ["link", "left_key", "right_key"],
+    "vault_satellites": ["satellite", "hk_sat"],
 }
 
 ENRICHED_COLUMNS = ["object_id", "sent_dttm", "order_date", "cost", "payment", "status", "restaurant_id",
@@ -284,6 +281,17 @@ COUNTER_KEYS = {
 }
 
 
+# How the stored rows of one key become one row, for tables to which each batch only adds.
+RESOLVE = {
+    "order_stage": lambda rows: latest_per_key(rows, ["object_id"], ORDER_KEY),
+    # An order's hub takes the date of its earliest message, another hub its first load.
+    "vault_hubs": lambda rows: latest_per_key(rows, ["hub", "business_key"], ["first_seen", "load_dt"],
+                                              earliest=True),
+    **{name: lambda rows, k=keys, lb=labels: sum_counts(rows, k, "order_cnt", lb, "_ord")
+       for name, (keys, labels) in COUNTER_KEYS.items()},
+}
+
+
 # ---------------------------------------------------------------- service
 
 class OrderServices:
@@ -296,17 +304,21 @@ class OrderServices:
         self.documents = documents
         self.ns = namespace
         self.kafka_options = kafka_options
-        self.tables = {n: SnapshotTable(spark, f"{self.root}/{n}", s, bucket_keys=BUCKET_KEYS[n])
+        self.tables = {n: SnapshotTable(spark, f"{self.root}/{n}", s, resolve=RESOLVE.get(n))
                        for n, s in SCHEMAS.items()}
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
-    def _commit(self, name: str, batch_id: int, incoming: DataFrame, combine) -> None:
-        """Merge ``incoming`` into a table unless this batch id was already applied there."""
-        t = self.tables[name]
-        if t.applied_batch() < batch_id:
-            t.merge(incoming, combine, {"batch_id": batch_id})
+    def _add(self, name: str, batch_id: int, rows: DataFrame) -> None:
+        """Add ``rows`` to a table unless this batch id was already applied there."""
+        table, state = self.tables[name], {"batch_id": batch_id}
+        if table.applied_batch() >= batch_id:
+            return
+        if name in INSERT_KEYS:
+            table.insert(rows, INSERT_KEYS[name], state)
+        else:
+            table.append(rows, state)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -321,36 +333,27 @@ class OrderServices:
         parsed = parse_orders(batch)
         well_formed = parsed.where(~F.col("malformed")).select(
             "object_id", "object_type", "sent_dttm", "value", "partition", "offset")
-        self._commit("order_stage", batch_id, well_formed, lambda cur, inc: latest_per_key(
-            cur.unionByName(inc), ["object_id"], ORDER_KEY))
+        self._add("order_stage", batch_id, well_formed)
         classified = classify(parsed, users, rests).persist()
         rejected = classified.where(F.col("reason").isNotNull()).select(
             "value", F.when(~F.col("malformed"), F.col("object_id")).alias("object_id"), "reason")
-        self._commit("order_rejects", batch_id, rejected, lambda cur, inc: insert_new(cur, inc, ["value"]))
+        self._add("order_rejects", batch_id, rejected)
         candidates = (distinct_values(enriched_rows(classified))
                       .withColumn("value_hash", F.sha2("value", 256))).persist()
-        seen, _ = self.tables["order_report"].read_touched(candidates)
-        fresh = candidates.join(seen.select("value_hash"), "value_hash", "left_anti").persist()
+        fresh = candidates.join(self.read("order_report").select("value_hash"), "value_hash", "left_anti").persist()
         publish(fresh.select(*ENRICHED_COLUMNS), f"{self.root}/topics/order_enriched", batch_id,
                 "object_id", self.kafka_options, "order_enriched")
         hubs, links, sats = vault_rows(fresh, self.ns, load_dt)
-        self._commit("vault_hubs", batch_id, hubs, lambda cur, inc: latest_per_key(
-            insert_new(cur, inc.where(F.col("hub") != "h_order"), ["hub", "business_key"])
-            .unionByName(inc.where(F.col("hub") == "h_order")), ["hub", "business_key"],
-            ["first_seen"], earliest=True))
-        self._commit("vault_links", batch_id, links,
-                     lambda cur, inc: insert_new(cur, inc, ["link", "left_key", "right_key"]))
-        self._commit("vault_satellites", batch_id, sats,
-                     lambda cur, inc: insert_new(cur, inc, ["satellite", "hk_sat"]))
+        self._add("vault_hubs", batch_id, hubs)
+        self._add("vault_links", batch_id, links)
+        self._add("vault_satellites", batch_id, sats)
         report = report_rows(fresh, self.ns).persist()
         publish(report_messages(report, load_dt), f"{self.root}/topics/order_report", batch_id, "object_id",
                 self.kafka_options, "order_report")
         for name, delta in counter_deltas(report).items():
-            keys, labels = COUNTER_KEYS[name]
-            self._commit(name, batch_id, delta, lambda cur, inc, k=keys, lb=labels: add_counts(
-                cur, inc, k, "order_cnt", lb, "_ord"))
+            self._add(name, batch_id, delta)
         # Committed last: the processed values that later batches skip.
-        self._commit("order_report", batch_id, report, lambda cur, inc: cur.unionByName(inc))
+        self._add("order_report", batch_id, report)
         for df in (classified, candidates, fresh, report):
             df.unpersist()
 

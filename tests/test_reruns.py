@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans.delivery import run_until_caught_up
+from tessera.plans.delivery import DeliveryWarehouse, run_until_caught_up
 from tessera.plans.geo import write_mart_partition
 from tessera.plans.sales import fact_rows
+from tessera.sources import schemas
 from tessera.streaming.promo import is_json_object
 
 
@@ -65,3 +67,53 @@ def test_staging_runs_until_the_input_ends():
 def test_staging_that_does_not_advance_is_an_error():
     with pytest.raises(RuntimeError, match="does not advance"):
         run_until_caught_up(lambda rows, table: True, None, Cursor())
+
+
+def delivery_versions(spark):
+    """Made-up document versions in two steps: the menu, a name and three orders change in the second."""
+    def restaurant(name, *items):
+        return {"_id": "r1", "name": name, "menu": [{"_id": i, "name": i, "price": 5, "category": "c"} for i in items]}
+
+    def order(key, status, day, user="u1"):
+        return {"_id": key, "date": f"2026-01-0{day} 10:00:00", "final_status": status, "restaurant": {"id": "r1"},
+                "user": {"id": user}}
+
+    user = {"_id": "u1", "name": "Ann", "login": "ann"}
+    versions = [
+        (1, "restaurants", "r1", restaurant("Old name", "soup", "tea")), (1, "users", "u1", user),
+        (1, "orders", "moved", order("moved", "CLOSED", 1)), (1, "orders", "reopened", order("reopened", "CLOSED", 2)),
+        (1, "orders", "orphaned", order("orphaned", "CLOSED", 3)), (1, "orders", "same", order("same", "CLOSED", 5)),
+        (2, "restaurants", "r1", restaurant("New name", "soup", "cake")),
+        (2, "orders", "moved", order("moved", "CLOSED", 4)), (2, "orders", "reopened", order("reopened", "OPEN", 2)),
+        (2, "orders", "orphaned", order("orphaned", "CLOSED", 3, user="nobody"))]
+    docs = spark.createDataFrame([(i, c, key, json.dumps(d), dt.datetime(2026, 2, step, 0, 0, i))
+                                  for i, (step, c, key, d) in enumerate(versions)], schemas.DELIVERY_DOCS)
+    sales = [(i, dt.datetime(2026, 2, 1), "bonus_transaction", json.dumps({"order_id": key, "product_payments": [
+        {"product_id": p, "price": 5, "quantity": 1, "product_cost": 5, "bonus_payment": 1, "bonus_grant": 0}
+        for p in ("soup", "tea", "cake")]})) for i, key in enumerate(["moved", "reopened", "orphaned", "same"])]
+    return docs, spark.createDataFrame(sales, schemas.BONUS_EVENTS)
+
+
+def warehouse_rows(warehouse):
+    frames = {name: warehouse.table(name) for name in warehouse.dds} | {"mart": warehouse.settlement.read()}
+    return {name: sorted(map(str, df.select(*[c for c in df.columns if c != "id" or name == "pending_sales"])
+                             .withColumns({"p": F.lit(None)} if "p" in df.columns else {}).collect()))
+            for name, df in frames.items()}
+
+
+@pytest.mark.parametrize("stop_at", [None, "load_sales", "drop_products", "load_mart"])
+def test_changed_documents_in_steps_equal_one_run(spark, tmp_root, monkeypatch, stop_at):
+    docs, events = delivery_versions(spark)
+    once = DeliveryWarehouse(spark, f"{tmp_root}/once")
+    assert [(r.restaurant_name, str(r.settlement_date), r.orders_count, int(r.orders_total_sum))
+            for r in once.run(docs, events).orderBy("settlement_date").collect()] == [
+        ("New name", "2026-01-04", 1, 10), ("New name", "2026-01-05", 1, 10)]
+    steps = DeliveryWarehouse(spark, f"{tmp_root}/steps")
+    assert steps.run(docs.where("update_ts < '2026-02-02'"), events).count() == 4
+    if stop_at:
+        with monkeypatch.context() as stopped:
+            stopped.setattr(DeliveryWarehouse, stop_at, lambda *args: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                steps.run(docs, events)
+    steps.run(docs, events)
+    assert warehouse_rows(steps) == warehouse_rows(once)

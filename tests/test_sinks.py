@@ -1,13 +1,26 @@
-"""Snapshot tables: commits carry state, bucketed merges rewrite only touched buckets."""
+"""Snapshot tables: commits carry state, additions write new rows only, a stop leaves the last version."""
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.merge import insert_new
+from tessera.operators.merge import insert_new, sum_counts
+from tessera.sinks import tables
 from tessera.sinks.tables import SnapshotTable
 
 
+def numbers(spark, start, end):
+    return spark.range(start, end).withColumnRenamed("id", "k")
+
+
+def rows_on_disk(spark, path):
+    """Rows in all folders of a table, replaced versions included."""
+    return sum(spark.read.parquet(f"{path}/{n}").count() for n in os.listdir(path) if n.startswith("data-"))
+
+
 def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_root):
     schema = "k BIGINT, v STRING"
     t = SnapshotTable(spark, f"{tmp_root}/t", schema, bucket_keys=["k"], buckets=8)
@@ -30,6 +43,49 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_root):
 def test_plain_snapshot_versions_and_state(spark, tmp_root):
     t = SnapshotTable(spark, f"{tmp_root}/p", "k BIGINT")
     assert t.read().count() == 0 and t.state() == {}
-    t.commit(spark.range(3).withColumnRenamed("id", "k"), {"cursor": 2})
-    t.commit(t.read().unionByName(spark.range(3, 5).withColumnRenamed("id", "k")), {"cursor": 4})
+    t.commit(numbers(spark, 0, 3), {"cursor": 2})
+    t.commit(t.read().unionByName(numbers(spark, 3, 5)), {"cursor": 4})
     assert t.read().count() == 5 and t.state() == {"cursor": 4} and t.current_version() == 2
+
+
+def test_insert_writes_new_rows_only(spark, tmp_root):
+    t = SnapshotTable(spark, f"{tmp_root}/i", "k BIGINT")
+    t.insert(numbers(spark, 0, 1000), ["k"])
+    t.insert(numbers(spark, 950, 1100), ["k"])
+    assert rows_on_disk(spark, t.path) == t.read().count() == 1100
+
+
+def test_layers_are_joined_and_replaced_folders_deleted(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(tables, "LAYERS_TO_JOIN", 2)
+    monkeypatch.setattr(tables, "VERSIONS_KEPT", 1)
+    t = SnapshotTable(spark, f"{tmp_root}/c", "k BIGINT, n BIGINT", resolve=lambda rows: sum_counts(rows, ["k"], "n"))
+    for batch in range(7):
+        t.append(spark.createDataFrame([(1, 1), (1, 1), (10 + batch, 1)], "k BIGINT, n BIGINT"), {"batch_id": batch})
+    assert [w for _, w in t._commit_info()["layers"]] == [4, 2, 1]
+    assert {r.k: r.n for r in t.read().collect()} == {1: 14, **{10 + b: 1 for b in range(7)}}
+    folders = [n for n in os.listdir(t.path) if n.startswith("data-")]
+    assert len(folders) <= 5 and t.applied_batch() == 6
+
+
+@pytest.mark.parametrize("keys", [None, ["k"]])
+def test_stop_before_publishing_leaves_the_last_version(spark, tmp_root, monkeypatch, keys):
+    t = SnapshotTable(spark, f"{tmp_root}/s", "k BIGINT", bucket_keys=keys)
+    t.commit(numbers(spark, 0, 5), {"cursor": 5})
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables._Fs, "write_new", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            t.commit(numbers(spark, 0, 47))
+    again = SnapshotTable(spark, t.path, "k BIGINT", bucket_keys=keys)
+    assert again.read().count() == 5 and again.state() == {"cursor": 5}
+    again.commit(numbers(spark, 0, 1))
+    assert again.read().count() == 1
+
+
+def test_a_published_version_is_never_overwritten(spark, tmp_root):
+    t = SnapshotTable(spark, f"{tmp_root}/w", "k BIGINT")
+    t.commit(numbers(spark, 0, 5))
+    # The half-written draft of a stopped writer isn't a version.
+    open(f"{t.path}/_commits/.half.draft", "w").close()
+    with pytest.raises(Exception, match="exists"):
+        t._fs.write_new("_commits", "0000000001.json", "{}")
+    assert t.read().count() == 5 and t.current_version() == 1
