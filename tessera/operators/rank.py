@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES_PER_BUCKET = 40
-# Tables up to this many rows are numbered by one ordered window: the count is
-# checked first, so a single task never receives more than this.
-SINGLE_TASK_RANK_ROWS = 2_000_000
+# Rows that one task numbers; the table's size sets the number of buckets.
+ROWS_PER_BUCKET = 100_000
 
 
 @dataclass(frozen=True)
@@ -100,9 +99,7 @@ def global_row_number(df: DataFrame, order: list[Order | str], rank_col: str = "
     """
     order = _orders(order)
     total = df.count()
-    if total <= SINGLE_TASK_RANK_ROWS:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*[o.column() for o in order])))
-    n = num_buckets or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    n = num_buckets or -(-total // ROWS_PER_BUCKET)
     bucketed = bucket_by_sampled_bounds(df, order, n, total=total)
     local = bucketed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[o.column() for o in order])))

@@ -2,26 +2,28 @@
 activity and friend suggestions.
 
 All marts start from one tagging of each event with its nearest city centre
-(``tag_nearest_city``). The city table is a bounded dimension: its size is
-checked and, under the limit, it travels to every task as a single array, so
-tagging is a per-row projection with no join and no shuffle. Per-user
+(``tag_nearest_city``), which compares an event only with the cities that can be
+nearest somewhere in its map cell. Per-user
 sequences (visits) use the skew-safe ``sequence_number`` because one account
 can send a large share of all events.
 """
 
 from __future__ import annotations
 
+import math
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_start, to_local_time, week_start
-from tessera.functions.geo import (haversine_km, lat_band, lat_band_height_deg, lon_cell,
+from tessera.functions.geo import (EARTH_RADIUS_KM, haversine_km, lat_band, lat_band_height_deg, lon_cell,
                                    lon_cells_in_band)
 from tessera.operators.sequence import neighbour, sequence_number
 from tessera.sources.readers import parse_decimal_comma
 
-# Largest city table carried to tasks as one array; beyond it tagging joins.
-MAX_INLINE_CITIES = 50_000
+# The map is cut into as many cells as give each about this many cities; fewer cities need one cell.
+CITIES_PER_CELL = 64
 HOME_MIN_DAYS = 27
 FRIEND_RADIUS_KM = 1.0
 # Visit starts are numbered in chunks of this many message positions.
@@ -44,31 +46,58 @@ def event_time(col_prefix: str = "event") -> F.Column:
     return F.coalesce(F.col(f"{col_prefix}.message_ts"), F.col(f"{col_prefix}.datetime"))
 
 
+def map_cell(lat, lon, depth: int) -> list[F.Column]:
+    """Column and row of a point's map cell, where the map is halved ``depth`` times each way."""
+    side = 2 ** depth
+    x = F.floor(F.pmod(F.col(lon) + 180.0, F.lit(360.0)) / 360.0 * side)
+    y = F.floor((F.col(lat) + 90.0) / 180.0 * side)
+    return [F.greatest(F.lit(0), F.least(F.lit(side - 1), v)).cast("int") for v in (x, y)]
+
+
+def cities_by_cell(city_table: DataFrame, depth: int) -> DataFrame:
+    """``cell_x, cell_y, cities``: for each map cell the cities that can be nearest to a point in it.
+
+    Cells are halved step by step and inherit their parent's cities. A city further from the
+    cell's centre than the closest one by more than the cell's diameter is nearest nowhere in it.
+    """
+    from tessera.session import materialize
+    cells = city_table.select(F.lit(0).alias("cell_x"), F.lit(0).alias("cell_y"), *city_table.columns)
+    halves = F.array(F.lit(0), F.lit(1))
+    for step in range(1, depth + 1):
+        width, height = 360.0 / 2 ** step, 180.0 / 2 ** step
+        split = (cells.withColumn("_x", F.explode(halves)).withColumn("_y", F.explode(halves))
+                 .withColumn("cell_x", F.col("cell_x") * 2 + F.col("_x"))
+                 .withColumn("cell_y", F.col("cell_y") * 2 + F.col("_y")))
+        lat, lon = (F.col("cell_y") + 0.5) * height - 90, (F.col("cell_x") + 0.5) * width - 180
+        # From the centre to any point of the cell: along its meridian, then along the widest parallel.
+        widest = F.cos(F.radians(F.greatest(F.lit(0.0), F.abs(lat) - height / 2)))
+        radius = EARTH_RADIUS_KM * (F.radians(F.lit(height / 2)) + F.radians(F.lit(width / 2)) * widest)
+        far = materialize(split.select("cell_x", "cell_y", *city_table.columns, radius.alias("_radius"),
+                                       haversine_km(lat, lon, "c_lat", "c_lon").alias("_km")))
+        closest = far.groupBy("cell_x", "cell_y").agg(F.min("_km").alias("_closest"))
+        cells = (far.join(closest, ["cell_x", "cell_y"])
+                 .where(F.col("_km") <= F.col("_closest") + 2.001 * F.col("_radius"))
+                 .select("cell_x", "cell_y", *city_table.columns))
+    return cells.groupBy("cell_x", "cell_y").agg(F.collect_list(F.struct(*city_table.columns)).alias("_cities"))
+
+
 def tag_nearest_city(events: DataFrame, city_table: DataFrame) -> DataFrame:
     """Add city_id, city, timezone and diff (km) of the nearest centre.
 
     Ties go to the lowest city id; events without lat or lon get NULLs.
     """
-    n = city_table.count()
-    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    if n <= MAX_INLINE_CITIES:
-        packed = city_table.agg(F.collect_list(F.struct(
-            "city_id", "city", "timezone", "c_lat", "c_lon")).alias("_cities"))
-        nearest = F.array_min(F.transform("_cities", lambda c: F.struct(
-            haversine_km(F.col("lat"), F.col("lon"), c["c_lat"], c["c_lon"]).alias("diff"),
-            c["city_id"].alias("city_id"), c["city"].alias("city"), c["timezone"].alias("timezone"))))
-        tagged = (events.crossJoin(F.broadcast(packed))
-                  .withColumn("_near", F.when(located, nearest)).drop("_cities"))
-        return tagged.select(*events.columns, F.col("_near.city_id").alias("city_id"),
-                             F.col("_near.city").alias("city"), F.col("_near.timezone").alias("timezone"),
-                             F.col("_near.diff").alias("diff"))
-    # Large city tables: distance to every centre, then the minimum per event.
-    pairs = events.where(located).select("event_id", "lat", "lon").crossJoin(city_table)
-    best = pairs.groupBy("event_id").agg(F.min(F.struct(
-        haversine_km("lat", "lon", "c_lat", "c_lon").alias("diff"), "city_id", "city",
-        "timezone")).alias("_near"))
-    return (events.join(best, "event_id", "left")
-            .select(*events.columns, "_near.city_id", "_near.city", "_near.timezone", "_near.diff"))
+    depth = max(0, math.ceil(math.log(max(1, city_table.count()) / CITIES_PER_CELL, 4)))
+    cells = cities_by_cell(city_table, depth)
+    if depth == 0:
+        # One row with at most CITIES_PER_CELL cities.
+        cells = F.broadcast(cells)
+    x, y = map_cell("lat", "lon", depth)
+    nearest = F.array_min(F.transform("_cities", lambda c: F.struct(
+        haversine_km(F.col("lat"), F.col("lon"), c["c_lat"], c["c_lon"]).alias("diff"),
+        c["city_id"].alias("city_id"), c["city"].alias("city"), c["timezone"].alias("timezone"))))
+    tagged = (events.withColumn("cell_x", x).withColumn("cell_y", y).join(cells, ["cell_x", "cell_y"], "left")
+              .withColumn("_near", F.when(is_located(), nearest)))
+    return tagged.select(*events.columns, *[F.col(f"_near.{c}").alias(c) for c in ("city_id", "city", "timezone", "diff")])
 
 
 def nearest_city(events: DataFrame, city_table: DataFrame) -> DataFrame:
@@ -102,7 +131,7 @@ def current_city(msgs: DataFrame) -> DataFrame:
 def visits(msgs: DataFrame) -> DataFrame:
     """Maximal runs of consecutive messages from one city, per sender, in (t, event_id) order."""
     seq = sequence_number(msgs.select("user_id", "t", "event_id", "city_id", "city"),
-                          ["user_id"], ["t", "event_id"], F.col("t").cast("date"), "seq")
+                          ["user_id"], ["t", "event_id"], F.date_trunc("hour", "t"), "seq")
     with_prev = neighbour(seq, ["user_id"], "seq", ["city_id"], -1, "prev_")
     starts = with_prev.where(F.col("prev_city_id").isNull()
                              | (F.col("prev_city_id") != F.col("city_id")))
@@ -252,6 +281,10 @@ def friend_recs(tagged: DataFrame, processed_dttm=None, radius_km: float = FRIEN
 
 # ---------------------------------------------------------------- daily run
 
+# What a partition folder is named after where the column is NULL.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_mart_partition(df: DataFrame, path: str, run_date) -> DataFrame:
     """Replace the run date's partition of a mart and return that partition."""
     # Written as a folder of its own, the partition is replaced even by a result without rows.
@@ -263,13 +296,24 @@ def write_mart_partition(df: DataFrame, path: str, run_date) -> DataFrame:
 def events_ods(events: DataFrame, path: str) -> DataFrame:
     """Rewrite landed events deduplicated, partitioned by event_type and date.
 
-    Dynamic partition overwrite replaces only the (event_type, date)
-    partitions present in ``events``; files are sorted by event_id within
-    partitions so Parquet statistics prune point lookups.
+    All partitions of the dates in ``events`` are replaced: a type that a date no longer has
+    is emptied. Files are sorted by event_id within partitions, so that Parquet
+    statistics prune point lookups.
     """
-    from tessera.sinks.tables import write_partitions
+    from tessera.sinks.tables import partition_folders, write_partitions
+    spark = events.sparkSession
+    stored = partition_folders(spark, path)
     write_partitions(dedupe_events(events), path, ["event_type", "date"], sort_within=["event_id"])
-    return events.sparkSession.read.parquet(path).select(*events.columns)
+    if stored:
+        rows = events.select(F.coalesce("event_type", F.lit(NO_VALUE)), F.coalesce(F.col("date").cast("string"), F.lit(NO_VALUE)))
+        present = {(f"event_type={kind}", f"date={day}") for kind, day in rows.distinct().collect()}
+        days = {day for _, day in present}
+        empty = spark.createDataFrame([], events.drop("event_type", "date").schema)
+        for kind, day in stored:
+            if day in days and (unquote(kind), day) not in present:
+                (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .parquet(f"{path}/{kind}/{day}"))
+    return spark.read.schema(events.schema).parquet(path).select(*events.columns)
 
 
 def daily_marts(events: DataFrame, city_table: DataFrame, root: str, run_date,

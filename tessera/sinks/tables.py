@@ -62,6 +62,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
+def partition_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Folder names of a table partitioned by two columns; none before its first write."""
+    fs = _Fs(spark, path)
+    return [(outer, inner) for outer in fs.list_names(fs._path) if "=" in outer
+            for inner in fs.list_names(fs.child(outer)) if "=" in inner]
+
+
 class _Fs:
     """Thin access to the Hadoop file system behind a path (HDFS, S3A, local)."""
 

@@ -15,7 +15,7 @@ from tessera.operators.merge import add_counts, insert_new, upsert
 from tessera.operators.rank import Order, global_row_number, score_rank_bands
 from tessera.operators.sequence import neighbour, sequence_number
 from tessera.operators.validate import Rule, count_violations, duplicate_key_rows
-from tessera.plans.geo import pairs_within
+from tessera.plans.geo import pairs_within, tag_nearest_city
 
 
 def _numbers(spark, n=3000):
@@ -23,14 +23,14 @@ def _numbers(spark, n=3000):
                                  F.when(F.col("id") % 13 == 0, None).otherwise(F.col("id") % 7).alias("g"))
 
 
-def test_global_row_number_matches_window_on_both_paths(spark, monkeypatch):
+def test_global_row_number_matches_window(spark, monkeypatch):
     df = _numbers(spark)
     order = [Order("g", nulls_last=True), Order("v"), Order("k")]
     want = {r.k: r.rn for r in df.withColumn("rn", F.row_number().over(
         Window.orderBy(F.col("g").asc_nulls_last(), "v", "k"))).collect()}
     small = {r.k: r.rank for r in global_row_number(df, order).collect()}
-    monkeypatch.setattr(rank, "SINGLE_TASK_RANK_ROWS", 0)
-    sampled = {r.k: r.rank for r in global_row_number(df, order, num_buckets=7).collect()}
+    monkeypatch.setattr(rank, "ROWS_PER_BUCKET", 400)
+    sampled = {r.k: r.rank for r in global_row_number(df, order).collect()}
     assert small == want
     assert sampled == want
 
@@ -113,3 +113,19 @@ def test_pairs_within_equals_brute_force(spark):
     assert got == want
     assert (1000, 1001) in got and (1000, 1002) not in got
     assert any(math.isclose(abs(p[2]), 179.999, abs_tol=0.03) for p in pts)
+
+
+def test_nearest_of_many_cities_equals_brute_force(spark):
+    draw = random.Random(5)
+    # Half of the cities crowd one region; poles and the date line are among the points.
+    places = [(i, f"c{i}", draw.uniform(40, 50) if i % 2 else draw.uniform(-90, 90),
+               draw.uniform(0, 15) if i % 2 else draw.uniform(-180, 180), "UTC") for i in range(3000)]
+    cities = spark.createDataFrame(places, "city_id INT, city STRING, c_lat DOUBLE, c_lon DOUBLE, timezone STRING")
+    points = [(i, draw.uniform(-90, 90), draw.uniform(-180, 180)) for i in range(300)]
+    points += [(300, 90.0, 0.0), (301, -90.0, 5.0), (302, 10.0, 180.0), (303, 10.0, -180.0), (304, None, 3.0)]
+    events = spark.createDataFrame(points, "event_id BIGINT, lat DOUBLE, lon DOUBLE")
+    found = {r.event_id: (r.city_id, r.diff) for r in tag_nearest_city(events, cities).collect()}
+    every = (events.where("lat is not null").crossJoin(cities)
+             .select("event_id", F.struct(haversine_km("lat", "lon", "c_lat", "c_lon").alias("diff"), "city_id").alias("c"))
+             .groupBy("event_id").agg(F.min("c").alias("c")))
+    assert found == {r.event_id: (r.c.city_id, r.c.diff) for r in every.collect()} | {304: (None, None)}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.delivery import DeliveryWarehouse, run_until_caught_up
-from tessera.plans.geo import write_mart_partition
+from tessera.plans.geo import events_ods, write_mart_partition
 from tessera.plans.sales import fact_rows
 from tessera.sources import schemas
 from tessera.streaming.promo import is_json_object
@@ -23,6 +23,15 @@ def test_empty_result_replaces_the_partition(spark, tmp_root):
     assert write_mart_partition(rows.where("false"), path, "2026-02-01").count() == 0
 
 
+def test_event_type_gone_from_a_rewritten_date_goes(spark, tmp_root):
+    columns = "event_id long, event_type string, lat double, date date"
+    one, two = dt.date(2026, 2, 1), dt.date(2026, 2, 2)
+    events = spark.createDataFrame([(1, "message", 1.0, one), (2, "odd: type", 1.0, one), (3, "odd: type", 1.0, two)], columns)
+    assert events_ods(events, f"{tmp_root}/ods").count() == 3
+    again = events_ods(events.where("event_id = 1"), f"{tmp_root}/ods")
+    assert sorted((r.event_id, r.event_type) for r in again.collect()) == [(1, "message"), (3, "odd: type")]
+
+
 def test_row_of_an_earlier_file_counts_on_its_own_day(spark):
     day, before = dt.date(2026, 2, 3), dt.date(2026, 2, 2)
     at = dt.datetime(2026, 2, 3, 9)
