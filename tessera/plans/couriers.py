@@ -65,25 +65,15 @@ def courier_ledger(rates: DataFrame, couriers: DataFrame, tiers=DEFAULT_TIERS) -
     rows = rates.select("courier_id", F.year("delivery_ts").alias("settlement_year"),
                         F.month("delivery_ts").alias("settlement_month"), "rate", "sum", "tip_sum")
     grp = ["courier_id", "settlement_year", "settlement_month"]
+    # Every tier's pay is summed at once and one is picked afterwards: deliveries are grouped, never joined.
+    tier_pay = [F.sum(F.greatest(F.col("sum") * _dec(t.rate), _dec(t.floor))).alias(f"_pay_{i}")
+                for i, t in enumerate(tiers)]
     monthly = rows.groupBy(*grp).agg(
-        F.sum("rate").alias("_rate_sum"), F.count("rate").alias("_rated"))
-    j = rows.join(monthly, grp)
-    s, n = F.col("_rate_sum"), F.col("_rated")
-    pay = None
-    for t in tiers:
-        amount = F.greatest(F.col("sum") * _dec(t.rate), _dec(t.floor))
-        if t.below is None:
-            pay = (pay.otherwise(amount) if pay is not None else amount)
-        else:
-            cond = s < n * _dec(t.below)
-            pay = F.when(cond, amount) if pay is None else pay.when(cond, amount)
-    pay = F.when(n > 0, pay)
-    ledger = j.withColumn("_pay", pay).groupBy(*grp).agg(
-        F.count(F.lit(1)).alias("orders_count"),
-        F.sum("sum").alias("_total"),
-        F.avg("rate").alias("rate_avg"),
-        F.sum("_pay").alias("_pay_sum"),
-        F.sum("tip_sum").alias("_tips"))
+        F.count(F.lit(1)).alias("orders_count"), F.sum("sum").alias("_total"), F.avg("rate").alias("rate_avg"),
+        F.sum("rate").alias("_rate_sum"), F.count("rate").alias("_rated"), F.sum("tip_sum").alias("_tips"), *tier_pay)
+    in_tier = [F.lit(True) if t.below is None else F.col("_rate_sum") < F.col("_rated") * _dec(t.below) for t in tiers]
+    pay = F.coalesce(*[F.when(fits, F.col(f"_pay_{i}")) for i, fits in enumerate(in_tier)])
+    ledger = monthly.withColumn("_pay_sum", F.when(F.col("_rated") > 0, pay))
     names = couriers.select("courier_id", F.col("name").alias("courier_name"))
     return (ledger.join(names, "courier_id", "left").select(
         "courier_id", "courier_name", F.col("settlement_year").cast("int"),

@@ -345,6 +345,18 @@ def test_zone_week_across_months_gives_two_rows_with_whole_week_counts(spark):
     assert regs == {(dt.date(2026, 1, 1), wk): (1, 1)}
 
 
+def test_membership_link_and_satellite_follow_a_corrected_log(spark, tmp_root):
+    log = spark.createDataFrame([(1, 10, None, "create", h(0)), (1, 11, 10, "add", h(1)), (1, 12, 10, "add", h(2))],
+                                schemas.GROUP_LOG)
+    dialogs = spark.createDataFrame([], schemas.GROUP_DIALOGS)
+    vault = groups.GroupVault(spark, tmp_root)
+    vault.load(log, dialogs)
+    vault.load(log.where("user_id <> 12"), dialogs)
+    assert {r.user_id for r in vault.read("l_user_group_activity").collect()} == {10, 11}
+    assert {r.user_id for r in vault.read("s_auth_history").collect()} == {10, 11}
+    assert {r.user_id for r in vault.read("h_users").collect()} == {10, 11, 12}
+
+
 def test_detail_layer_in_increments_equals_one_run(spark, tmp_root):
     docs, events = _delivery_inputs(spark)
     late = {"_id": "o5", "date": "2026-01-06 09:00:00", "cost": 100, "payment": 100, "bonus_payment": 0,
