@@ -6,10 +6,11 @@ takes, for each of several hash functions, the two smallest k-mers and keeps
 them in text order: two documents agree only if they share the k-mers and their
 order, which follows edit similarity rather than a mere overlap of words.
 
-Documents that agree in a sketch are candidates. Every candidate is compared
-with one leader of its bucket, never with all members, and buckets are formed a
-second time under two sketches at once, so that a passage shared by unrelated
-documents does not stand between true copies.
+Documents that agree in a sketch are candidates. Each is first compared with the
+most central document of its bucket, to which most copies are linked at once. Further
+rounds compare the documents of a bucket that are not linked yet, directly or through
+others, until no pair is left that could be similar. Pairs whose numbers of k-mers or
+signature bits lie too far apart are ruled out without reading their texts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -27,6 +28,13 @@ from tessera.llm.words import code_arrays, documents, free_name, map_batches, mi
 from tessera.session import materialize
 
 MEMBERS_PER_TASK_GROUP = 500
+# Of this many bits two texts differ in half the share of k-mers that they do not have in common.
+SIGNATURE_BITS = 256
+FACTORS = mix(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64)) | np.uint64(1)
+# A larger bucket is split by a second sketch before all its documents are compared.
+SPLIT_FROM = 1000
+# Leaders of a bucket in the second round, and how many times more there are in each round after it.
+LEADERS = 8
 
 
 def kmers(codes: np.ndarray, length: int) -> np.ndarray:
@@ -48,9 +56,8 @@ def kmers(codes: np.ndarray, length: int) -> np.ndarray:
     return np.where(occurrence > 0, mix(hashes + occurrence), hashes)
 
 
-def sketches(codes: np.ndarray, length: int, count: int) -> np.ndarray:
-    """``count`` order-MinHash values: two smallest k-mers each, combined in text order."""
-    found = kmers(codes, length)
+def sketches(found: np.ndarray, count: int) -> np.ndarray:
+    """``count`` order-MinHash values of ``kmers``: two smallest k-mers each, combined in text order."""
     if not len(found):
         return np.empty(0, np.int64)
     values = np.empty(count, np.uint64)
@@ -61,6 +68,13 @@ def sketches(codes: np.ndarray, length: int, count: int) -> np.ndarray:
     return values.view(np.int64)
 
 
+def signature(found: np.ndarray) -> np.ndarray:
+    """One bit of the smallest k-mer under each of ``SIGNATURE_BITS`` hash functions, as longs."""
+    step = max(1, (1 << 18) // len(found))
+    least = np.concatenate([(found * FACTORS[i:i + step, None]).min(axis=1) for i in range(0, SIGNATURE_BITS, step)])
+    return np.packbits((least >> np.uint64(20)).astype(np.uint8) & 1).view(np.int64)
+
+
 def alignment_similarity(left: np.ndarray, right: np.ndarray, least: float) -> float:
     """Share of k-mers that two texts have in the same order, or 0 if under ``least``.
 
@@ -91,30 +105,109 @@ def alignment_similarity(left: np.ndarray, right: np.ndarray, least: float) -> f
 
 
 def _sketch_rows(docs: DataFrame, length: int, count: int) -> DataFrame:
+    """``text_key, size, signature, sketches`` of every text with a word; ``size`` counts k-mers."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.array([sketches(c, length, count) for c in code_arrays(batch["codes"])], pa.list_(pa.int64()))
-            yield batch.drop_columns(["codes"]).append_column("sketches", rows)
+            rows = [(key, len(found), signature(found), sketches(found, count))
+                    for key, codes in zip(batch["text_key"].to_pylist(), code_arrays(batch["codes"]))
+                    if len(found := kmers(codes, length))]
+            columns = zip(*rows) if rows else [[]] * 4
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                             names=["text_key", "size", "signature", "sketches"])
 
     rows = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"),
                                                  word_codes(F.col("text")).alias("codes"))
-    return map_batches(rows, sketch, "text_key long, sketches array<long>")
+    return map_batches(rows, sketch, "text_key long, size long, signature array<long>, sketches array<long>")
+
+
+def bucket_members(sketched: DataFrame) -> DataFrame:
+    """``bucket, member``: the texts of every sketch that several texts have.
+
+    ``member`` holds the text key, size and signature. It sorts the most central text
+    first: the one whose sketches are the most frequent.
+    """
+    keys = sketched.select("text_key", F.posexplode("sketches").alias("number", "sketch")).select(
+        "text_key", F.xxhash64("number", "sketch").alias("bucket"))
+    shared = materialize(keys.join(keys.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), "bucket"))
+    weights = shared.groupBy("text_key").agg((-F.sum("texts")).alias("weight"))
+    bits = [F.get("signature", i).alias(f"bits_{i}") for i in range(SIGNATURE_BITS // 64)]
+    members = sketched.join(weights, "text_key").select("text_key", F.struct("weight", "text_key", "size", *bits).alias("member"))
+    return shared.select("bucket", "text_key").join(members, "text_key").select("bucket", "member")
+
+
+def may_reach(similarity: float) -> Column:
+    """Whether ``leader`` and ``member`` can be similar, by their sizes and signatures.
+
+    The bit limit lies four standard deviations above what pairs at ``similarity`` differ in.
+    """
+    apart = SIGNATURE_BITS * (1 - similarity) / 2
+    bits = [F.bit_count(F.col(f"leader.bits_{i}").bitwiseXOR(F.col(f"member.bits_{i}"))) for i in range(SIGNATURE_BITS // 64)]
+    sizes = F.col("leader.size"), F.col("member.size")
+    return (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9) & (sum(bits[1:], bits[0]) <= apart + 4 * apart ** 0.5)
+
+
+def _text_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("leader.text_key").alias("leader"), F.col("member.text_key").alias("member")).distinct()
 
 
-def _candidates(sketched: DataFrame, count: int) -> DataFrame:
-    """``leader, member`` text keys: each text with the smallest key of each bucket it falls in."""
-    at = F.posexplode("sketches").alias("number", "sketch")
-    following = F.get("sketches", (F.col("number") + 1) % count)
-    keys = (sketched.select("text_key", "sketches", at)
-            .select("text_key", F.explode(F.array(F.xxhash64("number", "sketch"),
-                                                  F.xxhash64("number", "sketch", following))).alias("bucket")))
-    leaders = (keys.groupBy("bucket").agg(F.min("text_key").alias("leader"), F.max("text_key").alias("last"))
-               .where("leader < last").select("bucket", "leader"))
-    return (keys.join(leaders, "bucket").where("leader < text_key")
-            .select("leader", F.col("text_key").alias("member")).distinct())
+def open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold texts of several groups, with column ``component``."""
+    known = (members.join(groups, F.col("member.text_key") == F.col("node"), "left")
+             .select(*members.columns, F.coalesce("component", "member.text_key").alias("component")))
+    mixed = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("texts")).where("low < high"))
+    return known.join(mixed.select("bucket", "texts"), "bucket")
 
 
-def row_key(text_key: str = "text_key") -> Column:
+def ranked_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket, member, rank`` of the open buckets, the large ones split by every second sketch."""
+    rows = materialize(open_buckets(members, groups))
+    large = rows.where(F.col("texts") > SPLIT_FROM).select("bucket", "member", F.col("member.text_key").alias("text_key"))
+    others = members.select(F.col("bucket").alias("other"), F.col("member.text_key").alias("text_key"))
+    parts = (large.join(others, "text_key").where("bucket != other")
+             .select(F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket"), "member").distinct())
+    split = rows.where(F.col("texts") <= SPLIT_FROM).select("bucket", "member").unionByName(parts)
+    return split.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("member")))
+
+
+def duplicate_links(docs: DataFrame, texts: DataFrame, sketched: DataFrame, length: int, similarity: float) -> DataFrame:
+    """``node, component``: the groups of texts linked by pairs of ``similarity`` or more.
+
+    Later rounds take more and more leaders of each bucket and leave out pairs that are
+    linked already, so that a group of many copies needs few comparisons.
+    """
+    members = materialize(bucket_members(sketched))
+    leaders = members.groupBy("bucket").agg(F.min("member").alias("leader"))
+    tested = materialize(_text_pairs(members.join(leaders, "bucket").where("leader.text_key != member.text_key")
+                                     .where(may_reach(similarity))))
+    links = materialize(similar_pairs(docs, texts, tested, length, similarity))
+    groups = connected_components(links, "leader", "member")
+    ranked = materialize(ranked_buckets(members, groups))
+    first, count, bodies = 1, LEADERS, None
+    while True:
+        rows = materialize(open_buckets(ranked, groups))
+        if (rows.agg(F.max("rank")).first()[0] or 0) <= first:
+            return groups
+        leaders = rows.where(F.col("rank").between(first, first + count - 1)).select(
+            "bucket", F.col("member").alias("leader"), F.col("rank").alias("leader_rank"), F.col("component").alias("leader_component"))
+        pairs = _text_pairs(rows.join(leaders, "bucket").where("leader_rank < rank and leader_component != component")
+                            .where(may_reach(similarity)))
+        pairs = materialize(pairs.join(tested, ["leader", "member"], "left_anti"))
+        first, count = first + count, count * LEADERS
+        if pairs.isEmpty():
+            continue
+        if bodies is None:
+            wanted = rows.select(F.col("member.text_key").alias("text_key")).distinct()
+            chosen = texts.join(wanted, "text_key", "left_semi").select(row_key())
+            bodies = materialize(docs.where("text is not null").select("doc_id", "text", row_key(F.xxhash64("text")))
+                                 .join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key"))
+        links = materialize(links.unionByName(similar_pairs(bodies, texts, pairs, length, similarity)))
+        tested = tested.unionByName(pairs)
+        groups = connected_components(links, "leader", "member")
+
+
+def row_key(text_key: str | Column = "text_key") -> Column:
     """One key for a document's id and text, so that joins and grouping share a partitioning."""
     return F.xxhash64("doc_id", text_key).alias("row_key")
 
@@ -169,9 +262,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int = 5,
     keyed = materialize(keyed)
     texts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     sketched = materialize(_sketch_rows(docs, length, count).dropDuplicates(["text_key"]))
-    pairs = materialize(_candidates(sketched, count))
-    links = similar_pairs(docs, texts, pairs, length, similarity)
-    classes = connected_components(links, "leader", "member")
+    classes = duplicate_links(docs, texts, sketched, length, similarity)
     grouped = texts.join(classes, texts["text_key"] == classes["node"], "left").select(
         "text_key", "doc_id", F.coalesce("component", "text_key").alias("component"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -40,6 +40,34 @@ def test_near_copies_form_classes(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
 
 
+def test_variants_meet_through_their_base(spark):
+    """Variants resemble their base by 0.81, but not one another; the classes are those of all pairs."""
+    rng = random.Random(5)
+    texts = []
+    for base in range(4):
+        words = text(50 + base, 100).split()
+        texts.append(words)
+        for number in range(60):
+            changed = words.copy()
+            for place in (rng.randrange(5, 45), rng.randrange(55, 95)):
+                changed[place] = f"changed{number}x{place}"
+            texts.append(changed)
+    rng.shuffle(texts)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert near_duplicates.duplicate_classes(docs).select("class_id").distinct().count() == 4
+
+
+def test_every_similar_pair_of_a_bucket_is_found(spark, monkeypatch):
+    """Texts share a long passage, and only some of them are copies of each other."""
+    passage = text(60, 100).split()
+    rows = [(i, " ".join(passage + text(100 + i // 2, 60).split() + [f"end{i}"])) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for split_from in (1000, 20):
+        monkeypatch.setattr(near_duplicates, "SPLIT_FROM", split_from)
+        found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+        assert found == {i: i - i % 2 for i in range(120)}
+
+
 def test_alignment_equals_longest_common_order():
     rng = np.random.default_rng(1)
     for _ in range(50):
