@@ -3,8 +3,9 @@
 Pivotal grams find the pairs. The bigrams of a word are ranked from rare to frequent; the
 first three are its gram prefix, and two of them that do not overlap are its pivots. One
 edit cannot touch both pivots, so of two words one edit apart, one has a pivot that stands in the
-other's gram prefix. The edit lies on one side of that bigram, and the other side is the same in
-both words: the join key is the bigram with that side, which also fixes its position.
+other's gram prefix. The edit lies on one side of that bigram, and in one half of that side. All
+else is the same in both words and makes the join key, which also fixes the bigram's position:
+few words share a key, however many words hold the bigram.
 """
 
 from __future__ import annotations
@@ -68,8 +69,33 @@ def pivots(word: str, prefix: list[int], counts: dict[str, int]) -> tuple[int, .
     return best[-1][-1][1]
 
 
+def side_keys(word: str, end: int, length: int) -> list[str]:
+    """What ``word`` shares with a word of ``length`` letters if the one edit lies after ``end``.
+
+    That is all up to ``end``, and the first or the second half of the other word's rest.
+    """
+    middle = (end + length) // 2
+    rest = len(word) - length + middle
+    return [f"{length} {word[:middle]}"] + ([f"{length} {word[:end]} {word[rest:]}"] if rest >= end else [])
+
+
+def prefix_keys(word: str, prefix: list[int]) -> set[tuple[str, bool]]:
+    """The keys under which a word is found by any bigram of its gram prefix, read forwards and backwards."""
+    size, back = len(word), word[::-1]
+    return ({(key, False) for at in prefix for key in side_keys(word, at + GRAM, size)}
+            | {(key, True) for at in prefix for key in side_keys(back, size - at, size)})
+
+
+def pivot_keys(word: str, chosen: tuple[int, ...]) -> set[tuple[str, bool]]:
+    """The keys that find the words one edit away by the first pivot, or else by the last."""
+    size, back = len(word), word[::-1]
+    lengths = range(size - EDITS, size + EDITS + 1)
+    return ({(key, False) for length in lengths for key in side_keys(word, chosen[0] + GRAM, length)}
+            | {(key, True) for length in lengths for key in side_keys(back, size - chosen[-1], length)})
+
+
 def gram_keys(words: DataFrame) -> DataFrame:
-    """``word, n, is_pivot, key`` for both sides of every bigram in a word's gram prefix.
+    """``word, n, is_pivot, key, backwards``: the keys of every word's pivots and of its gram prefix.
 
     The bigram counts that rank them fit in memory: the letters allow about 10,000 bigrams.
     """
@@ -81,25 +107,24 @@ def gram_keys(words: DataFrame) -> DataFrame:
             rows = []
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
                 prefix = gram_prefix(word, counts)
-                chosen = pivots(word, prefix, counts)
-                for at in prefix:
-                    rows += [(word, n, at in chosen, word[:at + GRAM] + "-"), (word, n, at in chosen, "-" + word[at:])]
-            columns = zip(*rows) if rows else [[]] * 4
-            kinds = [pa.string(), pa.int64(), pa.bool_(), pa.string()]
+                rows += [(word, n, False, *key) for key in prefix_keys(word, prefix)]
+                rows += [(word, n, True, *key) for key in pivot_keys(word, pivots(word, prefix, counts))]
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = [pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                             names=["word", "n", "is_pivot", "key"])
+                                             names=["word", "n", "is_pivot", "key", "backwards"])
 
-    return words.mapInArrow(keys, "word string, n long, is_pivot boolean, key string")
+    return words.mapInArrow(keys, "word string, n long, is_pivot boolean, key string, backwards boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n``: every ordered pair of words one edit apart."""
     keys = materialize(gram_keys(words))
-    held = keys.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = (keys.where("is_pivot").join(held, "key")
-             .where("word != near and abs(char_length(word) - char_length(near)) <= 1")
-             .where(F.levenshtein("word", "near", EDITS) == EDITS).select("word", "n", "near", "near_n"))
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+    held = keys.where("not is_pivot").select("key", "backwards", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = (keys.where("is_pivot").join(held, ["key", "backwards"]).where("word != near")
+             .where(F.levenshtein("word", "near", EDITS) == EDITS))
+    both = F.array(F.struct("word", "n", "near", "near_n"), F.struct("near", "near_n", "word", "n"))
+    return pairs.select(F.inline(both).alias("word", "n", "near", "near_n")).distinct()
 
 
 def with_roots(words: DataFrame, ratio: int) -> DataFrame:
