@@ -25,6 +25,7 @@ from tessera.llm.words import documents, map_batches, mix
 from tessera.session import materialize
 
 LONGEST = 5
+ROWS_PER_BATCH = 20_000
 FILTER_BITS = 1 << 26
 COUNTED = "lang string, phrase string, length int, f long"
 
@@ -47,15 +48,16 @@ class Block:
         self.langs = langs.dictionary
         self.lang = langs.indices.to_numpy()[text[self.piece]].astype(np.int64)
 
-    def counted(self, codes: np.ndarray, starts: np.ndarray, length: int) -> pa.RecordBatch:
+    def counted(self, codes: np.ndarray, starts: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
         """The distinct phrases at ``starts`` with their counts; ``codes`` number them."""
         _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-        at = starts[first]
-        parts = [self.vocabulary.take(pa.array(self.words[at + i])) for i in range(length)]
-        phrase = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
-        return pa.RecordBatch.from_arrays([self.langs.take(pa.array(self.lang[at])), phrase,
-                                           pa.array(np.full(len(at), length, np.int32)), pa.array(counts)],
-                                          names=["lang", "phrase", "length", "f"])
+        for begin in range(0, len(first), ROWS_PER_BATCH):
+            at = starts[first[begin:begin + ROWS_PER_BATCH]]
+            parts = [self.vocabulary.take(pa.array(self.words[at + i])) for i in range(length)]
+            phrase = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
+            yield pa.RecordBatch.from_arrays([self.langs.take(pa.array(self.lang[at])), phrase,
+                                              pa.array(np.full(len(at), length, np.int32)), pa.array(counts[begin:begin + ROWS_PER_BATCH])],
+                                             names=["lang", "phrase", "length", "f"])
 
     def pairs(self) -> np.ndarray:
         """Positions of words that are followed by another in the same piece."""
@@ -113,9 +115,9 @@ def phrase_counts(docs: DataFrame, min_count: int, block_words: int) -> DataFram
         for block in blocks(batches, block_words):
             size = len(block.vocabulary) + 1
             single = block.lang * size + block.words
-            yield block.counted(single, np.arange(len(single)), 1)
+            yield from block.counted(single, np.arange(len(single)), 1)
             starts = block.pairs()
-            yield block.counted(single[starts] * size + block.words[starts + 1], starts, 2)
+            yield from block.counted(single[starts] * size + block.words[starts + 1], starts, 2)
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     total = lambda counts: counts.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f"))
@@ -137,7 +139,7 @@ def phrase_counts(docs: DataFrame, min_count: int, block_words: int) -> DataFram
                 _, codes = np.unique(codes[longer], return_inverse=True)
                 starts = starts[longer]
                 codes = codes * len(words) + block.words[starts + length - 1]
-                yield block.counted(codes, starts, length)
+                yield from block.counted(codes, starts, length)
 
     long = total(map_batches(texts, count_long, COUNTED)).where(F.col("f") >= min_count)
     return short.unionByName(long)
@@ -200,7 +202,7 @@ def best_cut() -> Column:
 
 
 def collocations(docs: DataFrame, min_count: int = 100, absorb_percent: int = 100, most: int = 2000,
-                 block_words: int = 2_000_000) -> DataFrame:
+                 block_words: int = 500_000) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the ``most`` strongest phrases of each language.
 
     Texts (A-Z in lower case) are cut into pieces at ``.,;:!?`` and line breaks, and pieces into

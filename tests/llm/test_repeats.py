@@ -117,7 +117,7 @@ def expected_phrases(docs: list[tuple], least: int, most: int) -> list[tuple]:
     return sorted((lang, rank, *row[2:]) for lang, rows in found.items() for rank, row in enumerate(sorted(rows)[:most], 1))
 
 
-@pytest.mark.parametrize("block", [50, 2_000_000])
+@pytest.mark.parametrize("block", [50, 500_000])
 def test_collocations_match_brute_force(spark, block):
     draw = random.Random(4)
     words = ["the", "of", "New", "york", "über", "a-b", "x", "é"] + [f"w{i}" for i in range(30)]
