@@ -123,8 +123,8 @@ def near_words(words: DataFrame) -> DataFrame:
     held = keys.where("not is_pivot").select("key", "backwards", F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = (keys.where("is_pivot").join(held, ["key", "backwards"]).where("word != near")
              .where(F.levenshtein("word", "near", EDITS) == EDITS))
-    both = F.array(F.struct("word", "n", "near", "near_n"), F.struct("near", "near_n", "word", "n"))
-    return pairs.select(F.inline(both).alias("word", "n", "near", "near_n")).distinct()
+    back = [F.col(was).alias(name) for was, name in (("near", "word"), ("near_n", "n"), ("word", "near"), ("n", "near_n"))]
+    return pairs.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), F.struct(*back)))).distinct()
 
 
 def with_roots(words: DataFrame, ratio: int) -> DataFrame:
