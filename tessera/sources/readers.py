@@ -6,10 +6,13 @@ filters into the scan; nothing here collects rows to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sinks.files import CSV_FORMAT, MICROSECONDS
 from tessera.sources import schemas
 
 
@@ -36,17 +39,25 @@ def read_partitioned_parquet(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-             header: bool = True) -> DataFrame:
-    """Delimited text with a declared schema (no inference pass over the data)."""
-    return (spark.read.schema(schema).option("header", header).option("sep", sep)
-            .option("mode", "PERMISSIVE").csv(path))
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Comma-separated files with a header, as ``write_csv`` leaves them.
+
+    An empty field is NULL and ``""`` an empty text. Spark tells them apart only if NULL has a
+    mark of its own, so each read makes up one that no text can hold by chance.
+    """
+    return (spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", True).option("lineSep", "\n")
+            .option("nullValue", uuid.uuid4().hex).option("emptyValue", "").csv(path))
+
+
+def read_delimited_lines(spark: SparkSession, path: str, schema: StructType | str, sep: str = ";") -> DataFrame:
+    """Delimited text with a header and one record per line, which ends in a carriage return, a line feed or both."""
+    return (spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').csv(path))
 
 
-def read_json_pages(spark: SparkSession, path: str, schema: StructType,
-                    multi_line: bool = True) -> DataFrame:
-    """Landed API pages (one JSON array or object per file) as rows."""
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
+def read_json_pages(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Landed pages as rows: each file is one JSON array, over any number of lines."""
+    return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+            .option("timestampNTZFormat", MICROSECONDS).json(path))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

@@ -55,6 +55,11 @@ PROMO_SUBSCRIBERS = ("id BIGINT, client_id STRING, restaurant_id STRING")
 TOPIC_MESSAGES = (
     "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP_NTZ")
 
+BONUS_RANKS = (
+    "id BIGINT, name STRING, bonus_percent DECIMAL(19,5), min_payment_threshold DECIMAL(19,5)")
+
+BONUS_USERS = ("id BIGINT, order_user_id STRING")
+
 CUSTOMER = (
     "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING")
 
@@ -75,6 +80,8 @@ TABLES = {
     "group_dialogs": GROUP_DIALOGS,
     "promo_subscribers": PROMO_SUBSCRIBERS,
     "topic_messages": TOPIC_MESSAGES,
+    "bonus_ranks": BONUS_RANKS,
+    "bonus_users": BONUS_USERS,
     "customer": CUSTOMER,
     "orders": ORDERS,
 }
