@@ -55,6 +55,12 @@ def _dec(x: str):
     return F.lit(x).cast(f"decimal({max(len(x), 3)},{len(x.split('.')[1]) if '.' in x else 0})")
 
 
+def tier_pay(tiers, stars: str, ratings: str):
+    """A delivery's pay by the tier that the month's mean rating, ``stars / ratings``, falls in."""
+    in_tier = [F.lit(True) if t.below is None else F.col(stars) < F.col(ratings) * _dec(t.below) for t in tiers]
+    return F.coalesce(*[F.when(fits, F.greatest(F.col("sum") * _dec(t.rate), _dec(t.floor))) for fits, t in zip(in_tier, tiers)])
+
+
 def courier_ledger(rates: DataFrame, couriers: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
     """One row per (courier, year, month of delivery_ts).
 

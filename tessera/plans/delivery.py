@@ -266,6 +266,16 @@ def rejects(resolved_orders: DataFrame, resolved_sales: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- mart
 
+def settled_orders(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """``order_id, settlement_date, order_total, restaurant_reward``: each CLOSED order's share of the settlement."""
+    closed = orders.where(F.col("order_status") == "CLOSED").select(
+        F.col("order_key").alias("order_id"), F.col("timestamp_ts").cast("date").alias("settlement_date"))
+    sums = sales.groupBy("order_id").agg(F.sum("total_sum").alias("order_total"), F.sum("bonus_payment").alias("_bonus"))
+    fee = F.col("order_total") * F.lit(PROCESSING_FEE_RATE).cast("decimal(3,2)")
+    return closed.join(sums, "order_id").withColumn(
+        "restaurant_reward", F.col("order_total") - fee - F.col("_bonus")).drop("_bonus")
+
+
 def settlement_report(sales: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Daily settlement per restaurant over CLOSED orders; all sums exact decimals."""
     closed = orders.where(F.col("order_status") == "CLOSED").select(
@@ -615,6 +625,12 @@ def settlement_report_job(spark, source_root: str, target_root: str | None = Non
     return _staged_wh(spark, source_root, target_root).load()
 
 
+def settled_orders_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """Run the warehouse load and return the orders behind the settlement mart."""
+    wh = _loaded_wh(spark, source_root, target_root)
+    return settled_orders(wh.table("fct_product_sales"), wh.table("dm_orders"))
+
+
 def delivery_dwh_load_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
     """The whole chain: stage, detail layer, settlement mart."""
     docs, events = _inputs(spark, source_root)
@@ -623,7 +639,7 @@ def delivery_dwh_load_job(spark, source_root: str, target_root: str | None = Non
 
 # DuckDB statements of the same results over the raw ``delivery_docs`` and
 # ``bonus_events`` tables.
-_SQL_DDS = """
+SQL_WAREHOUSE = """
 WITH staged AS (
   SELECT collection, object_id, arg_max_null(object_value, (update_ts, id)) AS object_value,
          max(update_ts) AS update_ts
@@ -699,24 +715,24 @@ WITH staged AS (
   GROUP BY d.restaurant_id, r.restaurant_name, CAST(d.timestamp_ts AS DATE)
 )
 """
-STAGE_DOCUMENTS_SQL = _SQL_DDS + "SELECT collection, object_id, object_value, update_ts FROM staged"
+STAGE_DOCUMENTS_SQL = SQL_WAREHOUSE + "SELECT collection, object_id, object_value, update_ts FROM staged"
 STAGE_BONUS_EVENTS_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_events WHERE id > -1"
-STAGE_CURSOR_STATE_SQL = _SQL_DDS + """
+STAGE_CURSOR_STATE_SQL = SQL_WAREHOUSE + """
 SELECT collection AS workflow_key, max(update_ts) AS last_loaded_ts, CAST(NULL AS BIGINT) AS last_loaded_id,
        CAST(count(DISTINCT object_id) AS BIGINT) AS staged_rows
 FROM staged GROUP BY collection
 UNION ALL
 SELECT 'outbox', NULL, max(id), count(*) FROM bonus_events WHERE id > -1
 """
-DIM_USERS_SQL = _SQL_DDS + "SELECT * FROM u"
-DIM_RESTAURANTS_SQL = _SQL_DDS + "SELECT * FROM r"
-DIM_TIMESTAMPS_SQL = _SQL_DDS + "SELECT * FROM t"
-DIM_PRODUCTS_SQL = _SQL_DDS + "SELECT * FROM p"
-DIM_ORDERS_SQL = _SQL_DDS + "SELECT * FROM dord"
-FCT_PRODUCT_SALES_SQL = _SQL_DDS + "SELECT * FROM f"
-SETTLEMENT_REPORT_SQL = _SQL_DDS + "SELECT * FROM sr"
+DIM_USERS_SQL = SQL_WAREHOUSE + "SELECT * FROM u"
+DIM_RESTAURANTS_SQL = SQL_WAREHOUSE + "SELECT * FROM r"
+DIM_TIMESTAMPS_SQL = SQL_WAREHOUSE + "SELECT * FROM t"
+DIM_PRODUCTS_SQL = SQL_WAREHOUSE + "SELECT * FROM p"
+DIM_ORDERS_SQL = SQL_WAREHOUSE + "SELECT * FROM dord"
+FCT_PRODUCT_SALES_SQL = SQL_WAREHOUSE + "SELECT * FROM f"
+SETTLEMENT_REPORT_SQL = SQL_WAREHOUSE + "SELECT * FROM sr"
 DELIVERY_DWH_LOAD_SQL = SETTLEMENT_REPORT_SQL
-DELIVERY_REJECTS_SQL = _SQL_DDS + """
+DELIVERY_REJECTS_SQL = SQL_WAREHOUSE + """
 SELECT 'dim_orders' AS source, order_key AS order_id, CAST(NULL AS VARCHAR) AS product_id, reason
 FROM ro WHERE reason IS NOT NULL
 UNION ALL

@@ -210,6 +210,25 @@ def zone_mart(activity: DataFrame, registrations: DataFrame) -> DataFrame:
         "month_message", "month_reaction", "month_subscription", "month_user")
 
 
+def channel_reach(tagged: DataFrame) -> DataFrame:
+    """Distinct subscribers and messaging members per channel, zone and week.
+
+    A user belongs to a channel if they ever subscribed to it, anywhere. Users, places and weeks are made
+    distinct before they meet, so that counting the joined rows counts each user once.
+    """
+    subscriptions = (tagged.where("event_type = 'subscription' and event.user is not null and event.subscription_channel is not null")
+                     .select(F.col("event.subscription_channel").alias("channel_id"), F.col("event.user").alias("user_id"),
+                             F.col("city_id").alias("zone_id"), week_start(event_time()).alias("week")).distinct())
+    place = ["channel_id", "zone_id", "week"]
+    subscribers = subscriptions.groupBy(*place).agg(F.count("*").alias("subscribers")).where("zone_id is not null and week is not null")
+    active = (tagged.where(is_located() & (F.col("event_type") == "message"))
+              .select(F.col("event.message_from").alias("user_id"), F.col("city_id").alias("zone_id"),
+                      week_start(event_time()).alias("week")).dropna().distinct())
+    members = subscriptions.select("channel_id", "user_id").distinct()
+    writers = members.join(active, "user_id").groupBy(*place).agg(F.count("*").alias("messaging_users"))
+    return subscribers.join(writers, place, "full_outer").na.fill(0, ["subscribers", "messaging_users"])
+
+
 # ---------------------------------------------------------------- friends
 
 def last_position(tagged: DataFrame) -> DataFrame:
@@ -398,6 +417,12 @@ def zone_activity_job(spark, source_root: str) -> DataFrame:
     return zone_activity(_tagged(spark, source_root))
 
 
+def channel_reach_job(spark, source_root: str) -> DataFrame:
+    """Reach of every channel by zone and week."""
+    from tessera.session import materialize
+    return channel_reach(materialize(_tagged(spark, source_root)))
+
+
 def zone_registrations_job(spark, source_root: str) -> DataFrame:
     return zone_registrations(located_messages(_tagged(spark, source_root)))
 
@@ -553,3 +578,13 @@ UNION ALL SELECT 'geo_zone_mart', count(*) FROM za
 UNION ALL SELECT 'geo_friend_recs', count(*) FROM recs"""
 # Friend suggestions without the run-time column.
 GEO_FRIEND_RECS_SQL_NO_RUN_TIME = _SQL_GEO + _SQL_FRIENDS + "SELECT * FROM recs"
+GEO_CHANNEL_REACH_SQL = _SQL_GEO + """, seen AS (
+  SELECT event_type, event.user AS u, event.subscription_channel AS c, event.message_from AS f, city_id AS zone_id,
+         CAST(date_trunc('week', coalesce(event.message_ts, event.datetime)) AS DATE) AS week FROM tagged
+), member AS (SELECT DISTINCT c, u FROM seen WHERE event_type = 'subscription' AND c IS NOT NULL AND u IS NOT NULL),
+counted AS (
+  SELECT c, zone_id, week, u, 1 AS s FROM seen WHERE event_type = 'subscription' AND c IS NOT NULL AND u IS NOT NULL
+  UNION ALL SELECT m.c, zone_id, week, f, 0 FROM seen JOIN member m ON m.u = f WHERE event_type = 'message'
+)
+SELECT c AS channel_id, zone_id, week, count(DISTINCT u) FILTER (s = 1) AS subscribers, count(DISTINCT u) FILTER (s = 0) AS messaging_users
+FROM counted WHERE zone_id IS NOT NULL AND week IS NOT NULL GROUP BY c, zone_id, week"""

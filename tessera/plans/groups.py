@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import hash64
-from tessera.sinks.tables import SnapshotTable
+from tessera.sinks.batches import BatchTable, newest_batch
 
 LOAD_SRC = "S3"
 TOP_GROUPS = 10
@@ -155,7 +155,7 @@ class GroupVault:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = {n: SnapshotTable(spark, f"{root.rstrip('/')}/{n}", SCHEMAS[n])
+        self.tables = {n: BatchTable(spark, f"{root.rstrip('/')}/{n}", SCHEMAS[n], newest_batch if n in self.REBUILT else None)
                        for n in self.ORDER}
 
     def read(self, name: str) -> DataFrame:
@@ -164,17 +164,18 @@ class GroupVault:
     def load(self, log: DataFrame, dialogs: DataFrame, load_dt=None) -> None:
         """Insert unseen hub and link rows, and rebuild the membership link and its satellite.
 
-        Links need both hub keys present.
+        Links need both hub keys present. A load that stopped half-way is repeated under its own number.
         """
         incoming = build_vault(log, dialogs, load_dt)
+        batch = self.tables[self.ORDER[-1]].last_batch() + 1
         for name in self.ORDER:
             rows = incoming[name]
             if name in REFERENCES:
                 rows = _known(rows, REFERENCES[name], {n: self.read(n) for n in self.tables})
             if name in self.REBUILT:
-                self.tables[name].commit(rows.dropDuplicates(KEYS[name]))
+                self.tables[name].write(rows.dropDuplicates(KEYS[name]), batch)
             else:
-                self.tables[name].insert(rows, KEYS[name])
+                self.tables[name].insert(rows, KEYS[name], batch)
 
     def report(self) -> DataFrame:
         parts = []

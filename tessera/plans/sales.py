@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, iso_week_label
-from tessera.sinks.tables import read_or_empty, write_full_refresh, write_partitions
+from tessera.session import materialize
+from tessera.sinks.tables import read_or_empty, write_full_refresh, write_partition, write_partitions
 
 # Status given to rows of files that predate the status column.
 DEFAULT_STATUS = "shipped"
@@ -158,25 +159,43 @@ class SalesWarehouse:
         days = files.select(F.col("increment_date").alias("day")).distinct()
         write_partitions(stage_increment(files), self.path("staging_user_order_log"), ["increment_date"])
         staged = self.staging()
+        self._extend_dimensions(staged.where(pick(F.col("increment_date"))))
+        write_full_refresh(cal, self.path("d_calendar"))
+        cal_written = self.spark.read.parquet(self.path("d_calendar"))
+        write_partitions(fact_rows(staged, cal_written, days, day_filter), self.path("f_sales"), ["load_date"])
+
+    def load_day(self, raw: DataFrame, ds) -> None:
+        """Stage the file of day ``ds``, extend the dimensions and the calendar by it, and replace the day's facts.
+
+        The partitions of the day are replaced even by no rows: a day that lost its sales is emptied.
+        """
+        day = F.lit(str(ds)).cast("date")
+        file = raw.where(F.col("increment_date") == day)
+        write_partition(stage_increment(file), self.path("staging_user_order_log"), "increment_date", ds)
+        self._extend_dimensions(self.staging().where(F.col("increment_date") == day))
+        known = self._read("d_calendar", "date_id INT, date_actual DATE, week_of_year_iso STRING").select(
+            F.col("date_actual").cast("timestamp_ntz").alias("date_time"))
+        write_full_refresh(materialize(calendar(file.select("date_time").unionByName(known))), self.path("d_calendar"))
+        cal = self.spark.read.parquet(self.path("d_calendar"))
+        days = self.spark.range(1).select(day.alias("day"))
+        write_partition(fact_rows(self.staging(), cal, days, lambda c: c == day), self.path("f_sales"), "load_date", ds)
+
+    def _extend_dimensions(self, this_run: DataFrame) -> None:
+        """Append the cities, customers and items of staged rows that their dimensions lack."""
         city, customer, item = self.dims()
-        this_run = staged.where(pick(F.col("increment_date")))
         additions = [("d_city", new_cities(this_run, city, file_by_file=True)),
                      ("d_customer", new_customers(this_run, customer, file_by_file=True)),
                      ("d_item", new_items(this_run, item, file_by_file=True))]
         for name, rows in additions:
             rows.write.mode("append").parquet(self.path(name))
-        write_full_refresh(cal, self.path("d_calendar"))
-        cal_written = self.spark.read.parquet(self.path("d_calendar"))
-        write_partitions(fact_rows(staged, cal_written, days, day_filter), self.path("f_sales"), ["load_date"])
 
 
 def daily_load(raw: DataFrame, ds, root: str) -> DataFrame:
     """Load business day ``ds`` into the star under ``root``; return that day's fact rows."""
     spark = raw.sparkSession
     wh = SalesWarehouse(spark, root)
-    day = F.lit(str(ds)).cast("date")
-    wh.load(raw, calendar(raw), lambda c: c == day)
-    return wh.fact().where(F.col("load_date") == day).select(*FACT_COLUMNS)
+    wh.load_day(raw, ds)
+    return wh.fact().where(F.col("load_date") == F.lit(str(ds)).cast("date")).select(*FACT_COLUMNS)
 
 
 def backfill(raw: DataFrame, root: str) -> DataFrame:
@@ -260,7 +279,8 @@ def daily_load_job(spark, source_root: str, ds=None, target_root: str | None = N
     ds = ds or latest_business_day(raw)
     root = target_root or new_run_root(spark, "sales")
     day = F.lit(str(ds)).cast("date")
-    SalesWarehouse(spark, root).load(raw, calendar(raw), lambda c: c < day)
+    earlier = raw.where(F.col("increment_date") < day)
+    SalesWarehouse(spark, root).load(earlier, calendar(earlier))
     return daily_load(raw, ds, root)
 
 

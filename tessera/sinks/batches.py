@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.latest import latest_per_key
 from tessera.operators.merge import without_keys_of
-from tessera.sinks.tables import path_exists
+from tessera.sinks.tables import finished_batches, path_exists
 
 
 class BatchTable:
@@ -43,9 +43,8 @@ class BatchTable:
         return (rows if self.resolve is None else self.resolve(rows)).drop("batch")
 
     def last_batch(self) -> int:
-        """The number of the last batch with rows; -1 before any."""
-        last = self.rows().agg(F.max("batch")).first()[0]
-        return -1 if last is None else last
+        """The number of the last batch that was written whole, with or without rows; -1 before any."""
+        return max(finished_batches(self.spark, self.path), default=-1)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as batch number ``batch``, in place of what an earlier try left there."""
@@ -62,6 +61,11 @@ def latest_batch_rows(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: latest_per_key(rows, keys, ["batch"])
 
 
+def newest_batch(rows: DataFrame) -> DataFrame:
+    """A ``resolve`` for tables that every load writes anew: the rows of the newest batch that has any."""
+    return rows.join(rows.agg(F.max("batch").alias("batch")), "batch", "left_semi")
+
+
 def copy_by_id(source: DataFrame, table: BatchTable, batch_size: int) -> None:
     """Copy the source rows with an ``id`` above the greatest stored one, at most ``batch_size`` at a time.
 

@@ -62,6 +62,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
+def write_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace one partition of a table by ``df``, also if that has no rows."""
+    (df.drop(column).hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/{column}={value}"))
+
+
 def partition_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """Folder names of a table partitioned by two columns; none before its first write."""
     fs = _Fs(spark, path)
@@ -69,6 +75,13 @@ def partition_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
             for inner in fs.list_names(fs.child(outer)) if "=" in inner]
 
 
+def finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``batch=<n>`` folders whose write has finished, in order."""
+    fs = _Fs(spark, path)
+    names = [n for n in fs.list_names(fs._path) if n.startswith("batch=") and fs.exists(fs.child(f"{n}/_SUCCESS"))]
+    return sorted(int(n.split("=")[1]) for n in names)
+
+
 class _Fs:
     """Thin access to the Hadoop file system behind a path (HDFS, S3A, local)."""
 

@@ -14,11 +14,12 @@ Every micro-batch of the ``order_events`` topic goes through:
 5. **counters** - per user and product, user and category, restaurant and
    category, skipping cancelled orders.
 
-Each table is a snapshot table that records the batch id it last applied: a
-replayed micro-batch is skipped table by table. Replayed *messages* (equal
-values) are processed once: the report table holds the values already
-processed and is committed last, so a batch interrupted half-way recomputes
-the same new values when it is replayed.
+Each table keeps the rows of a micro-batch in a partition named after it. A batch that is
+delivered again reads only what earlier batches stored, so it finds the same new
+messages, replaces its own rows and publishes the same messages in place of its own. *Messages* with
+equal values are processed once: the report table holds the values already processed.
+
+A run can be limited to some tables and topics; the stages that only serve others are skipped.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.json import sorted_payload
 from tessera.functions.keys import KEY_SEPARATOR, uuid5
 from tessera.operators.latest import latest_per_key
 from tessera.operators.merge import sum_counts
-from tessera.sinks.tables import SnapshotTable
+from tessera.sinks.batches import BatchTable
 from tessera.sources import schemas
 from tessera.streaming.topics import publish
 from tessera.streaming.promo import is_json_object
@@ -294,68 +296,80 @@ RESOLVE = {
 
 # ---------------------------------------------------------------- service
 
+VAULT = ("vault_hubs", "vault_links", "vault_satellites")
+
+
 class OrderServices:
-    """All order-service tables and output topics under one root."""
+    """The order-service tables and output topics under one root.
+
+    ``outputs`` names the tables and topics to fill (``order_enriched`` and ``order_report``
+    are both); None fills all.
+    """
 
     def __init__(self, spark: SparkSession, root: str, documents, namespace: str = ORDER_NAMESPACE,
-                 kafka_options: dict[str, str] | None = None):
+                 kafka_options: dict[str, str] | None = None, outputs: set[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.documents = documents
         self.ns = namespace
         self.kafka_options = kafka_options
-        self.tables = {n: SnapshotTable(spark, f"{self.root}/{n}", s, resolve=RESOLVE.get(n))
-                       for n, s in SCHEMAS.items()}
+        self.outputs = {*SCHEMAS, "order_enriched"} if outputs is None else outputs
+        self.tables = {n: BatchTable(spark, f"{self.root}/{n}", s, RESOLVE.get(n)) for n, s in SCHEMAS.items()}
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
     def _add(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        """Add ``rows`` to a table unless this batch id was already applied there."""
-        table, state = self.tables[name], {"batch_id": batch_id}
-        if table.applied_batch() >= batch_id:
+        """Store the rows of a batch in a table that is wanted."""
+        if name not in self.outputs:
             return
         if name in INSERT_KEYS:
-            table.insert(rows, INSERT_KEYS[name], state)
+            self.tables[name].insert(rows, INSERT_KEYS[name], batch_id)
         else:
-            table.append(rows, state)
+            self.tables[name].write(rows if name not in RESOLVE else RESOLVE[name](rows), batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch; applied again, it leaves everything as it is."""
         batch = batch.persist()
         try:
-            self._process(batch, batch_id)
+            parsed = parse_orders(batch)
+            self._add("order_stage", batch_id, parsed.where(~F.col("malformed")).select(
+                "object_id", "object_type", "sent_dttm", "value", "partition", "offset"))
+            if self.outputs != {"order_stage"}:
+                self._enrich(parsed, batch_id)
         finally:
             batch.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _enrich(self, parsed: DataFrame, batch_id: int) -> None:
         load_dt = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-        users, rests = dictionaries(self.documents())
-        parsed = parse_orders(batch)
-        well_formed = parsed.where(~F.col("malformed")).select(
-            "object_id", "object_type", "sent_dttm", "value", "partition", "offset")
-        self._add("order_stage", batch_id, well_formed)
-        classified = classify(parsed, users, rests).persist()
-        rejected = classified.where(F.col("reason").isNotNull()).select(
-            "value", F.when(~F.col("malformed"), F.col("object_id")).alias("object_id"), "reason")
-        self._add("order_rejects", batch_id, rejected)
-        candidates = (distinct_values(enriched_rows(classified))
-                      .withColumn("value_hash", F.sha2("value", 256))).persist()
-        fresh = candidates.join(self.read("order_report").select("value_hash"), "value_hash", "left_anti").persist()
-        publish(fresh.select(*ENRICHED_COLUMNS), f"{self.root}/topics/order_enriched", batch_id,
-                "object_id", self.kafka_options, "order_enriched")
-        hubs, links, sats = vault_rows(fresh, self.ns, load_dt)
-        self._add("vault_hubs", batch_id, hubs)
-        self._add("vault_links", batch_id, links)
-        self._add("vault_satellites", batch_id, sats)
+        classified = classify(parsed, *dictionaries(self.documents())).persist()
+        self._add("order_rejects", batch_id, classified.where(F.col("reason").isNotNull()).select(
+            "value", F.when(~F.col("malformed"), F.col("object_id")).alias("object_id"), "reason"))
+        if self.outputs - {"order_stage", "order_rejects"}:
+            known = self.tables["order_report"].rows(batch_id).select("value_hash")
+            fresh = (distinct_values(enriched_rows(classified)).withColumn("value_hash", F.sha2("value", 256))
+                     .join(known, "value_hash", "left_anti")).persist()
+            self._report(fresh, batch_id, load_dt)
+            fresh.unpersist()
+        classified.unpersist()
+
+    def _report(self, fresh: DataFrame, batch_id: int, load_dt) -> None:
+        """Publish and store what the new messages of a batch give."""
+        if "order_enriched" in self.outputs:
+            publish(fresh.select(*ENRICHED_COLUMNS), f"{self.root}/topics/order_enriched", batch_id,
+                    "object_id", self.kafka_options, "order_enriched")
+        if self.outputs & set(VAULT):
+            for name, rows in zip(VAULT, vault_rows(fresh, self.ns, load_dt)):
+                self._add(name, batch_id, rows)
         report = report_rows(fresh, self.ns).persist()
-        publish(report_messages(report, load_dt), f"{self.root}/topics/order_report", batch_id, "object_id",
-                self.kafka_options, "order_report")
+        if "order_report" in self.outputs:
+            publish(report_messages(report, load_dt), f"{self.root}/topics/order_report", batch_id, "object_id",
+                    self.kafka_options, "order_report")
         for name, delta in counter_deltas(report).items():
             self._add(name, batch_id, delta)
-        # Committed last: the processed values that later batches skip.
-        self._add("order_report", batch_id, report)
-        for df in (classified, candidates, fresh, report):
-            df.unpersist()
+        # Later batches skip the values stored here, whatever outputs are wanted.
+        self.tables["order_report"].write(report, batch_id)
+        report.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
             processing_time: str | None = None):
@@ -409,13 +423,17 @@ def enriched_from_topic(out_root: str) -> str:
     return f"{out_root}/topics/order_enriched"
 
 
-def _services(spark, source_root, target_root=None, max_files_per_trigger=None,
-              topic_path: str | None = None) -> OrderServices:
+# Files of the landed topic that one micro-batch takes.
+FILES_PER_BATCH = 256
+
+
+def _services(spark, source_root, target_root=None, outputs: set[str] | None = None,
+              max_files_per_trigger: int = FILES_PER_BATCH, topic_path: str | None = None) -> OrderServices:
     from tessera.session import new_run_root
     from tessera.sources.readers import read_table, table_path
     from tessera.streaming.topics import read_topic_stream
     root = target_root or new_run_root(spark, "orders")
-    svc = OrderServices(spark, root, lambda: read_table(spark, source_root, "delivery_docs"))
+    svc = OrderServices(spark, root, lambda: read_table(spark, source_root, "delivery_docs"), outputs=outputs)
     stream = read_topic_stream(spark, topic_path or table_path(source_root, "topic_messages"),
                                topics=[ORDER_TOPIC], max_files_per_trigger=max_files_per_trigger)
     svc.run(stream, f"{root}/_checkpoints/orders")
@@ -423,15 +441,21 @@ def _services(spark, source_root, target_root=None, max_files_per_trigger=None,
 
 
 def order_stage_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).stage_view()
+    return _services(spark, source_root, target_root, {"order_stage"}).stage_view()
+
+
+def order_documents_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
+    """The payload of every order's latest message as a document with its keys sorted at every depth."""
+    return _services(spark, source_root, target_root, {"order_stage"}).stage_view().select(
+        "object_id", sorted_payload("value").alias("object_value"), F.col("sent_dttm").alias("update_ts"))
 
 
 def order_rejects_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).read("order_rejects")
+    return _services(spark, source_root, target_root, {"order_rejects"}).read("order_rejects")
 
 
 def order_enrich_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    svc = _services(spark, source_root, target_root)
+    svc = _services(spark, source_root, target_root, {"order_enriched"})
     from pyspark.sql.types import StructType
     schema = StructType.fromDDL(
         "object_id BIGINT, sent_dttm TIMESTAMP_NTZ, order_date TIMESTAMP_NTZ, cost DECIMAL(19,5), "
@@ -443,31 +467,31 @@ def order_enrich_job(spark, source_root: str, target_root: str | None = None) ->
 
 
 def vault_hubs_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).hubs_view()
+    return _services(spark, source_root, target_root, {"vault_hubs"}).hubs_view()
 
 
 def vault_links_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).read("vault_links")
+    return _services(spark, source_root, target_root, {"vault_links"}).read("vault_links")
 
 
 def vault_satellites_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).read("vault_satellites")
+    return _services(spark, source_root, target_root, {"vault_satellites"}).read("vault_satellites")
 
 
 def order_report_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).report_view()
+    return _services(spark, source_root, target_root, {"order_report"}).report_view()
 
 
 def user_product_counters_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).counters_view("user_product_counters")
+    return _services(spark, source_root, target_root, {"user_product_counters"}).counters_view("user_product_counters")
 
 
 def user_category_counters_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).counters_view("user_category_counters")
+    return _services(spark, source_root, target_root, {"user_category_counters"}).counters_view("user_category_counters")
 
 
 def restaurant_category_counters_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
-    return _services(spark, source_root, target_root).counters_view("restaurant_category_counters")
+    return _services(spark, source_root, target_root, {"restaurant_category_counters"}).counters_view("restaurant_category_counters")
 
 
 def order_stream_chain_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:

@@ -126,3 +126,19 @@ def test_changed_documents_in_steps_equal_one_run(spark, tmp_root, monkeypatch,
                 steps.run(docs, events)
     steps.run(docs, events)
     assert warehouse_rows(steps) == warehouse_rows(once)
+
+
+def test_day_that_loses_its_sales_is_emptied(spark, tmp_root):
+    """Made-up sales of two days; the second day's file is corrected to hold nothing of that day."""
+    import datetime as dt
+    from tessera.plans import sales
+    from tessera.sources import schemas
+    day = lambda n: dt.date(2026, 3, n)
+    row = lambda i, file, at: (i, file, dt.datetime(2026, 3, at, 12), 1, "c", 1, "a", "b", 1, "i", None, None, "shipped")
+    frame = lambda *rows: spark.createDataFrame(rows, schemas.USER_ORDER_LOG)
+    first, second = row(1, day(1), 1), row(2, day(2), 2)
+    assert sales.daily_load(frame(first), day(1), tmp_root).count() == 1
+    assert sales.daily_load(frame(first, second), day(2), tmp_root).first().date_id == 20260302
+    for corrected in (frame(first, row(2, day(2), 1)), frame(first)):
+        assert sales.daily_load(corrected, day(2), tmp_root).count() == 0
+        assert sales.SalesWarehouse(spark, tmp_root).fact().count() == 1

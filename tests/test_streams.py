@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 from tessera.sources import schemas
-from tessera.streaming import orders, promo
+from tessera.streaming import lag, orders, promo
 from tessera.streaming.topics import read_topic_stream
 from tests.conftest import data_dir
 
@@ -50,6 +50,65 @@ def test_promo_bounds_are_strict_and_replays_count_once(spark, tmp_root):
     assert published == 2
 
 
+def test_changed_promotions_notify_again(spark, tmp_root):
+    """Two messages of one campaign with different texts, made up for the test."""
+    subs = spark.createDataFrame([(1, "c1", "r1")], schemas.PROMO_SUBSCRIBERS)
+    values = [_campaign("x", NOW - 5, NOW + 5), _campaign("x", NOW - 6, NOW + 5)]
+    clock = iter([NOW, NOW + 1, NOW + 2])
+    svc = promo.PromoService(spark, tmp_root, lambda: subs, clock=lambda: next(clock))
+    for batch_id in (0, 0, 1):
+        svc.process_batch(_topic(spark, values, promo.PROMO_TOPIC), batch_id)
+    found = svc.notifications.read().select("adv_campaign_datetime_start", "trigger_datetime_created").collect()
+    assert sorted(map(tuple, found)) == [(NOW - 6, NOW), (NOW - 5, NOW)]
+    assert spark.read.json(f"{tmp_root}/topics/restaurant_promo_notifications").count() == 2
+
+
+def test_repeated_batch_keeps_published_orders(spark, tmp_root):
+    src = data_dir("sf0.001")
+    docs = lambda: spark.read.schema(schemas.DELIVERY_DOCS).parquet(f"{src}/delivery_docs.parquet")
+    messages = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{src}/topic_messages.parquet")
+    svc = orders.OrderServices(spark, tmp_root, docs)
+    published = lambda: {t: sorted(r.value for r in spark.read.json(f"{tmp_root}/topics/{t}").select("value").collect())
+                         for t in ("order_enriched", "order_report")}
+    svc.process_batch(messages.where("offset % 2 = 0"), 0)
+    svc.process_batch(messages, 1)
+    first, counts = published(), _counts(svc)
+    svc.process_batch(messages, 1)
+    again = published()
+    assert first["order_enriched"] == again["order_enriched"] and len(first["order_enriched"]) > 0
+    assert len(first["order_report"]) == len(again["order_report"]) > 0 and _counts(svc) == counts
+
+
+def test_order_lag_counts_and_restart(spark, tmp_root):
+    landed = f"{tmp_root}/landed"
+    _split_topic(spark, landed, 5)
+    ck = f"{checkpoint_root(spark)}/test-lag-{tmp_root.rsplit('-', 1)[-1]}"
+    clock = lambda: dt.datetime(2027, 1, 1)
+    split = lag.LagMonitor(spark, tmp_root, clock=clock)
+    for _ in range(2):
+        split.run(read_topic_stream(spark, landed, topics=[orders.ORDER_TOPIC], max_files_per_trigger=2), ck)
+    whole = lag.LagMonitor(spark, f"{tmp_root}/whole", clock=clock)
+    everything = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(landed)
+    for _ in range(2):
+        whole.process_batch(everything, 0)
+    assert sorted(map(tuple, split.report().collect())) == sorted(map(tuple, whole.report().collect()))
+    assert split.batches.read().count() == 3 and whole.batches.read().count() == 1
+    totals = [m.batches.read().agg(F.sum("messages"), F.sum("late_messages"), F.max("max_processing_delay")).first() for m in (split, whole)]
+    sums = whole.report().agg(F.sum("messages"), F.sum("late_messages")).first()
+    assert totals[0] == totals[1] and tuple(totals[0])[:2] == tuple(sums) and sums[0] > 0
+
+
+def test_order_lag_of_odd_messages(spark, tmp_root):
+    """Made-up messages: on the bound, early, without a send time, and cut off."""
+    values = ['{"sent_dttm": "2026-01-04 23:00:00"}', '{"sent_dttm": "2026-01-04 23:00:02"}', '{"sent_dttm": "2026-01-05 00:00:03"}',
+              '{"sent_dttm": "soon"}', '{"sent_dttm": "2026-01-04 2', '[]', '{}']
+    monitor = lag.LagMonitor(spark, tmp_root)
+    monitor.process_batch(_topic(spark, values, orders.ORDER_TOPIC), 0)
+    row = monitor.report().first()
+    assert (row.messages, row.late_messages, row.max_send_delay) == (7, 1, 3600.0)
+    assert abs(row.avg_send_delay - (3600 + 3599 - 1) / 3) < 1e-9
+
+
 def _split_topic(spark, root, parts):
     """Write the order topic of the smallest table set as several landed files."""
     table = pq.read_table(f"{data_dir('sf0.001')}/topic_messages.parquet")
@@ -87,7 +146,7 @@ def test_order_chain_restart_equals_single_run(spark, tmp_root):
     # A micro-batch delivered again under the same id changes nothing.
     before = _counts(split)
     replay = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(landed)
-    last = max(split.tables[n].applied_batch() for n in split.tables)
+    last = max(split.tables[n].last_batch() for n in split.tables)
     split.process_batch(replay, last)
     assert _counts(split) == before
     # New messages equal to already processed ones add no counts either.
