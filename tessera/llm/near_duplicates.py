@@ -1,21 +1,23 @@
-"""Near-duplicate documents by order MinHash, verified by banded alignment.
+"""Near-duplicate documents by order MinHash, verified by banded alignment of their words.
 
-The k-mers of a document are its runs of five words, each labelled with its
-occurrence number, so a repeated run counts as often as it stands. Order MinHash
-takes, for each of several hash functions, the two smallest k-mers and keeps
+The k-mers of a document are its pairs of adjacent words, each labelled with its
+occurrence number, so a repeated pair counts as often as it stands. Order MinHash
+takes, for each of several hash functions, the five smallest k-mers and keeps
 them in text order: two documents agree only if they share the k-mers and their
-order, which follows edit similarity rather than a mere overlap of words.
+order, which follows edit similarity rather than a mere overlap of words. Five small k-mers tell
+copies from texts that only have a passage in common: where two texts share three quarters of their
+k-mers a sketch agrees in one of four cases, where they share a third in one of 240.
 
 Documents that agree in a sketch are candidates. Each is first compared with the
 most central document of its bucket, to which most copies are linked at once. Further
 rounds compare the documents of a bucket that are not linked yet, directly or through
-others, until no pair is left that could be similar. Pairs whose numbers of k-mers or
+others, until no pair is left that could be similar. Pairs whose lengths or
 signature bits lie too far apart are ruled out without reading their texts.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +29,17 @@ from tessera.llm.components import connected_components
 from tessera.llm.words import code_arrays, documents, free_name, map_batches, mix, run_hashes, word_codes
 from tessera.session import materialize
 
+LENGTH = 2
+MINIMA = 5
+SKETCHES = 32
 MEMBERS_PER_TASK_GROUP = 500
 # Of this many bits two texts differ in half the share of k-mers that they do not have in common.
 SIGNATURE_BITS = 256
 FACTORS = mix(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64)) | np.uint64(1)
-# A larger bucket is split by a second sketch before all its documents are compared.
-SPLIT_FROM = 1000
-# Leaders of a bucket in the second round, and how many times more there are in each round after it.
-LEADERS = 8
+# How many times more documents of a bucket are compared with all others in each further round.
+MORE_LEADERS = 8
+# Keys of at most this many rows (32 MB) are sent to all tasks; more keys are joined by a shuffle.
+BROADCAST_ROWS = 4_000_000
 
 
 def kmers(codes: np.ndarray, length: int) -> np.ndarray:
@@ -56,16 +61,17 @@ def kmers(codes: np.ndarray, length: int) -> np.ndarray:
     return np.where(occurrence > 0, mix(hashes + occurrence), hashes)
 
 
-def sketches(found: np.ndarray, count: int) -> np.ndarray:
-    """``count`` order-MinHash values of ``kmers``: two smallest k-mers each, combined in text order."""
-    if not len(found):
-        return np.empty(0, np.int64)
-    values = np.empty(count, np.uint64)
-    for number in range(count):
-        ranked = mix(found ^ mix(np.full(1, number + 1, np.uint64)))
-        chosen = np.sort(np.argpartition(ranked, 1)[:2]) if len(found) > 1 else np.zeros(2, int)
-        values[number] = run_hashes(ranked[chosen], (0, 1), number)[0]
-    return values.view(np.int64)
+def sketches(found: np.ndarray) -> np.ndarray:
+    """Order-MinHash values of ``kmers``: per hash function the smallest k-mers, combined in text order."""
+    taken = min(MINIMA, len(found))
+    values = []
+    step = max(1, (1 << 20) // len(found))
+    for start in range(0, SKETCHES, step):
+        ranked = found * FACTORS[start:min(start + step, SKETCHES), None]
+        least = np.sort(np.argpartition(ranked, taken - 1, axis=1)[:, :taken], axis=1)
+        # A factor for each place makes the sum depend on the order.
+        values.append((found[least] * FACTORS[:taken]).sum(axis=1))
+    return mix(np.concatenate(values) + np.arange(SKETCHES, dtype=np.uint64)).view(np.int64)
 
 
 def signature(found: np.ndarray) -> np.ndarray:
@@ -75,42 +81,51 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.packbits((least >> np.uint64(20)).astype(np.uint8) & 1).view(np.int64)
 
 
-def alignment_similarity(left: np.ndarray, right: np.ndarray, least: float) -> float:
-    """Share of k-mers that two texts have in the same order, or 0 if under ``least``.
+class Alignment:
+    """Compares texts, given as word codes, with one text.
 
-    Both arguments are ``kmers`` results. The aligned k-mers are the longest
-    increasing run of matched positions within a band: two texts at or above
-    ``least`` cannot be shifted against each other by more k-mers than they may
-    leave unmatched.
+    The similarity of two texts is the number of words that an alignment pairs, divided by the number of all
+    words, pairs counted once: a copy with one word in ten replaced reaches 0.82.
     """
-    total = len(left) + len(right)
-    _, at_left, at_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-    needed = least * total / (1 + least)
-    if not total or len(at_left) < needed - 1e-9:
-        return 0.0
-    band = total - 2 * needed + 1
-    at_right = at_right[np.argsort(at_left)]
-    at_left = np.sort(at_left)
-    at_right = at_right[np.abs(at_left - at_right) <= band]
-    if (np.diff(at_right) > 0).all():
-        aligned = len(at_right)
-    else:
-        ends: list[int] = []
-        for position in at_right.tolist():
-            place = bisect_left(ends, position)
-            ends[place:place + 1] = [position]
-        aligned = len(ends)
-    similarity = aligned / (total - aligned)
-    return similarity if similarity >= least - 1e-9 else 0.0
-
-
-def _sketch_rows(docs: DataFrame, length: int, count: int) -> DataFrame:
-    """``text_key, size, signature, sketches`` of every text with a word; ``size`` counts k-mers."""
+
+    def __init__(self, codes: np.ndarray):
+        self.size = len(codes)
+        self.words = kmers(codes, 1)
+        self.places: dict[int, int] = defaultdict(int)
+        for place, word in enumerate(codes.tolist()):
+            self.places[word] |= 1 << place
+
+    def is_similar(self, codes: np.ndarray, least: float) -> bool:
+        """Whether the similarity is ``least`` or more.
+
+        The longest common subsequence is found in a band: texts as similar as that can't be shifted against each other
+        by more words than they may leave unpaired. One whole number holds a row of the alignment
+        matrix, a bit per word; a zero bit marks a step in the number of paired words.
+        """
+        total = self.size + len(codes)
+        needed = least * total / (1 + least) - 1e-9
+        if min(self.size, len(codes)) < needed or len(np.intersect1d(self.words, kmers(codes, 1), assume_unique=True)) < needed:
+            return False
+        reach = int(total - 2 * needed) + 1
+        band, whole = (1 << 2 * reach + 1) - 1, (1 << self.size) - 1
+        row = whole
+        for place, word in enumerate(codes.tolist()):
+            if word in self.places:
+                near = band << place - reach if place > reach else band >> reach - place
+                met = row & self.places[word] & near
+                row = (row + met | row - met) & whole
+        return self.size - row.bit_count() >= needed
+
+
+def _sketch_rows(docs: DataFrame) -> DataFrame:
+    """``text_key, size, signature, sketches`` of every text with a word; ``size`` counts words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(key, len(found), signature(found), sketches(found, count))
-                    for key, codes in zip(batch["text_key"].to_pylist(), code_arrays(batch["codes"]))
-                    if len(found := kmers(codes, length))]
+            rows = []
+            for key, codes in zip(batch["text_key"].to_pylist(), code_arrays(batch["codes"])):
+                if len(codes):
+                    found = kmers(codes, LENGTH)
+                    rows.append((key, len(codes), signature(found), sketches(found)))
             columns = zip(*rows) if rows else [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
@@ -122,98 +137,88 @@ def _sketch_rows(docs: DataFrame, length: int, count: int) -> DataFrame:
 
 
 def bucket_members(sketched: DataFrame) -> DataFrame:
-    """``bucket, member``: the texts of every sketch that several texts have.
+    """``bucket, member, rank``: the texts of every sketch that several texts have.
 
-    ``member`` holds the text key, size and signature. It sorts the most central text
-    first: the one whose sketches are the most frequent.
+    ``member`` holds the text key, size and signature. Rank 1 is the most central text of
+    a bucket: the one whose sketches are the most frequent.
     """
-    keys = sketched.select("text_key", F.posexplode("sketches").alias("number", "sketch")).select(
-        "text_key", F.xxhash64("number", "sketch").alias("bucket"))
+    keys = sketched.select("text_key", F.explode("sketches").alias("bucket"))
     shared = materialize(keys.join(keys.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), "bucket"))
     weights = shared.groupBy("text_key").agg((-F.sum("texts")).alias("weight"))
     bits = [F.get("signature", i).alias(f"bits_{i}") for i in range(SIGNATURE_BITS // 64)]
     members = sketched.join(weights, "text_key").select("text_key", F.struct("weight", "text_key", "size", *bits).alias("member"))
-    return shared.select("bucket", "text_key").join(members, "text_key").select("bucket", "member")
+    return (shared.select("bucket", "text_key").join(members, "text_key").select("bucket", "member")
+            .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("member"))))
 
 
 def may_reach(similarity: float) -> Column:
     """Whether ``leader`` and ``member`` can be similar, by their sizes and signatures.
 
-    The bit limit lies four standard deviations above what pairs at ``similarity`` differ in.
+    A word without partner takes ``LENGTH`` k-mers with it. The bit limit lies four
+    standard deviations above what pairs at ``similarity`` then differ in.
     """
-    apart = SIGNATURE_BITS * (1 - similarity) / 2
+    shared = max(0.0, 1 - LENGTH * (1 - 2 * similarity / (1 + similarity)))
+    apart = SIGNATURE_BITS * (1 - shared / (2 - shared)) / 2
     bits = [F.bit_count(F.col(f"leader.bits_{i}").bitwiseXOR(F.col(f"member.bits_{i}"))) for i in range(SIGNATURE_BITS // 64)]
     sizes = F.col("leader.size"), F.col("member.size")
     return (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9) & (sum(bits[1:], bits[0]) <= apart + 4 * apart ** 0.5)
 
 
-def _text_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("leader.text_key").alias("leader"), F.col("member.text_key").alias("member")).distinct()
-
-
 def open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold texts of several groups, with column ``component``."""
     known = (members.join(groups, F.col("member.text_key") == F.col("node"), "left")
              .select(*members.columns, F.coalesce("component", "member.text_key").alias("component")))
-    mixed = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("texts")).where("low < high"))
-    return known.join(mixed.select("bucket", "texts"), "bucket")
+    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return known.join(mixed.select("bucket"), "bucket")
+
 
+def small_broadcast(keys: DataFrame) -> DataFrame:
+    """``keys``, marked for a broadcast if their number, counted here, is below a fixed bound."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
-def ranked_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``bucket, member, rank`` of the open buckets, the large ones split by every second sketch."""
-    rows = materialize(open_buckets(members, groups))
-    large = rows.where(F.col("texts") > SPLIT_FROM).select("bucket", "member", F.col("member.text_key").alias("text_key"))
-    others = members.select(F.col("bucket").alias("other"), F.col("member.text_key").alias("text_key"))
-    parts = (large.join(others, "text_key").where("bucket != other")
-             .select(F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket"), "member").distinct())
-    split = rows.where(F.col("texts") <= SPLIT_FROM).select("bucket", "member").unionByName(parts)
-    return split.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("member")))
 
+def member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``text_key, text`` of every text in a bucket, once per text."""
+    rows = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    wanted = materialize(members.select(F.col("member.text_key").alias("text_key")).distinct())
+    found = rows.join(small_broadcast(wanted), "text_key", "left_semi")
+    # Exact copies are left out before any text is shuffled: the one with the smallest id stands for all.
+    first = materialize(found.groupBy("text_key").agg(F.min("doc_id").alias("first_id")))
+    return (found.join(small_broadcast(first), "text_key").where("doc_id <=> first_id").select("text_key", "text")
+            .dropDuplicates(["text_key"]))
 
-def duplicate_links(docs: DataFrame, texts: DataFrame, sketched: DataFrame, length: int, similarity: float) -> DataFrame:
+
+def duplicate_links(docs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
     """``node, component``: the groups of texts linked by pairs of ``similarity`` or more.
 
-    Later rounds take more and more leaders of each bucket and leave out pairs that are
+    Every round takes more leaders of each bucket and leaves out pairs that are
     linked already, so that a group of many copies needs few comparisons.
     """
+    spark = docs.sparkSession
     members = materialize(bucket_members(sketched))
-    leaders = members.groupBy("bucket").agg(F.min("member").alias("leader"))
-    tested = materialize(_text_pairs(members.join(leaders, "bucket").where("leader.text_key != member.text_key")
-                                     .where(may_reach(similarity))))
-    links = materialize(similar_pairs(docs, texts, tested, length, similarity))
-    groups = connected_components(links, "leader", "member")
-    ranked = materialize(ranked_buckets(members, groups))
-    first, count, bodies = 1, LEADERS, None
+    texts = materialize(member_texts(docs, members))
+    groups = spark.createDataFrame([], "node long, component long")
+    links = tested = spark.createDataFrame([], "leader long, member long")
+    first, count = 1, 1
     while True:
-        rows = materialize(open_buckets(ranked, groups))
+        rows = materialize(open_buckets(members, groups))
         if (rows.agg(F.max("rank")).first()[0] or 0) <= first:
             return groups
         leaders = rows.where(F.col("rank").between(first, first + count - 1)).select(
             "bucket", F.col("member").alias("leader"), F.col("rank").alias("leader_rank"), F.col("component").alias("leader_component"))
-        pairs = _text_pairs(rows.join(leaders, "bucket").where("leader_rank < rank and leader_component != component")
-                            .where(may_reach(similarity)))
-        pairs = materialize(pairs.join(tested, ["leader", "member"], "left_anti"))
-        first, count = first + count, count * LEADERS
+        met = (rows.join(leaders, "bucket").where("leader_rank < rank and leader_component != component").where(may_reach(similarity))
+               .select(F.col("leader.text_key").alias("leader"), F.col("member.text_key").alias("member")).distinct())
+        pairs = materialize(met.join(tested, ["leader", "member"], "left_anti"))
+        first, count = first + count, count * MORE_LEADERS
         if pairs.isEmpty():
             continue
-        if bodies is None:
-            wanted = rows.select(F.col("member.text_key").alias("text_key")).distinct()
-            chosen = texts.join(wanted, "text_key", "left_semi").select(row_key())
-            bodies = materialize(docs.where("text is not null").select("doc_id", "text", row_key(F.xxhash64("text")))
-                                 .join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key"))
-        links = materialize(links.unionByName(similar_pairs(bodies, texts, pairs, length, similarity)))
+        links = materialize(links.unionByName(similar_pairs(texts, pairs, similarity)))
         tested = tested.unionByName(pairs)
         groups = connected_components(links, "leader", "member")
 
 
-def row_key(text_key: str | Column = "text_key") -> Column:
-    """One key for a document's id and text, so that joins and grouping share a partitioning."""
-    return F.xxhash64("doc_id", text_key).alias("row_key")
-
-
-def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, length: int, similarity: float) -> DataFrame:
-    """The candidate pairs whose alignment similarity reaches ``similarity``.
+def similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The candidate pairs whose alignment reaches ``similarity``.
 
     A leader with many members is sent to several groups with a part of its
     members each, and the members of a group stream past it one at a time.
@@ -223,25 +228,19 @@ def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, length: i
         "leader", F.col("member").alias("text_key"), F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part"))
     heads = parts.select("leader", F.col("leader").alias("text_key"),
                          F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    wanted = members.unionByName(heads)
-    # One document stands for all exact copies of its text, so a hot text is shipped once.
-    chosen = texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi").select(row_key())
-    bodies = (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-              .withColumn("row_key", row_key()).join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
-              .select("text_key", "text"))
-    rows = (wanted.join(bodies, "text_key").repartition("leader", "part")
+    rows = (members.unionByName(heads).join(texts, "text_key").repartition("leader", "part")
             .sortWithinPartitions("leader", "part", F.col("leader") != F.col("text_key"))
             .select("leader", "text_key", word_codes(F.col("text")).alias("codes")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, head_kmers = None, np.empty(0, np.uint64)
+        head, compared = None, None
         for batch in batches:
             links = []
             for leader, key, codes in zip(batch["leader"].to_pylist(), batch["text_key"].to_pylist(),
                                           code_arrays(batch["codes"])):
                 if key == leader:
-                    head, head_kmers = leader, kmers(codes, length)
-                elif head == leader and alignment_similarity(head_kmers, kmers(codes, length), similarity):
+                    head, compared = leader, Alignment(codes)
+                elif head == leader and compared.is_similar(codes, similarity):
                     links.append((leader, key))
             columns = zip(*links) if links else [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["leader", "member"])
@@ -249,42 +248,41 @@ def similar_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame, length: i
     return map_batches(rows, verify, "leader long, member long")
 
 
-def duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int = 5, count: int = 12) -> DataFrame:
-    """``doc_id, text_key, class_id``: one row per distinct document id and text.
+def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id, text_key, component, class_id``: one row per distinct document id and text.
 
-    ``class_id`` is the smallest ``doc_id`` among all documents linked by equal
-    texts or by pairs of ``similarity`` or more; a document without copies is its
-    own class. Null texts take no part and are not returned. Texts without a word
-    are copies only of equal texts. Two texts with the same 64-bit hash count as
-    equal, about one pair in ten billion documents.
+    A component holds all texts linked by pairs of ``similarity`` or more. ``class_id`` is the smallest
+    ``doc_id`` among its documents, null if none has an id; a document without copies is its own class. Texts without a
+    word are copies only of equal texts, and a null text (``text_key`` is null) of nothing. Two texts with the same
+    64-bit hash count as equal, about one pair in ten billion documents. An empty table gives an empty result.
     """
-    keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key")).distinct()
-    keyed = materialize(keyed)
-    texts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    sketched = materialize(_sketch_rows(docs, length, count).dropDuplicates(["text_key"]))
-    classes = duplicate_links(docs, texts, sketched, length, similarity)
-    grouped = texts.join(classes, texts["text_key"] == classes["node"], "left").select(
-        "text_key", "doc_id", F.coalesce("component", "text_key").alias("component"))
+    keyed = materialize(docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key")).distinct())
+    sketched = materialize(_sketch_rows(docs).dropDuplicates(["text_key"]))
+    groups = duplicate_links(docs, sketched, similarity).withColumnRenamed("node", "text_key")
+    grouped = (keyed.where("text_key is not null").join(groups, "text_key", "left")
+               .select("doc_id", "text_key", F.coalesce("component", "text_key").alias("component")))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return keyed.join(grouped.join(least, "component").select("text_key", "class_id"), "text_key")
+    alone = keyed.where("text_key is null").select("doc_id", "text_key", F.lit(None).cast("long").alias("component"),
+                                                   F.col("doc_id").alias("class_id"))
+    return grouped.join(least, "component").select("doc_id", "text_key", "component", "class_id").unionByName(alone)
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each class, with all its columns; null texts are kept as they are.
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One document of each component, with all its columns; null texts are kept as they are.
 
-    The document with the class's smallest id stays. Rows that repeat both id and
+    The document with the smallest id stays, one without id only if none has one. Rows that repeat both id and
     text are one document and leave one row.
     """
     key = free_name(docs, "row_key")
-    classes = duplicate_classes(docs, **options).where("doc_id <=> class_id")
-    kept = classes.groupBy("class_id", "doc_id").agg(F.min("text_key").alias("text_key")).select(row_key())
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    kept = (duplicate_classes(docs, similarity).where("component is not null").groupBy("component").agg(F.min(order).alias("first"))
+            .select(F.xxhash64("first.doc_id", "first.text_key").alias(key)))
     rows = docs.where("text is not null").withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
-    return (rows.join(kept.withColumnRenamed("row_key", key), key, "left_semi").dropDuplicates([key]).drop(key)
+    return (rows.join(small_broadcast(materialize(kept)), key, "left_semi").dropDuplicates([key]).drop(key)
             .unionByName(docs.where("text is null")))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """The duplicate class of every document, and whether it is the one to keep."""
-    docs = documents(spark, root)
-    classes = duplicate_classes(docs)
+    classes = duplicate_classes(documents(spark, root))
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))

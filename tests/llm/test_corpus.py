@@ -57,26 +57,71 @@ def test_variants_meet_through_their_base(spark):
     assert near_duplicates.duplicate_classes(docs).select("class_id").distinct().count() == 4
 
 
-def test_every_similar_pair_of_a_bucket_is_found(spark, monkeypatch):
+def test_every_similar_pair_of_a_bucket_is_found(spark):
     """Texts share a long passage, and only some of them are copies of each other."""
     passage = text(60, 100).split()
     rows = [(i, " ".join(passage + text(100 + i // 2, 60).split() + [f"end{i}"])) for i in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for split_from in (1000, 20):
-        monkeypatch.setattr(near_duplicates, "SPLIT_FROM", split_from)
-        found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
-        assert found == {i: i - i % 2 for i in range(120)}
-
-
-def test_alignment_equals_longest_common_order():
-    rng = np.random.default_rng(1)
-    for _ in range(50):
-        left = rng.permutation(40).astype(np.uint64)
-        right = left.copy()
-        swap = rng.integers(0, 39)
-        right[[swap, swap + 1]] = right[[swap + 1, swap]]
-        assert near_duplicates.alignment_similarity(left, right, 0.8) == pytest.approx(39 / 41)
-    assert near_duplicates.alignment_similarity(left, left[::-1], 0.8) == 0
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(120)}
+
+
+def common_words(left: list, right: list) -> int:
+    """Length of the longest common subsequence, by the textbook table."""
+    row = [0] * (len(right) + 1)
+    for a in left:
+        above, row = row, [0]
+        for place, b in enumerate(right):
+            row.append(above[place] + 1 if a == b else max(row[-1], above[place + 1]))
+    return row[-1]
+
+
+def similarity(left: list, right: list) -> float:
+    common = common_words(left, right)
+    return common / max(1, len(left) + len(right) - common)
+
+
+def altered(rng: random.Random, words: list, share: float) -> list:
+    """The words with a share of them replaced, dropped or followed by a new one."""
+    return [w for word in words for w in (
+        [word] if rng.random() >= share else rng.choice([[f"new{rng.randrange(10**9)}"], [], [word, f"more{rng.randrange(10**9)}"]]))]
+
+
+def test_alignment_equals_the_whole_table():
+    rng = random.Random(2)
+    outcomes = []
+    for _ in range(400):
+        left = rng.choices(range(rng.choice([3, 10, 1000])), k=rng.randint(1, 40))
+        right = altered(rng, left, rng.choice([0, 0.1, 0.2, 0.5]))
+        codes = [np.array([hash(w) & (1 << 63) - 1 for w in words], np.uint64) for words in (left, right)]
+        expected = similarity(left, right) >= 0.8 - 1e-12
+        assert near_duplicates.Alignment(codes[0]).is_similar(codes[1], 0.8) == expected
+        outcomes.append(expected)
+    assert 100 < sum(outcomes) < 350
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    """Copies with up to an eighth of their words altered: nine in ten are found, and no others are joined."""
+    rng = random.Random(7)
+    texts, family = [], []
+    for base in range(60):
+        words = text(500 + base, rng.choice([40, 100, 250])).split()
+        for _ in range(4):
+            texts.append(altered(rng, words, rng.choice([0.02, 0.05, 0.08, 0.12])))
+            family.append(base)
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if family[i] == family[j] and similarity(texts[i], texts[j]) >= 0.8]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    found = sum(classes[i] == classes[j] for i, j in pairs)
+    assert len(pairs) > 150 and found >= 0.9 * len(pairs)
+    assert all(family[i] == family[c] for i, c in classes.items())
+
+
+def test_different_texts_without_id_or_with_one_id_stay(spark):
+    rows = [(None, text(i)) for i in range(5)] + [(9, text(5)), (9, text(6)), (None, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.drop_near_duplicates(docs).count() == 9
+    assert near_duplicates.duplicate_classes(docs).count() == 9
 
 
 def test_odd_rows_survive_deduplication(odd):
