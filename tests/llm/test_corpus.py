@@ -147,6 +147,35 @@ def test_benchmark_passages_tolerate_substitutions(spark):
     assert {r.doc_id for r in decontamination.decontaminate(docs, bench, block_words=1).collect()} == {3, 4}
 
 
+def test_longest_stretch_equals_brute_force():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        item = draw.integers(0, 3, draw.integers(1, 25)).astype(np.uint64)
+        codes = draw.integers(0, 3, draw.integers(1, 40)).astype(np.uint64)
+        offset = int(draw.integers(-10, 30))
+        same = {i: bool(codes[i + offset] == item[i]) for i in range(len(item)) if 0 <= i + offset < len(codes)}
+        spans = [j - i for i in same for j in range(i + 1, max(same) + 2) if sum(same[k] for k in range(i, j)) * 5 >= 4 * (j - i)]
+        start, length, matched = decontamination.longest_stretch(codes, item, offset, 0.8)
+        assert length == max(spans, default=0) and matched == sum(same[k] for k in range(start, start + length))
+
+
+def test_changed_words_near_the_ends_do_not_hide_an_item(spark):
+    """Every item of 13 to 20 words is found with a fifth of its words replaced, the outer ones among them."""
+    items = {size: text(700 + size, size).split() for size in range(13, 21)}
+    docs = []
+    for size, item in items.items():
+        for places in ([0], [2], [size - 1], [1, size - 2], [0, size // 2], [2, size - 3, size // 2]):
+            if len(places) * 5 <= size:
+                changed = [f"other{i}" if i in places else word for i, word in enumerate(item)]
+                docs.append((size * 100 + len(docs), " ".join([text(size), *changed, text(size + 1)])))
+    short = text(800, 7)
+    docs += [(1, text(801) + " " + short + " " + text(802)), (2, text(801) + " " + short.replace(short.split()[3], "other") + " " + text(802))]
+    bench = [(size, " ".join(item)) for size, item in items.items()] + [(7, short)]
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(bench, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7)] + [(i, i // 100) for i, _ in docs if i > 2]
+
+
 def test_factorization_machine_learns_pairs():
     """Terms 1 and 2 are harmless alone and toxic together."""
     rng = np.random.default_rng(3)
