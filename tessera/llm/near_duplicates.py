@@ -33,8 +33,8 @@ LENGTH = 2
 MINIMA = 5
 SKETCHES = 32
 MEMBERS_PER_TASK_GROUP = 500
-# Of this many bits two texts differ in half the share of k-mers that they do not have in common.
-SIGNATURE_BITS = 256
+# Of this many bits two texts differ in half the share of words that they do not have in common.
+SIGNATURE_BITS = 512
 FACTORS = mix(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64)) | np.uint64(1)
 # How many times more documents of a bucket are compared with all others in each further round.
 MORE_LEADERS = 8
@@ -75,7 +75,7 @@ def sketches(found: np.ndarray) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """One bit of the smallest k-mer under each of ``SIGNATURE_BITS`` hash functions, as longs."""
+    """One bit of the smallest of ``found`` under each of ``SIGNATURE_BITS`` hash functions, as longs."""
     step = max(1, (1 << 18) // len(found))
     least = np.concatenate([(found * FACTORS[i:i + step, None]).min(axis=1) for i in range(0, SIGNATURE_BITS, step)])
     return np.packbits((least >> np.uint64(20)).astype(np.uint8) & 1).view(np.int64)
@@ -124,8 +124,7 @@ def _sketch_rows(docs: DataFrame) -> DataFrame:
             rows = []
             for key, codes in zip(batch["text_key"].to_pylist(), code_arrays(batch["codes"])):
                 if len(codes):
-                    found = kmers(codes, LENGTH)
-                    rows.append((key, len(codes), signature(found), sketches(found)))
+                    rows.append((key, len(codes), signature(kmers(codes, 1)), sketches(kmers(codes, LENGTH))))
             columns = zip(*rows) if rows else [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
@@ -154,11 +153,10 @@ def bucket_members(sketched: DataFrame) -> DataFrame:
 def may_reach(similarity: float) -> Column:
     """Whether ``leader`` and ``member`` can be similar, by their sizes and signatures.
 
-    A word without partner takes ``LENGTH`` k-mers with it. The bit limit lies four
-    standard deviations above what pairs at ``similarity`` then differ in.
+    Paired words are shared words. The bit limit lies four standard deviations above what
+    pairs that share no more than these differ in.
     """
-    shared = max(0.0, 1 - LENGTH * (1 - 2 * similarity / (1 + similarity)))
-    apart = SIGNATURE_BITS * (1 - shared / (2 - shared)) / 2
+    apart = SIGNATURE_BITS * (1 - similarity) / 2
     bits = [F.bit_count(F.col(f"leader.bits_{i}").bitwiseXOR(F.col(f"member.bits_{i}"))) for i in range(SIGNATURE_BITS // 64)]
     sizes = F.col("leader.size"), F.col("member.size")
     return (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9) & (sum(bits[1:], bits[0]) <= apart + 4 * apart ** 0.5)
