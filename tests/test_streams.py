@@ -191,3 +191,13 @@ def test_order_rejects_reasons_and_status_history(spark, tmp_root):
     assert list(counts.values()) == [3]  # three counted messages of order 1, cancelled order 5 skipped
     hub = svc.read("vault_hubs").where("hub = 'h_order' AND business_key = '1'").first()
     assert hub.order_dt == dt.datetime(2026, 1, 5, 10, 0)
+
+
+def test_order_documents_hold_the_latest_payload(spark):
+    src = data_dir("sf0.001")
+    stage = {r.object_id: r for r in orders.order_stage_job(spark, src).collect()}
+    documents = {r.object_id: r for r in orders.order_documents_job(spark, src).collect()}
+    assert documents.keys() == stage.keys() and documents
+    for key, row in documents.items():
+        payload = json.loads(stage[key].value).get("payload")
+        assert row.object_value == json.dumps(payload, sort_keys=True, ensure_ascii=False) and row.update_ts == stage[key].sent_dttm
