@@ -9,7 +9,6 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tessera.plans import couriers, delivery, geo, groups, rfm, sales, shipping
-from tessera.sinks.tables import SnapshotTable
 from tessera.sources import schemas
 
 T0 = dt.datetime(2026, 1, 5, 10, 0)
