@@ -9,10 +9,11 @@ copies from texts that only have a passage in common: where two texts share thre
 k-mers a sketch agrees in one of four cases, where they share a third in one of 240.
 
 Documents that agree in a sketch are candidates. Each is first compared with the
-most central document of its bucket, to which most copies are linked at once. Further
-rounds compare the documents of a bucket that are not linked yet, directly or through
-others, until no pair is left that could be similar. Pairs whose lengths or
-signature bits lie too far apart are ruled out without reading their texts.
+most central document of its bucket, to which most copies are linked at once. Then all
+documents of a bucket that are not linked yet, directly or through others, are compared block
+by block: a task holds one block and streams the other documents past it, so that a text is sent
+once per block and not once per pair. Pairs whose lengths or signature bits lie too far apart are
+ruled out without reading their texts.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ MEMBERS_PER_TASK_GROUP = 500
 # Of this many bits two texts differ in half the share of words that they do not have in common.
 SIGNATURE_BITS = 512
 FACTORS = mix(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64)) | np.uint64(1)
-# How many times more documents of a bucket are compared with all others in each further round.
-MORE_LEADERS = 8
+# A task holds texts of about this many words (8 MB of codes) and compares others with them.
+BLOCK_WORDS = 1_000_000
+MEMBERS_PER_BLOCK = 1000
 # Keys of at most this many rows (32 MB) are sent to all tasks; more keys are joined by a shuffle.
 BROADCAST_ROWS = 4_000_000
 
@@ -136,9 +138,9 @@ def _sketch_rows(docs: DataFrame) -> DataFrame:
 
 
 def bucket_members(sketched: DataFrame) -> DataFrame:
-    """``bucket, member, rank``: the texts of every sketch that several texts have.
+    """``bucket, member``: the texts of every sketch that several texts have.
 
-    ``member`` holds the text key, size and signature. Rank 1 is the most central text of
+    ``member`` holds the text key, size and signature. The smallest member is the most central text of
     a bucket: the one whose sketches are the most frequent.
     """
     keys = sketched.select("text_key", F.explode("sketches").alias("bucket"))
@@ -146,28 +148,52 @@ def bucket_members(sketched: DataFrame) -> DataFrame:
     weights = shared.groupBy("text_key").agg((-F.sum("texts")).alias("weight"))
     bits = [F.get("signature", i).alias(f"bits_{i}") for i in range(SIGNATURE_BITS // 64)]
     members = sketched.join(weights, "text_key").select("text_key", F.struct("weight", "text_key", "size", *bits).alias("member"))
-    return (shared.select("bucket", "text_key").join(members, "text_key").select("bucket", "member")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("member"))))
+    return shared.select("bucket", "text_key").join(members, "text_key").select("bucket", "member")
 
 
-def may_reach(similarity: float) -> Column:
-    """Whether ``leader`` and ``member`` can be similar, by their sizes and signatures.
+def farthest_bits(similarity: float) -> float:
+    """In how many signature bits texts of ``similarity`` differ at most.
 
-    Paired words are shared words. The bit limit lies four standard deviations above what
+    Paired words are shared words. The limit lies four standard deviations above what
     pairs that share no more than these differ in.
     """
     apart = SIGNATURE_BITS * (1 - similarity) / 2
+    return apart + 4 * apart ** 0.5
+
+
+def may_reach(similarity: float) -> Column:
+    """Whether ``leader`` and ``member`` can be similar, by their sizes and signatures."""
     bits = [F.bit_count(F.col(f"leader.bits_{i}").bitwiseXOR(F.col(f"member.bits_{i}"))) for i in range(SIGNATURE_BITS // 64)]
     sizes = F.col("leader.size"), F.col("member.size")
-    return (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9) & (sum(bits[1:], bits[0]) <= apart + 4 * apart ** 0.5)
+    return ((F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9)
+            & (sum(bits[1:], bits[0]) <= farthest_bits(similarity)))
 
 
-def open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold texts of several groups, with column ``component``."""
-    known = (members.join(groups, F.col("member.text_key") == F.col("node"), "left")
-             .select(*members.columns, F.coalesce("component", "member.text_key").alias("component")))
-    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return known.join(mixed.select("bucket"), "bucket")
+def open_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket, block, part, held, minor, component, text_key``: what is left to compare, by task group.
+
+    Only buckets with texts of several components are left. Texts outside a bucket's largest component (``minor``)
+    are held in blocks, and all its texts are streamed past each block, in parts. So two texts of different
+    components always meet, while the members of one large group are not compared with each other.
+    """
+    known = materialize(members.join(groups, F.col("member.text_key") == F.col("node"), "left").select(
+        "bucket", F.col("member.text_key").alias("text_key"), F.col("member.size").alias("size"),
+        F.coalesce("component", "member.text_key").alias("component")))
+    largest = F.max(F.struct("texts", "words", "component"))
+    plan = (known.groupBy("bucket", "component").agg(F.count("*").alias("texts"), F.sum("size").alias("words"))
+            .groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"), largest.alias("largest"))
+            .where("texts > largest.texts")
+            .select("bucket", F.col("largest.component").alias("major"),
+                    F.ceil((F.col("words") - F.col("largest.words")) / BLOCK_WORDS).cast("int").alias("blocks"),
+                    F.ceil(F.col("texts") / MEMBERS_PER_BLOCK).cast("int").alias("parts")))
+    rows = known.join(plan, "bucket").withColumn("minor", F.col("component") != F.col("major"))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    one = lambda count, salt: F.pmod(F.xxhash64("text_key", F.lit(salt)), count).cast("int")
+    columns = ["minor", "component", "text_key"]
+    streamed = rows.select("bucket", each("blocks").alias("block"), one("parts", 1).alias("part"), F.lit(False).alias("held"), *columns)
+    held = rows.where("minor").select("bucket", one("blocks", 2).alias("block"), each("parts").alias("part"),
+                                      F.lit(True).alias("held"), *columns)
+    return streamed.unionByName(held)
 
 
 def small_broadcast(keys: DataFrame) -> DataFrame:
@@ -187,32 +213,88 @@ def member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def duplicate_links(docs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """``node, component``: the groups of texts linked by pairs of ``similarity`` or more.
-
-    Every round takes more leaders of each bucket and leaves out pairs that are
-    linked already, so that a group of many copies needs few comparisons.
-    """
-    spark = docs.sparkSession
+    """``node, component``: the groups of texts linked by pairs of ``similarity`` or more."""
     members = materialize(bucket_members(sketched))
     texts = materialize(member_texts(docs, members))
-    groups = spark.createDataFrame([], "node long, component long")
-    links = tested = spark.createDataFrame([], "leader long, member long")
-    first, count = 1, 1
-    while True:
-        rows = materialize(open_buckets(members, groups))
-        if (rows.agg(F.max("rank")).first()[0] or 0) <= first:
-            return groups
-        leaders = rows.where(F.col("rank").between(first, first + count - 1)).select(
-            "bucket", F.col("member").alias("leader"), F.col("rank").alias("leader_rank"), F.col("component").alias("leader_component"))
-        met = (rows.join(leaders, "bucket").where("leader_rank < rank and leader_component != component").where(may_reach(similarity))
-               .select(F.col("leader.text_key").alias("leader"), F.col("member.text_key").alias("member")).distinct())
-        pairs = materialize(met.join(tested, ["leader", "member"], "left_anti"))
-        first, count = first + count, count * MORE_LEADERS
-        if pairs.isEmpty():
-            continue
-        links = materialize(links.unionByName(similar_pairs(texts, pairs, similarity)))
-        tested = tested.unionByName(pairs)
-        groups = connected_components(links, "leader", "member")
+    led = materialize(members.join(members.groupBy("bucket").agg(F.min("member").alias("leader")), "bucket")
+                      .where("leader.text_key != member.text_key"))
+    pairs = materialize(led.where(may_reach(similarity))
+                        .select(F.col("leader.text_key").alias("leader"), F.col("member.text_key").alias("member")).distinct())
+    links = materialize(similar_pairs(texts, pairs, similarity))
+    groups = connected_components(links, "leader", "member")
+    further = materialize(similar_in_blocks(texts.join(sketched, "text_key"), open_blocks(led, groups), similarity))
+    return groups if further.isEmpty() else connected_components(links.unionByName(further), "leader", "member")
+
+
+class Block:
+    """Texts that others are compared with, and which of their components are linked by now."""
+
+    def __init__(self, bucket: int, similarity: float):
+        self.bucket, self.similarity = np.int64(bucket), similarity
+        self.rows: list[tuple] = []
+        self.columns: list[np.ndarray] = []
+        self.joined: dict[int, int] = {}
+
+    def root(self, component: int) -> int:
+        while component in self.joined:
+            component = self.joined[component]
+        return component
+
+    def candidates(self, key: int, minor: bool, size: int, signature: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+        """Numbers of the held texts that may be similar and are not compared elsewhere."""
+        if not self.columns:
+            self.columns = [np.array(c) for c in list(zip(*self.rows))[:4]]
+        keys, sizes, signatures, sketched = self.columns
+        near = np.minimum(sizes, size) >= self.similarity * np.maximum(sizes, size) - 1e-9
+        if minor:
+            near &= keys < key
+        found = np.flatnonzero(near)
+        apart = np.bitwise_count(signatures[found] ^ signature).sum(axis=1)
+        found = found[apart <= farthest_bits(self.similarity)]
+        # A pair that shares several sketches is compared in the bucket of the first of them only.
+        return found[sketches[(sketched[found] == sketches).argmax(axis=1)] == self.bucket]
+
+    def similar_to(self, key: int, minor: bool, component: int, codes: np.ndarray, *features) -> Iterator[int]:
+        """Keys of held texts of other components that are similar; each joins the components."""
+        compared = None
+        for number in self.candidates(key, minor, *features).tolist():
+            held_key, *_, held_component, held_codes = self.rows[number]
+            ends = self.root(component), self.root(held_component)
+            if ends[0] != ends[1]:
+                compared = compared or Alignment(codes)
+                if compared.is_similar(held_codes, self.similarity):
+                    self.joined[ends[0]] = ends[1]
+                    yield held_key
+
+
+def similar_in_blocks(texts: DataFrame, blocks: DataFrame, similarity: float) -> DataFrame:
+    """``leader, member``: similar pairs that link the components of ``open_blocks``."""
+    group = ["bucket", "block", "part"]
+    # The comparisons take long for their bytes: a fixed number of parts keeps every core busy.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (blocks.join(texts, "text_key").repartition(parts, *group).sortWithinPartitions(*group, F.col("held").desc())
+            .select(*group, "held", "minor", "component", "text_key", "size", "signature", "sketches",
+                    word_codes(F.col("text")).alias("codes")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, block = None, None
+        for batch in batches:
+            links = []
+            plain = [batch[name].to_pylist() for name in (*group, "held", "minor", "component", "text_key", "size")]
+            arrays = [code_arrays(batch[name]) for name in ("signature", "sketches", "codes")]
+            for bucket, number, part, held, minor, component, key, size, bits, sketched, codes in zip(*plain, *arrays):
+                if (bucket, number, part) != current:
+                    current, block = (bucket, number, part), Block(bucket, similarity)
+                sketched = sketched.view(np.int64)
+                if held:
+                    # Copies, as the arrays are views of a batch that would stay in memory with them.
+                    block.rows.append((key, size, bits.copy(), sketched.copy(), component, codes.copy()))
+                elif block.rows:
+                    links += [(other, key) for other in block.similar_to(key, minor, component, codes, size, bits, sketched)]
+            columns = zip(*links) if links else [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["leader", "member"])
+
+    return map_batches(rows, compare, "leader long, member long")
 
 
 def similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
