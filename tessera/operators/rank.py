@@ -7,11 +7,10 @@ distributed replacements:
   first ``band_size * (n_bands - 1)`` ranks need numbering, so a top-k
   (partial per partition, then merged) finds them; everyone else is in the
   last band. The top-k result has a proven size bound and is broadcast.
-* ``global_row_number`` - exact 1..N numbering. A sample of the sort keys
-  gives bucket bounds, collected once as literals (at most a few thousand
-  values); each row's bucket is a deterministic function of the row and those
-  literals. Rows are numbered within buckets and shifted by the row count of
-  all earlier buckets (one row per bucket, broadcast).
+* ``global_row_number`` - exact 1..N numbering. The rows are range-sorted over all
+  tasks and stored with their place within their part; each is then shifted by
+  the row count of all earlier parts (one row per part, broadcast). Work grows in
+  line with the rows.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLES_PER_BUCKET = 40
-# Rows that one task numbers; the table's size sets the number of buckets.
-ROWS_PER_BUCKET = 100_000
+from tessera.session import materialize
+
+# ``monotonically_increasing_id`` holds the part in the bits above these and the place in the part in these.
+PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,6 @@ class Order:
         c = F.col(self.col)
         return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
 
-    def key(self) -> Column:
-        """A NULL-free comparable form: (null flag, value) sorts like ``column``."""
-        c = F.col(self.col)
-        flag = c.isNull() if self.nulls_last else c.isNotNull()
-        return F.struct(flag.alias("f"), c.alias("v"))
-
 
 def _orders(order: list[Order | str]) -> list[Order]:
     return [o if isinstance(o, Order) else Order(o) for o in order]
@@ -64,53 +58,20 @@ def score_rank_bands(df: DataFrame, key: str | list[str], order: list[Order | st
             .withColumn(score_col, F.coalesce(F.col(score_col), F.lit(n_bands)).cast("int")))
 
 
-def bucket_by_sampled_bounds(df: DataFrame, order: list[Order | str], n_buckets: int,
-                             seed: int = 17, total: int | None = None) -> DataFrame:
-    """Add ``_bucket`` (0..n_buckets-1), non-decreasing along ``order``.
-
-    Bounds are quantiles of a sample, collected to the driver (bounded by
-    ``n_buckets * SAMPLES_PER_BUCKET`` rows) and used as literals.
-    """
-    order = _orders(order)
-    spark = df.sparkSession
-    key_df = df.select(*[o.key().alias(f"k{i}") for i, o in enumerate(order)])
-    total = key_df.count() if total is None else total
-    if total == 0 or n_buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / total)
-    sample = key_df.sample(False, fraction, seed).orderBy(*key_df.columns).collect()
-    picks = sorted({min(len(sample) - 1, (i * len(sample)) // n_buckets) for i in range(1, n_buckets)})
-    bounds = [sample[i] for i in picks] if sample else []
-    if not bounds:
-        return df.withColumn("_bucket", F.lit(0))
-    bdf = spark.createDataFrame(bounds, key_df.schema)
-    packed = bdf.agg(F.collect_list(F.struct(*bdf.columns)).alias("_bounds"))
-    row_key = F.struct(*[o.key().alias(f"k{i}") for i, o in enumerate(order)])
-    return (df.crossJoin(F.broadcast(packed))
-            .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= row_key)))
-            .drop("_bounds"))
-
-
-def global_row_number(df: DataFrame, order: list[Order | str], rank_col: str = "rank",
-                      num_buckets: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Order | str], rank_col: str = "rank") -> DataFrame:
     """Exact row_number() over the whole table, computed in parallel.
 
     ``order`` must be a total order so the numbering is deterministic.
     """
-    order = _orders(order)
-    total = df.count()
-    n = num_buckets or -(-total // ROWS_PER_BUCKET)
-    bucketed = bucket_by_sampled_bounds(df, order, n, total=total)
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[o.column() for o in order])))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(rank_col, F.col("_local") + F.col("_offset"))
-            .drop("_bucket", "_local", "_offset"))
+    ranged = df.orderBy(*[o.column() for o in _orders(order)]).withColumn("_id", F.monotonically_increasing_id())
+    # Stored before use: a part that is computed again might get other bounds.
+    placed = materialize(ranged).withColumn("_part", F.shiftright("_id", PLACE_BITS))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (placed.join(F.broadcast(offsets), "_part").withColumn(rank_col, place + F.col("_offset") + 1)
+            .drop("_part", "_id", "_offset"))
 
 
 def ntile_from_rank(rank: Column, total: Column, n: int) -> Column:

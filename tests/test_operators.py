@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import haversine_km
-from tessera.operators import rank
 from tessera.operators.latest import latest_per_key, rows_at_group_max
 from tessera.operators.merge import add_counts, insert_new, upsert
 from tessera.operators.rank import Order, global_row_number, score_rank_bands
@@ -23,16 +23,20 @@ def _numbers(spark, n=3000):
                                  F.when(F.col("id") % 13 == 0, None).otherwise(F.col("id") % 7).alias("g"))
 
 
-def test_global_row_number_matches_window(spark, monkeypatch):
+@pytest.mark.parametrize("join_parts", ["true", "false"])
+def test_global_row_number_matches_window(spark, join_parts):
     df = _numbers(spark)
     order = [Order("g", nulls_last=True), Order("v"), Order("k")]
     want = {r.k: r.rn for r in df.withColumn("rn", F.row_number().over(
         Window.orderBy(F.col("g").asc_nulls_last(), "v", "k"))).collect()}
-    small = {r.k: r.rank for r in global_row_number(df, order).collect()}
-    monkeypatch.setattr(rank, "ROWS_PER_BUCKET", 400)
-    sampled = {r.k: r.rank for r in global_row_number(df, order).collect()}
-    assert small == want
-    assert sampled == want
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, join_parts)
+    try:
+        ranked = global_row_number(df, order)
+        assert {r.k: r.rank for r in ranked.collect()} == want
+        assert set(ranked.columns) == {*df.columns, "rank"}
+    finally:
+        spark.conf.set(setting, "true")
 
 
 def test_rank_bands_cut_fixed_sizes(spark):
