@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.words import code_arrays, documents, free_name, map_batches, mix, run_hashes, word_codes
+from tessera.llm.words import code_arrays, documents, free_name, map_batches, mix, run_hashes, small_broadcast, word_codes
 from tessera.session import materialize
 
 LENGTH = 2
@@ -40,8 +40,6 @@ FACTORS = mix(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64)) | np.uint64(1)
 # A task holds texts of about this many words (8 MB of codes) and compares others with them.
 BLOCK_WORDS = 1_000_000
 MEMBERS_PER_BLOCK = 1000
-# Keys of at most this many rows (32 MB) are sent to all tasks; more keys are joined by a shuffle.
-BROADCAST_ROWS = 4_000_000
 
 
 def kmers(codes: np.ndarray, length: int) -> np.ndarray:
@@ -196,11 +194,6 @@ def open_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
     return streamed.unionByName(held)
 
 
-def small_broadcast(keys: DataFrame) -> DataFrame:
-    """``keys``, marked for a broadcast if their number, counted here, is below a fixed bound."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-
-
 def member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``text_key, text`` of every text in a bucket, once per text."""
     rows = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")

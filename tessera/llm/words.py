@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Keys of at most this many rows (32 MB) are sent to all tasks; more keys are joined by a shuffle.
+BROADCAST_ROWS = 4_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,6 +60,11 @@ def free_name(frame: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def small_broadcast(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``keys``, marked for a broadcast if their number, counted here, is at most ``most``."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     values = (values ^ (values >> np.uint64(31))) * _MULTIPLIER

@@ -290,6 +290,23 @@ def test_lines_are_kept_once(spark, odd):
     assert line_dedup.drop_repeated_lines(odd).count() == odd.count()
 
 
+def test_short_lines_repeat_exactly(spark, odd):
+    """Short lines and lines without letters go if they repeat; blank lines stay, and clashing columns do no harm."""
+    rows = [(1, "Read more\n\n12 34\n***", 0, 0), (2, "read  more!\n\n12 35\n***\nread less", 0, 0), (None, "own\n \n", 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, drop_lines int, line_key int")
+    found = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\n12 35\nread less", 2), None: ("own\n \n", 0)}
+    assert line_dedup.drop_repeated_lines(odd.limit(0)).isEmpty()
+
+
+def test_lines_are_dropped_alike_with_and_without_broadcast(spark, monkeypatch):
+    rows = [(i, f"{text(i % 7, 12)}\n{text(i, 9)}\nshort {i % 3}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    small = sorted(line_dedup.drop_repeated_lines(docs).collect())
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
+    assert sorted(line_dedup.drop_repeated_lines(docs).collect()) == small
+
+
 def test_most_changed_lines_are_found(spark):
     """One word of fifty differs; at least four in five such lines meet in a bucket."""
     lines = [text(i, 50).split() for i in range(200)]
