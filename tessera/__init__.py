@@ -3,7 +3,7 @@
 The package is organised by layer:
 
 * ``sources``   - readers with declared schemas (Parquet, CSV, JSON pages, JDBC, topics)
-* ``sinks``     - full refresh, partition replace, snapshot tables with commit markers
+* ``sinks``     - full refresh, partition replace, tables with one partition per load
 * ``functions`` - column expressions (geo distance, name-based UUIDs, text splits, dates)
 * ``operators`` - reusable DataFrame operators (latest per key, rank bands, islands,
   merges, surrogate keys, constraint checks, proximity joins)

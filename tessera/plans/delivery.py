@@ -4,8 +4,8 @@ Layers:
 
 * staging - latest version of every order, user and restaurant document
   (upsert on object id per collection, update-time cursor per collection) and
-  the bonus-system outbox (upsert on id, id cursor). Each run commits its
-  batch and cursor together as one snapshot version.
+  the bonus-system outbox (upsert on id, id cursor). Each run writes a partition of its own,
+  and the cursors are the greatest stored values, so both change together.
 * detail (DDS) - users, restaurants, timestamps, products and orders
   dimensions plus product-sales facts, loaded from what was staged since the last
   finished run. Unmatched rows are kept and tried again, so a fact whose order arrives
@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import truncate_second
+from tessera.operators.keys import assign_surrogate_keys
 from tessera.operators.latest import latest_per_key
-from tessera.operators.merge import without_keys_of
-from tessera.operators.rank import Order, global_row_number
-from tessera.sinks.tables import SnapshotTable
+from tessera.sinks.batches import BatchTable, KeyedTable, StagedTable
 from tessera.sources import schemas
 
 COLLECTIONS = ("orders", "users", "restaurants")
@@ -67,65 +66,54 @@ def _bounded_batch(rows: DataFrame, order_col: str, batch_size: int | None,
             .where(F.col(order_col) <= F.col("_cut")).drop("_cut"))
 
 
-def stage_documents_run(docs: DataFrame, table: SnapshotTable, batch_size: int | None = None,
+def stage_documents_run(docs: DataFrame, table: StagedTable, batch_size: int | None = None,
                         collections=COLLECTIONS) -> bool:
     """One staging run over ``docs``; returns True while more input may remain.
 
-    Takes, per collection, documents with ``update_ts`` above the stored
-    cursor, at most ``batch_size`` of them but never splitting one
-    ``update_ts``; upserts them by (collection, object_id) keeping the version
-    with the greatest (update_ts, id); commits rows and cursors together.
-    The batch's upper bounds are collected once (one value per collection)
-    and applied as literals, so the commit does not recompute the cut.
+    Takes, per collection, documents with ``update_ts`` above the stored cursor and
+    stores the version with the greatest (update_ts, id) of each. ``batch_size`` bounds the
+    documents of a run, but one ``update_ts`` is never split. The upper bounds of such a run are
+    collected once (one value per collection) and applied as literals, so the write does not recompute the cut.
     """
-    state = table.state()
-    cursors = state.get("cursors", {})
+    cursors = table.state()
 
     def above(bounds):
         cond = F.lit(False)
-        for c in collections:
-            lo = F.lit(cursors.get(c, DOC_CURSOR_START)).cast("timestamp_ntz")
-            part = (F.col("collection") == c) & (F.col("update_ts") > lo)
+        for c in collections if bounds is None else bounds:
+            part = (F.col("collection") == c) & (F.col("update_ts") > F.lit(str(cursors.get(c, DOC_CURSOR_START))).cast("timestamp_ntz"))
             if bounds is not None:
-                if c not in bounds:
-                    continue
-                part = part & (F.col("update_ts") <= F.lit(bounds[c]).cast("timestamp_ntz"))
+                part = part & (F.col("update_ts") <= F.lit(str(bounds[c])).cast("timestamp_ntz"))
             cond = cond | part
         return cond
 
-    cols = ["collection", "object_id", "object_value", "update_ts", "id"]
-    new = docs.select(*cols).where(above(None))
-    cut = _bounded_batch(new, "update_ts", batch_size, "collection", collections)
-    stats = cut.groupBy("collection").agg(F.max("update_ts").alias("ts"), F.count(F.lit(1)).alias("n")).collect()
-    if not stats:
+    rows = docs.select("collection", "object_id", "object_value", "update_ts", "id")
+    if batch_size is None:
+        table.add(rows.where(above(None)))
         return False
-    moved = {r["collection"]: r["ts"].isoformat(sep=" ") for r in stats}
-    batch = docs.select(*cols).where(above(moved))
-    table.merge(batch, lambda cur, inc: latest_per_key(cur.unionByName(inc), ["collection", "object_id"],
-                                                       ["update_ts", "id"]),
-                {"cursors": {**cursors, **moved}})
-    return batch_size is not None and any(r["n"] >= batch_size for r in stats)
+    cut = _bounded_batch(rows.where(above(None)), "update_ts", batch_size, "collection", collections)
+    stats = cut.groupBy("collection").agg(F.max("update_ts").alias("ts"), F.count(F.lit(1)).alias("n")).collect()
+    if stats:
+        table.add(rows.where(above({r["collection"]: r["ts"] for r in stats})))
+    return any(r["n"] >= batch_size for r in stats)
 
 
-def stage_outbox_run(events: DataFrame, table: SnapshotTable, batch_size: int | None = None) -> bool:
+def stage_outbox_run(events: DataFrame, table: StagedTable, batch_size: int | None = None) -> bool:
     """One outbox run: ids above the cursor in id order, at most ``batch_size``, one row per id.
 
     Returns True while more input may remain.
     """
-    state = table.state()
-    cursor = state.get("cursor", OUTBOX_CURSOR_START)
+    cursor = table.state().get("outbox", OUTBOX_CURSOR_START)
     new = events.select("id", "event_ts", "event_type", "event_value").where(F.col("id") > F.lit(cursor))
-    cut = _bounded_batch(new, "id", batch_size)
-    row = cut.agg(F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-    if row["hi"] is None:
+    if batch_size is None:
+        table.add(new)
         return False
-    batch = new.where(F.col("id") <= F.lit(int(row["hi"])))
-    # No id past the cursor is stored yet, and all rows of one id are in one batch.
-    table.append(latest_per_key(batch, ["id"], ["event_ts"]), {"cursor": int(row["hi"])})
-    return batch_size is not None and row["n"] >= batch_size
+    row = _bounded_batch(new, "id", batch_size).agg(F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if row["n"]:
+        table.add(new.where(F.col("id") <= F.lit(row["hi"])))
+    return row["n"] >= batch_size
 
 
-def run_until_caught_up(step, rows: DataFrame, table: SnapshotTable, *args, **kwargs) -> int:
+def run_until_caught_up(step, rows: DataFrame, table: StagedTable, *args, **kwargs) -> int:
     """Repeat a staging run until it reports that no input remains.
 
     A run that reports more input has to move the table's cursor; one that does
@@ -140,26 +128,15 @@ def run_until_caught_up(step, rows: DataFrame, table: SnapshotTable, *args, **kw
     return runs
 
 
-def cursor_state(docs_table: SnapshotTable, outbox_table: SnapshotTable) -> DataFrame:
-    """Stored cursors per workflow with the number of staged rows."""
-    spark = docs_table.spark
-    cursors = docs_table.state().get("cursors", {})
-    cur = spark.createDataFrame([(k, v) for k, v in sorted(cursors.items())],
-                                "workflow_key STRING, ts STRING")
-    counts = (docs_table.read().groupBy(F.col("collection").alias("workflow_key"))
-              .agg(F.countDistinct("object_id").alias("staged_rows")))
-    docs_rows = cur.join(counts, "workflow_key", "left").select(
-        "workflow_key", F.col("ts").cast("timestamp_ntz").alias("last_loaded_ts"),
-        F.lit(None).cast("bigint").alias("last_loaded_id"),
-        F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"))
-    out_state = outbox_table.state()
-    if "cursor" not in out_state:
-        return docs_rows
-    outbox = outbox_table.read().agg(F.count(F.lit(1)).alias("staged_rows")).select(
-        F.lit("outbox").alias("workflow_key"), F.lit(None).cast("timestamp_ntz").alias("last_loaded_ts"),
-        F.lit(int(out_state["cursor"])).cast("bigint").alias("last_loaded_id"),
-        F.col("staged_rows").cast("bigint"))
-    return docs_rows.unionByName(outbox)
+def cursor_state(docs_table: StagedTable, outbox_table: StagedTable) -> DataFrame:
+    """Cursors per workflow with the number of staged rows."""
+    docs = docs_table.rows().groupBy(F.col("collection").alias("workflow_key")).agg(
+        F.max("update_ts").alias("last_loaded_ts"), F.lit(None).cast("bigint").alias("last_loaded_id"),
+        F.countDistinct("object_id").alias("staged_rows"))
+    outbox = outbox_table.rows().groupBy(F.lit("outbox").alias("workflow_key")).agg(
+        F.lit(None).cast("timestamp_ntz").alias("last_loaded_ts"), F.max("id").alias("last_loaded_id"),
+        F.count(F.lit(1)).alias("staged_rows"))
+    return docs.unionByName(outbox)
 
 
 # ---------------------------------------------------------------- detail layer
@@ -301,41 +278,26 @@ def settlement_report(sales: DataFrame, orders: DataFrame, restaurants: DataFram
                     "order_processing_fee", "restaurant_reward_sum"))
 
 
-def upsert_with_ids(table: SnapshotTable, rows: DataFrame, key: str, drop_keys: DataFrame | None = None) -> None:
-    """Upsert dimension ``rows`` by ``key``; known keys keep their id, new keys are numbered from the largest id on.
+def upsert_with_ids(table: KeyedTable, rows: DataFrame, batch: int, gone: DataFrame | None = None) -> None:
+    """Store dimension ``rows`` as load number ``batch``; known keys keep their id, new ones are numbered from the largest on.
 
-    ``drop_keys`` (column ``key``) removes the rows of these keys, unless ``rows`` has them.
+    ``gone`` holds keys to remove, unless ``rows`` has them. A key that comes back gets its old id.
     """
-    top = table.read().agg(F.max("id")).first()[0] or 0
-    cols = rows.columns
-    incoming = rows.withColumn("_keep", F.lit(True))
-    if drop_keys is not None:
-        gone = drop_keys.select(key).join(rows.select(key), key, "left_anti")
-        incoming = incoming.unionByName(gone.withColumn("_keep", F.lit(False)), allowMissingColumns=True)
-
-    def combine(cur: DataFrame, inc: DataFrame) -> DataFrame:
-        kept = cur.join(inc.select(key), key, "left_anti")
-        add = inc.where(F.col("_keep")).drop("_keep").join(cur.select("id", key), key, "left")
-        known = add.where(F.col("id").isNotNull()).select("id", *cols)
-        fresh = add.where(F.col("id").isNull()).drop("id")
-        numbered = global_row_number(fresh, [Order(key)], "_rn").select(
-            (F.lit(top) + F.col("_rn")).cast("bigint").alias("id"), *cols)
-        return kept.unionByName(known).unionByName(numbered)
-
-    table.merge(incoming, combine)
+    ids = table.rows(before=batch).groupBy(*table.keys).agg(F.max("id").alias("id"))
+    table.replace(assign_surrogate_keys(rows, table.keys, existing=ids), batch, gone)
 
 
 class DeliveryWarehouse:
     """Staging, detail and mart tables of the delivery warehouse under one root.
 
-    Each run takes the staged documents and outbox rows past the cursors of the last
-    finished run, upserts the dimensions, and tries again the orders and sales elements
-    that earlier runs could not resolve. Facts whose order or product is gone become such
-    elements again. Any number of increments thus gives the tables of a single run.
+    Each load takes the staged documents and outbox rows past the cursors of the last
+    finished load, upserts the dimensions, and tries again the orders and sales elements
+    that earlier loads could not resolve. Facts whose order or product is gone become such
+    elements again. Any number of increments thus gives the tables of a single load.
 
-    ``loaded_orders`` holds the orders as the last finished run saw them, and the
-    cursors. It is written last, after the mart: a run that stops anywhere before is repeated
-    with the same input, and every step gives the same result again.
+    A load writes what it changes as one partition per table, named after its number. ``loads``
+    holds the cursors and is written last: a load that stops anywhere before is repeated under the same
+    number. It then starts from the partitions of earlier loads and replaces its own.
     """
 
     SCHEMAS = {
@@ -359,69 +321,79 @@ class DeliveryWarehouse:
                          "update_second TIMESTAMP_NTZ",
         "dds_rejects": "source STRING, order_id STRING, product_id STRING, reason STRING",
     }
-    BUCKETS = {"dm_users": ["user_id"], "dm_restaurants": ["restaurant_id"], "dm_timestamps": ["ts"],
-               "dm_products": ["product_id"], "dm_orders": ["order_key"], "loaded_orders": ["order_key"],
-               "fct_product_sales": ["event_id", "line"]}
+    # Tables without a key are written anew by every load.
+    KEYS = {"dm_users": ["user_id"], "dm_restaurants": ["restaurant_id"], "dm_timestamps": ["ts"],
+            "dm_products": ["product_id"], "dm_orders": ["order_key"], "loaded_orders": ["order_key"],
+            "fct_product_sales": ["event_id", "line"]}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.docs = SnapshotTable(spark, f"{self.root}/stg/documents", STAGED_DOCS,
-                                  bucket_keys=["collection", "object_id"])
-        self.outbox = SnapshotTable(spark, f"{self.root}/stg/bonussystem_events", STAGED_OUTBOX)
-        self.settlement = SnapshotTable(
-            spark, f"{self.root}/cdm/dm_settlement_report", SETTLEMENT_SCHEMA,
-            bucket_keys=["restaurant_id", "settlement_date"])
-        self.dds = {name: SnapshotTable(spark, f"{self.root}/dds/{name}", schema,
-                                        bucket_keys=self.BUCKETS.get(name))
-                    for name, schema in self.SCHEMAS.items()}
+        self.docs = StagedTable(spark, f"{self.root}/stg/documents", STAGED_DOCS, ["collection", "object_id"],
+                                ["update_ts", "id"], F.col("collection"))
+        self.outbox = StagedTable(spark, f"{self.root}/stg/bonussystem_events", STAGED_OUTBOX, ["id"], ["event_ts"],
+                                  F.lit("outbox"), cursor="id")
+        self.settlement = KeyedTable(spark, f"{self.root}/cdm/dm_settlement_report", SETTLEMENT_SCHEMA,
+                                     ["restaurant_id", "settlement_date"])
+        self.dds = {name: KeyedTable(spark, f"{self.root}/dds/{name}", schema, self.KEYS[name]) if name in self.KEYS
+                    else BatchTable(spark, f"{self.root}/dds/{name}", schema) for name, schema in self.SCHEMAS.items()}
+        self.loads = BatchTable(spark, f"{self.root}/dds/loads", "workflow STRING, ts TIMESTAMP_NTZ, id BIGINT")
+
+    @property
+    def batch(self) -> int:
+        """The number of the load that runs now or comes next."""
+        return self.loads.last_batch() + 1
 
     def table(self, name: str) -> DataFrame:
-        df = self.dds[name].read()
-        return df.drop("event_id", "line") if name == "fct_product_sales" else df
+        """A detail table as it stands; one without a key as the last finished load left it."""
+        table = self.dds[name]
+        if name not in self.KEYS:
+            return table.rows().where(F.col("batch") == self.loads.last_batch()).drop("batch")
+        return table.read().drop("event_id", "line") if name == "fct_product_sales" else table.read()
 
     def stage(self, docs: DataFrame, events: DataFrame, doc_batch: int | None = None,
               outbox_batch: int | None = None) -> None:
         run_until_caught_up(stage_documents_run, docs, self.docs, doc_batch)
         run_until_caught_up(stage_outbox_run, events, self.outbox, outbox_batch)
 
+    def cursors(self) -> dict:
+        """Up to which update time (documents) or id (outbox) finished loads have taken each workflow's rows."""
+        rows = self.loads.rows(before=self.batch).groupBy("workflow").agg(F.max("ts").alias("ts"), F.max("id").alias("id"))
+        return {r["workflow"]: r["id"] if r["ts"] is None else r["ts"] for r in rows.collect()}
+
     def new_documents(self) -> DataFrame:
-        """Latest versions of the documents staged since the last finished run."""
+        """Latest versions of the documents staged since the last finished load."""
         from tessera.session import materialize
-        cursors = self.dds["loaded_orders"].state().get("docs", {})
+        cursors = self.cursors()
         newer = F.lit(False)
         for c in COLLECTIONS:
-            bound = F.col("update_ts") > F.lit(cursors[c]).cast("timestamp_ntz") if c in cursors else F.lit(True)
+            bound = F.col("update_ts") > F.lit(str(cursors[c])).cast("timestamp_ntz") if c in cursors else F.lit(True)
             newer = newer | ((F.col("collection") == c) & bound)
-        return materialize(self.docs.read().where(newer))
+        return materialize(self.docs.resolve(self.docs.rows().where(newer)).drop("batch"))
 
     def load_users(self, changed: DataFrame) -> DataFrame:
-        upsert_with_ids(self.dds["dm_users"], user_rows(changed), "user_id")
+        upsert_with_ids(self.dds["dm_users"], user_rows(changed), self.batch)
         return self.table("dm_users")
 
     def load_restaurants(self, changed: DataFrame) -> DataFrame:
-        upsert_with_ids(self.dds["dm_restaurants"], restaurant_rows(changed), "restaurant_id")
+        upsert_with_ids(self.dds["dm_restaurants"], restaurant_rows(changed), self.batch)
         return self.table("dm_restaurants")
 
     def load_products(self, changed: DataFrame) -> DataFrame:
-        """Upsert menu items and return those on offer.
-
-        Items that left their menu stay stored until ``drop_products``, when their facts are out.
-        """
-        items = product_rows(changed)
-        upsert_with_ids(self.dds["dm_products"], items, "product_id")
-        stored = self.table("dm_products")
-        gone = (stored.join(restaurant_rows(changed).select("restaurant_id"), "restaurant_id", "left_semi")
+        """Upsert menu items, and drop those that left their menu."""
+        items, products = product_rows(changed), self.dds["dm_products"]
+        gone = (products.read(before=self.batch).join(restaurant_rows(changed).select("restaurant_id"), "restaurant_id", "left_semi")
                 .join(items.select("product_id"), "product_id", "left_anti").select("product_id"))
-        return stored.join(gone, "product_id", "left_anti").select(*stored.columns)
+        upsert_with_ids(products, items, self.batch, gone)
+        return self.table("dm_products")
 
     def load_timestamps(self, changed: DataFrame) -> DataFrame:
         """Upsert the orders' times, and drop those that only replaced versions held."""
-        now, before = _orders(changed), self.table("loaded_orders")
+        now, before = _orders(changed), self.dds["loaded_orders"].read(before=self.batch)
         old = before.join(now.select("order_key"), "order_key", "left_semi")
         others = before.join(now.select("order_key"), "order_key", "left_anti")
         gone = order_times(old).join(order_times(others), "ts", "left_anti")
-        upsert_with_ids(self.dds["dm_timestamps"], timestamp_rows(changed), "ts", drop_keys=gone)
+        upsert_with_ids(self.dds["dm_timestamps"], timestamp_rows(changed), self.batch, gone)
         return self.table("dm_timestamps")
 
     def load_orders(self, changed: DataFrame) -> DataFrame:
@@ -431,34 +403,25 @@ class DeliveryWarehouse:
         retry = self.table("pending_orders").join(fresh.select("order_key"), "order_key", "left_anti")
         tried = materialize(resolve_orders(fresh.unionByName(retry), self.table("dm_users"),
                                            self.table("dm_restaurants")))
-        rows = tried.where(F.col("reason").isNull()).select(
-            "order_key", "order_status", "user_id", "restaurant_id", "timestamp_ts")
-        upsert_with_ids(self.dds["dm_orders"], rows, "order_key", drop_keys=tried.select("order_key"))
+        resolved = F.col("reason").isNull()
+        upsert_with_ids(self.dds["dm_orders"], tried.where(resolved).drop("reason"), self.batch,
+                        tried.where(~resolved).select("order_key"))
         return tried
 
-    def load_sales(self, events: DataFrame, tried: DataFrame, products: DataFrame) -> DataFrame:
+    def load_sales(self, events: DataFrame, tried: DataFrame) -> DataFrame:
         """Load the facts that resolve; returns all sales elements tried, with their reject reason."""
         from tessera.session import materialize
-        facts, pending = self.dds["fct_product_sales"], self.dds["pending_sales"]
+        facts, products = self.dds["fct_product_sales"], self.dds["dm_products"]
         dropped = tried.where(F.col("reason").isNotNull()).select(F.col("order_key").alias("order_id"))
-        gone = self.table("dm_products").join(products.select("product_id"), "product_id", "left_anti")
-        stored = facts.read()
-        lost = (stored.join(dropped, "order_id", "left_semi")
-                .unionByName(stored.join(gone.select("product_id"), "product_id", "left_semi")))
-        # Written down before any fact is taken out, so that a stop in between loses none.
-        pending.commit(reduce(DataFrame.unionByName, [sales_elements(events), pending.read(), elements_of_facts(lost)])
-                       .dropDuplicates(["id", "line"]))
-        sales = materialize(resolve_sales(pending.read(), self.table("dm_orders"), products))
-        facts.merge(sales.withColumn("event_id", F.col("id")), lambda cur, inc: without_keys_of(
-            cur, inc, ["event_id", "line"]).unionByName(fct_product_sales(inc)))
+        gone = products.removed(self.batch).select("product_id")
+        stored = facts.read(before=self.batch)
+        lost = (stored.join(dropped, "order_id", "left_semi").unionByName(stored.join(gone, "product_id", "left_semi")))
+        elements = reduce(DataFrame.unionByName, [sales_elements(events), self.table("pending_sales"), elements_of_facts(lost)])
+        sales = materialize(resolve_sales(elements.dropDuplicates(["id", "line"]), self.table("dm_orders"),
+                                          self.table("dm_products")))
+        facts.replace(fct_product_sales(sales), self.batch, lost.select("event_id", "line"))
         return sales
 
-    def drop_products(self, products: DataFrame) -> None:
-        """Remove the menu items that are not among ``products``."""
-        gone = self.table("dm_products").join(products.select("product_id"), "product_id", "left_anti")
-        self.dds["dm_products"].merge(gone, lambda cur, inc: cur.join(inc, "product_id", "left_anti")
-                                      .select(*cur.columns))
-
     def load_mart(self, tried: DataFrame, sales: DataFrame) -> DataFrame:
         """Recompute the (restaurant, day) groups whose orders, facts or restaurant name changed.
 
@@ -467,10 +430,10 @@ class DeliveryWarehouse:
         from tessera.session import materialize
         key = ["restaurant_id", "settlement_date"]
         touched = tried.select("order_key").unionByName(sales.select(F.col("order_id").alias("order_key"))).distinct()
-        orders = self.table("dm_orders").withColumn("settlement_date", F.col("timestamp_ts").cast("date"))
-        before = self.table("loaded_orders").withColumn("settlement_date", F.col("timestamp_ts").cast("date"))
+        with_day = lambda orders: orders.withColumn("settlement_date", F.col("timestamp_ts").cast("date"))
+        orders, before = with_day(self.table("dm_orders")), with_day(self.dds["loaded_orders"].read(before=self.batch))
         names = self.table("dm_restaurants").select("restaurant_id", F.col("restaurant_name").alias("_name"))
-        renamed = (self.settlement.read().join(names, "restaurant_id")
+        renamed = (self.settlement.read(before=self.batch).join(names, "restaurant_id")
                    .where(~F.col("restaurant_name").eqNullSafe(F.col("_name"))))
         groups = materialize(reduce(DataFrame.unionByName, [
             orders.join(touched, "order_key", "left_semi").select(*key),
@@ -480,36 +443,32 @@ class DeliveryWarehouse:
                              & F.col("settlement_date").eqNullSafe(F.col("_day")), "left_semi")
         fresh = settlement_report(self.table("fct_product_sales"), orders.drop("settlement_date"),
                                   self.table("dm_restaurants"))
-        self.settlement.merge(groups, lambda cur, inc: without_keys_of(cur, inc, key).unionByName(fresh))
+        self.settlement.replace(fresh, self.batch, groups)
         return self.settlement.read()
 
     def load(self) -> DataFrame:
-        """Load all that was staged since the last finished run, up to the mart; returns the mart."""
+        """Load all that was staged since the last finished load, up to the mart; returns the mart."""
         from tessera.session import materialize
-        orders_table = self.dds["loaded_orders"]
-        state = orders_table.state()
-        cursor = state.get("outbox", OUTBOX_CURSOR_START)
         changed = self.new_documents()
+        cursor = self.cursors().get("outbox", OUTBOX_CURSOR_START)
         events = materialize(self.outbox.read().where(F.col("id") > F.lit(cursor)))
-        moved = {r["collection"]: r["ts"].isoformat(sep=" ") for r in
-                 changed.groupBy("collection").agg(F.max("update_ts").alias("ts")).collect()}
-        top = events.agg(F.max("id")).first()[0]
 
         self.load_users(changed)
         self.load_restaurants(changed)
         self.load_timestamps(changed)
-        products = self.load_products(changed)
+        self.load_products(changed)
         tried = self.load_orders(changed)
-        sales = self.load_sales(events, tried, products)
-        self.drop_products(products)
+        sales = self.load_sales(events, tried)
         mart = self.load_mart(tried, sales)
 
-        self.dds["dds_rejects"].commit(rejects(tried, sales))
-        self.dds["pending_orders"].commit(tried.where(F.col("reason").isNotNull()).drop("reason"))
-        self.dds["pending_sales"].commit(sales.where(F.col("reason").isNotNull()).select("id", "order_id", "line", "p"))
-        rows = _orders(changed).select("order_key", "restaurant_id", "timestamp_ts", "update_second")
-        orders_table.merge(rows, lambda cur, inc: without_keys_of(cur, inc, ["order_key"]).unionByName(inc),
-                           {"docs": {**state.get("docs", {}), **moved}, "outbox": cursor if top is None else int(top)})
+        batch, rejected = self.batch, F.col("reason").isNotNull()
+        self.dds["dds_rejects"].write(rejects(tried, sales), batch)
+        self.dds["pending_orders"].write(tried.where(rejected), batch)
+        self.dds["pending_sales"].write(sales.where(rejected), batch)
+        self.dds["loaded_orders"].replace(_orders(changed), batch)
+        taken = changed.groupBy(F.col("collection").alias("workflow")).agg(F.max("update_ts").alias("ts"))
+        self.loads.write(taken.unionByName(events.groupBy(F.lit("outbox").alias("workflow")).agg(F.max("id").alias("id")),
+                                           allowMissingColumns=True), batch)
         return mart
 
     def run(self, docs: DataFrame, events: DataFrame, doc_batch: int | None = None,
@@ -520,11 +479,6 @@ class DeliveryWarehouse:
 
 # ---------------------------------------------------------------- jobs
 
-# Batch sizes of the staging runs (documents per collection, outbox rows).
-DOC_BATCH = 10_000
-OUTBOX_BATCH = 100_000
-
-
 def _inputs(spark, source_root):
     from tessera.sources.readers import read_table
     return read_table(spark, source_root, "delivery_docs"), read_table(spark, source_root, "bonus_events")
@@ -538,14 +492,14 @@ def _warehouse(spark, target_root):
 def _staged_wh(spark, source_root, target_root=None):
     wh = _warehouse(spark, target_root)
     docs, events = _inputs(spark, source_root)
-    wh.stage(docs, events, DOC_BATCH, OUTBOX_BATCH)
+    wh.stage(docs, events)
     return wh
 
 
 def _documents_wh(spark, source_root, target_root=None):
     wh = _warehouse(spark, target_root)
     docs, _ = _inputs(spark, source_root)
-    run_until_caught_up(stage_documents_run, docs, wh.docs, DOC_BATCH)
+    run_until_caught_up(stage_documents_run, docs, wh.docs)
     return wh
 
 
@@ -557,7 +511,7 @@ def stage_documents_job(spark, source_root: str, target_root: str | None = None)
 def stage_bonus_events_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
     wh = _warehouse(spark, target_root)
     _, events = _inputs(spark, source_root)
-    run_until_caught_up(stage_outbox_run, events, wh.outbox, OUTBOX_BATCH)
+    run_until_caught_up(stage_outbox_run, events, wh.outbox)
     return wh.outbox.read()
 
 
@@ -634,7 +588,7 @@ def settled_orders_job(spark, source_root: str, target_root: str | None = None)
 def delivery_dwh_load_job(spark, source_root: str, target_root: str | None = None) -> DataFrame:
     """The whole chain: stage, detail layer, settlement mart."""
     docs, events = _inputs(spark, source_root)
-    return _warehouse(spark, target_root).run(docs, events, DOC_BATCH, OUTBOX_BATCH)
+    return _warehouse(spark, target_root).run(docs, events)
 
 
 # DuckDB statements of the same results over the raw ``delivery_docs`` and

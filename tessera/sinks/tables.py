@@ -1,23 +1,8 @@
-"""Table sinks: full refresh, partition replace, append, and snapshot tables.
-
-Parquet has no transactions or ``MERGE``, so tables that take upserts or carry
-a load cursor are *snapshot tables*. Each write goes to a folder of a name never
-used before; then ``_commits/<n>.json`` is published, which lists the folders of
-version n and the job's state (cursor, batch id). It is written under another name
-and renamed without overwriting, so a stop at any point leaves the previous version
-current, and of two writers one fails. Readers follow the newest commit file.
-"""
+"""Table sinks on Parquet: full refresh, append and replaced partitions."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tessera.operators.merge import without_keys_of
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -88,7 +73,6 @@ class _Fs:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
-        self._gateway = spark.sparkContext._gateway
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -102,175 +86,3 @@ class _Fs:
         if not self._fs.exists(p):
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
-
-    def write_new(self, folder: str, name: str, text: str) -> None:
-        """Create a file whole or not at all; an existing file of that name is an error."""
-        draft = self.child(f"{folder}/.{uuid.uuid4().hex}.draft")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        hadoop = self._jvm.org.apache.hadoop.fs
-        files = hadoop.FileContext.getFileContext(self._path.toUri(), self._fs.getConf())
-        options = self._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.NONE
-        files.rename(self._fs.makeQualified(draft), self._fs.makeQualified(self.child(f"{folder}/{name}")), options)
-
-    def delete(self, p) -> None:
-        self._fs.delete(p, True)
-
-    def read_text(self, p) -> str:
-        stream = self._fs.open(p)
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-
-DEFAULT_BUCKETS = 16
-# So many layers of equal weight become one: a row is rewritten once per power of this number.
-LAYERS_TO_JOIN = 8
-# Folders that no version of the last few lists are deleted by the writer that made them.
-VERSIONS_KEPT = 10
-
-
-class SnapshotTable:
-    """A Parquet table whose versions are published by commit files.
-
-    Data and state (cursor or last applied batch id) change together or not at all.
-    A table takes one of two forms:
-
-    * *Layers* (no ``bucket_keys``): ``insert`` and ``append`` write only the new rows, as a
-      layer of their own. Small layers are joined from time to time. With
-      ``resolve``, a function that reduces any union of rows to one row per key (latest row, sum
-      of counts), several rows of a key may be stored, and ``read`` reduces them.
-    * *Hash buckets* on ``bucket_keys``, for rows that change or go: ``merge`` rewrites the
-      buckets that incoming rows fall in and carries the others over. All rows of
-      one key share a bucket, so a key-wise merge per bucket equals one over the whole table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema=None, bucket_keys: list[str] | None = None,
-                 buckets: int | None = None, resolve: Callable[[DataFrame], DataFrame] | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.bucket_keys = list(bucket_keys) if bucket_keys else None
-        self.resolve = resolve
-        self._made: dict[str, int | None] = {}
-        conf_buckets = spark.conf.get("spark.tessera.snapshot.buckets", None)
-        self._fs = _Fs(spark, self.path)
-        # A table keeps the bucket count it was first written with.
-        stored = self._commit_info().get("bucket_count") if self.bucket_keys else None
-        self.buckets = int(stored or buckets or conf_buckets or DEFAULT_BUCKETS)
-
-    def current_version(self) -> int | None:
-        names = self._fs.list_names(self._fs.child("_commits"))
-        return max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=None)
-
-    def _commit_info(self) -> dict:
-        version = self.current_version()
-        if version is None:
-            return {}
-        return json.loads(self._fs.read_text(self._fs.child(f"_commits/{version:010d}.json")))
-
-    def state(self) -> dict:
-        """State stored with the current version ({} before the first commit)."""
-        return self._commit_info().get("state", {})
-
-    def applied_batch(self) -> int:
-        """Last stream batch id committed to this table (-1 before any)."""
-        return int(self.state().get("batch_id", -1))
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*[f"{self.path}/{p}" for p in folders])
-
-    def _resolved(self, rows: DataFrame) -> DataFrame:
-        return rows if self.resolve is None else self.resolve(rows).select(*rows.columns)
-
-    def read(self) -> DataFrame | None:
-        info = self._commit_info()
-        if not info and self.schema is None:
-            return None
-        if self.bucket_keys:
-            return self._read_folders(sorted(info.get("buckets", {}).values()))
-        layers = [folder for folder, _ in info.get("layers", [])]
-        rows = self._read_folders(layers)
-        return self._resolved(rows) if len(layers) > 1 else rows
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
-
-    def _write(self, df: DataFrame) -> str:
-        """Write rows to a new folder and return its name."""
-        folder = f"data-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path}/{folder}")
-        self._made[folder] = None
-        return folder
-
-    def _write_buckets(self, df: DataFrame) -> dict[str, str]:
-        """Write rows to new folders, one per bucket; the size of a bucket sets its number of files."""
-        folder = f"data-{uuid.uuid4().hex}"
-        (df.withColumn("_bucket", self.bucket_of()).hint("rebalance", "_bucket")
-         .write.partitionBy("_bucket").parquet(f"{self.path}/{folder}"))
-        names = [n for n in self._fs.list_names(self._fs.child(folder)) if n.startswith("_bucket=")]
-        written = {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
-        self._made.update(dict.fromkeys(written.values()))
-        return written
-
-    def _publish(self, state: dict | None, **content) -> int:
-        version = (self.current_version() or 0) + 1
-        body = json.dumps({"version": version, "state": state or {}, **content}, sort_keys=True, default=str)
-        self._fs.write_new("_commits", f"{version:010d}.json", body)
-        live = set(content.get("buckets", {}).values()) | {folder for folder, _ in content.get("layers", [])}
-        for folder, left in list(self._made.items()):
-            if folder not in live and left is None:
-                self._made[folder] = version
-            elif left is not None and left <= version - VERSIONS_KEPT:
-                self._fs.delete(self._fs.child(folder))
-                del self._made[folder]
-        return version
-
-    def commit(self, df: DataFrame, state: dict | None = None) -> int:
-        """Publish ``df`` as the whole next version, with ``state``."""
-        if self.bucket_keys:
-            return self._publish(state, buckets=self._write_buckets(df), bucket_count=self.buckets)
-        return self._publish(state, layers=[[self._write(df), 1]])
-
-    def append(self, rows: DataFrame, state: dict | None = None) -> int:
-        """Add ``rows`` as a layer; joins it with earlier layers once there are many of one weight."""
-        layers = self._commit_info().get("layers", [])
-        weight, others = 1, LAYERS_TO_JOIN - 1
-        joined = []
-        while len(layers) >= others and all(w == weight for _, w in layers[-others:]):
-            joined += [folder for folder, _ in layers[-others:]]
-            layers, weight = layers[:-others], weight * LAYERS_TO_JOIN
-        if joined:
-            stored = self._read_folders(joined)
-            rows = stored.unionByName(rows.select(*stored.columns))
-        return self._publish(state, layers=[*layers, [self._write(self._resolved(rows)), weight]])
-
-    def insert(self, incoming: DataFrame, keys: list[str], state: dict | None = None) -> int:
-        """Add the rows whose key is not stored; only the key columns of the table are read."""
-        return self.append(without_keys_of(incoming, self.read(), keys).dropDuplicates(keys), state)
-
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
-              state: dict | None = None) -> int:
-        """Publish ``combine(current, incoming)``, for which only the touched buckets are read and written.
-
-        The numbers of these buckets (at most ``buckets``) are collected to the driver.
-        """
-        manifest = self._commit_info().get("buckets", {})
-        if not manifest:
-            return self.commit(combine(self._read_folders([]), incoming), state)
-        touched = {str(r[0]) for r in incoming.select(self.bucket_of()).distinct().collect()}
-        if touched:
-            current = self._read_folders(sorted(manifest[b] for b in touched & manifest.keys()))
-            kept = {b: folder for b, folder in manifest.items() if b not in touched}
-            manifest = kept | self._write_buckets(combine(current, incoming))
-        return self._publish(state, buckets=manifest, bucket_count=self.buckets)

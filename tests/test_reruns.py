@@ -110,7 +110,7 @@ def warehouse_rows(warehouse):
             for name, df in frames.items()}
 
 
-@pytest.mark.parametrize("stop_at", [None, "load_sales", "drop_products", "load_mart"])
+@pytest.mark.parametrize("stop_at", [None, "load_orders", "load_sales", "load_mart"])
 def test_changed_documents_in_steps_equal_one_run(spark, tmp_root, monkeypatch, stop_at):
     docs, events = delivery_versions(spark)
     once = DeliveryWarehouse(spark, f"{tmp_root}/once")

@@ -1,91 +1,45 @@
-"""Snapshot tables: commits carry state, additions write new rows only, a stop leaves the last version."""
+"""Tables that loads change by partitions of their own: removals, repeats and stops. All rows are made up for the tests."""
 
 from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.merge import insert_new, sum_counts
-from tessera.sinks import tables
-from tessera.sinks.tables import SnapshotTable
-
-
-def numbers(spark, start, end):
-    return spark.range(start, end).withColumnRenamed("id", "k")
-
-
-def rows_on_disk(spark, path):
-    """Rows in all folders of a table, replaced versions included."""
-    return sum(spark.read.parquet(f"{path}/{n}").count() for n in os.listdir(path) if n.startswith("data-"))
-
-
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_root):
-    schema = "k BIGINT, v STRING"
-    t = SnapshotTable(spark, f"{tmp_root}/t", schema, bucket_keys=["k"], buckets=8)
-    rows = spark.range(200).select(F.col("id").alias("k"), F.lit("a").alias("v"))
-    t.merge(rows, lambda cur, inc: insert_new(cur, inc, ["k"]), {"batch_id": 0})
-    first = t._commit_info()["buckets"]
-    assert len(first) == 8 and t.applied_batch() == 0
-    one = spark.createDataFrame([(3, "b"), (3, "c"), (1000, "z")], schema)
-    t.merge(one, lambda cur, inc: insert_new(cur, inc, ["k"]), {"batch_id": 1})
-    second = t._commit_info()["buckets"]
-    changed = {b for b in second if second[b] != first.get(b)}
-    assert 1 <= len(changed) <= 2
-    got = {r.k: r.v for r in t.read().collect()}
-    assert len(got) == 201 and got[3] == "a" and got[1000] == "z"
-    # A table keeps the bucket count it was created with.
-    again = SnapshotTable(spark, f"{tmp_root}/t", schema, bucket_keys=["k"], buckets=3)
-    assert again.buckets == 8 and again.applied_batch() == 1
-
-
-def test_plain_snapshot_versions_and_state(spark, tmp_root):
-    t = SnapshotTable(spark, f"{tmp_root}/p", "k BIGINT")
-    assert t.read().count() == 0 and t.state() == {}
-    t.commit(numbers(spark, 0, 3), {"cursor": 2})
-    t.commit(t.read().unionByName(numbers(spark, 3, 5)), {"cursor": 4})
-    assert t.read().count() == 5 and t.state() == {"cursor": 4} and t.current_version() == 2
-
-
-def test_insert_writes_new_rows_only(spark, tmp_root):
-    t = SnapshotTable(spark, f"{tmp_root}/i", "k BIGINT")
-    t.insert(numbers(spark, 0, 1000), ["k"])
-    t.insert(numbers(spark, 950, 1100), ["k"])
-    assert rows_on_disk(spark, t.path) == t.read().count() == 1100
-
-
-def test_layers_are_joined_and_replaced_folders_deleted(spark, tmp_root, monkeypatch):
-    monkeypatch.setattr(tables, "LAYERS_TO_JOIN", 2)
-    monkeypatch.setattr(tables, "VERSIONS_KEPT", 1)
-    t = SnapshotTable(spark, f"{tmp_root}/c", "k BIGINT, n BIGINT", resolve=lambda rows: sum_counts(rows, ["k"], "n"))
-    for batch in range(7):
-        t.append(spark.createDataFrame([(1, 1), (1, 1), (10 + batch, 1)], "k BIGINT, n BIGINT"), {"batch_id": batch})
-    assert [w for _, w in t._commit_info()["layers"]] == [4, 2, 1]
-    assert {r.k: r.n for r in t.read().collect()} == {1: 14, **{10 + b: 1 for b in range(7)}}
-    folders = [n for n in os.listdir(t.path) if n.startswith("data-")]
-    assert len(folders) <= 5 and t.applied_batch() == 6
-
-
-@pytest.mark.parametrize("keys", [None, ["k"]])
-def test_stop_before_publishing_leaves_the_last_version(spark, tmp_root, monkeypatch, keys):
-    t = SnapshotTable(spark, f"{tmp_root}/s", "k BIGINT", bucket_keys=keys)
-    t.commit(numbers(spark, 0, 5), {"cursor": 5})
-    with monkeypatch.context() as stopped:
-        stopped.setattr(tables._Fs, "write_new", lambda *args: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            t.commit(numbers(spark, 0, 47))
-    again = SnapshotTable(spark, t.path, "k BIGINT", bucket_keys=keys)
-    assert again.read().count() == 5 and again.state() == {"cursor": 5}
-    again.commit(numbers(spark, 0, 1))
-    assert again.read().count() == 1
-
-
-def test_a_published_version_is_never_overwritten(spark, tmp_root):
-    t = SnapshotTable(spark, f"{tmp_root}/w", "k BIGINT")
-    t.commit(numbers(spark, 0, 5))
-    # The half-written draft of a stopped writer isn't a version.
-    open(f"{t.path}/_commits/.half.draft", "w").close()
-    with pytest.raises(Exception, match="exists"):
-        t._fs.write_new("_commits", "0000000001.json", "{}")
-    assert t.read().count() == 5 and t.current_version() == 1
+from tessera.sinks.batches import KeyedTable, StagedTable
+
+
+def test_changed_and_removed_keys(spark, tmp_root):
+    table = KeyedTable(spark, f"{tmp_root}/t", "k BIGINT, v STRING", ["k"])
+    frame = lambda *rows: spark.createDataFrame(rows, "k BIGINT, v STRING")
+    now = lambda **kwargs: dict(table.read(**kwargs).collect())
+    assert now() == {}
+    table.replace(frame((1, "a"), (2, "a"), (None, "a")), 0)
+    for _ in range(2):
+        # A removed key that has a row in the same batch stays.
+        table.replace(frame((2, "b")), 1, gone=frame((1, ""), (2, ""), (9, "")))
+        assert now() == {2: "b", None: "a"} and now(before=1) == {1: "a", 2: "a", None: "a"}
+        assert sorted(r.k for r in table.removed(1).collect()) == [1, 9]
+    table.replace(frame((1, "c")), 2)
+    assert now() == {1: "c", 2: "b", None: "a"}
+
+
+def test_only_changes_are_written(spark, tmp_root):
+    table = KeyedTable(spark, f"{tmp_root}/t", "id BIGINT", ["id"])
+    table.replace(spark.range(1000), 0)
+    table.replace(spark.range(990, 1010), 1)
+    assert table.read().count() == 1010 and table.rows().where("batch = 1").count() == 20
+
+
+def test_cursor_moves_only_with_a_finished_batch(spark, tmp_root):
+    table = StagedTable(spark, f"{tmp_root}/t", "id BIGINT, v STRING", ["id"], ["v"], F.lit("all"), cursor="id")
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "id BIGINT, v STRING")
+    assert table.state() == {}
+    table.add(rows.where("id = 1"))
+    table.add(rows.where("id = 2"))
+    assert table.state() == {"all": 2}
+    # What a writer that stopped while publishing its files leaves behind.
+    os.remove(f"{table.path}/batch=1/_SUCCESS")
+    assert table.state() == {"all": 1}
+    table.add(rows.where("id = 2"))
+    assert table.state() == {"all": 2} and dict(table.read().collect()) == {1: "b", 2: "a"}
