@@ -241,27 +241,33 @@ def last_position(tagged: DataFrame) -> DataFrame:
                        F.col("_l.t").alias("datetime"), "_l.timezone")
 
 
-def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
+def pairs_within(points: DataFrame, radius_km: float, members: DataFrame | None = None) -> DataFrame:
     """Unordered pairs (user_left < user_right) of points at most ``radius_km`` apart.
 
     Grid join: each point is indexed under its own cell and probes the 3 x 3
     neighbouring cells, so only nearby points are compared; exact distance is
-    tested afterwards.
+    tested afterwards. With ``members`` (``user_id, channel``) only users who share a channel
+    are paired, and the channel is part of the join key: in a crowded city, far more
+    users live close to each other than meet in a channel.
     """
     band_deg = lat_band_height_deg(radius_km)
     pts = points.select("user_id", "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    shared = []
+    if members is not None:
+        pts, shared = pts.join(members.select("user_id", "channel"), "user_id"), ["channel"]
     pts = pts.withColumn("band", lat_band("lat", band_deg))
     home = pts.withColumn("cells", lon_cells_in_band(F.col("band"), band_deg, radius_km)).select(
-        "user_id", "lat", "lon", "band", lon_cell("lon", F.col("cells")).alias("cell"))
+        "user_id", "lat", "lon", "band", lon_cell("lon", F.col("cells")).alias("cell"), *shared)
+    # Where a band has fewer than three cells, neighbours coincide and count once.
     probe = (pts.withColumn("dband", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
              .withColumn("pband", F.col("band") + F.col("dband"))
              .withColumn("pcells", lon_cells_in_band(F.col("pband"), band_deg, radius_km))
-             .withColumn("dcell", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+             .withColumn("pcell", F.explode(F.array_distinct(F.transform(
+                 F.array(F.lit(-1), F.lit(0), F.lit(1)),
+                 lambda d: F.pmod(lon_cell("lon", F.col("pcells")) + d, F.col("pcells"))))))
              .select(F.col("user_id").alias("p_user"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"),
-                     F.col("pband").alias("band"),
-                     F.pmod(lon_cell("lon", F.col("pcells")) + F.col("dcell"), F.col("pcells")).alias("cell"))
-             .distinct())
-    cand = home.join(probe, ["band", "cell"]).where(F.col("user_id") < F.col("p_user"))
+                     F.col("pband").alias("band"), F.col("pcell").alias("cell"), *shared))
+    cand = home.join(probe, ["band", "cell", *shared]).where(F.col("user_id") < F.col("p_user"))
     close = cand.where(haversine_km("lat", "lon", "p_lat", "p_lon") <= radius_km)
     return close.select(F.col("user_id").alias("user_left"), F.col("p_user").alias("user_right")).distinct()
 
@@ -284,12 +290,8 @@ def contacts(tagged: DataFrame) -> DataFrame:
 def friend_recs(tagged: DataFrame, processed_dttm=None, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """Pairs in a shared channel, within ``radius_km`` of each other, never in contact."""
     pos = last_position(tagged)
-    near = pairs_within(pos, radius_km)
-    members = channel_members(tagged)
-    shared = (near.join(members.withColumnRenamed("user_id", "user_left"), "user_left")
-              .join(members.withColumnRenamed("user_id", "user_right"), ["user_right", "channel"], "left_semi")
-              .select("user_left", "user_right").distinct())
-    fresh = shared.join(contacts(tagged), ["user_left", "user_right"], "left_anti")
+    near = pairs_within(pos, radius_km, channel_members(tagged))
+    fresh = near.join(contacts(tagged), ["user_left", "user_right"], "left_anti")
     left = pos.select(F.col("user_id").alias("user_left"), "city_id", "city", "datetime", "timezone")
     now = processed_dttm if processed_dttm is not None else F.localtimestamp()
     return fresh.join(left, "user_left").select(

@@ -119,6 +119,19 @@ def test_pairs_within_equals_brute_force(spark):
     assert any(math.isclose(abs(p[2]), 179.999, abs_tol=0.03) for p in pts)
 
 
+def test_pairs_of_channel_members_meet_only_within_their_channel(spark):
+    """A crowd at one spot, made up for the test: the join itself keeps channels apart, not a filter after it."""
+    points = spark.range(60).select(F.col("id").alias("user_id"), (F.col("id") * 1e-9 + 52).alias("lat"),
+                                    (F.col("id") * 1e-9 + 13).alias("lon"))
+    members = points.select("user_id", F.explode(F.array(F.col("user_id") % 20, F.lit(100) + F.col("user_id") % 30)).alias("channel"))
+    pairs = pairs_within(points, 1.0, members)
+    want = {(a, b) for a in range(60) for b in range(a + 1, 60) if (b - a) % 20 == 0 or (b - a) % 30 == 0}
+    found = [tuple(r) for r in pairs.collect()]
+    assert set(found) == want and len(found) == len(want)
+    joins = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line and "band" in line]
+    assert len(joins) == 1 and "channel" in joins[0]
+
+
 def test_nearest_of_many_cities_equals_brute_force(spark):
     draw = random.Random(5)
     # Half of the cities crowd one region; poles and the date line are among the points.
