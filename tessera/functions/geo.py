@@ -28,6 +28,12 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return 2 * F.lit(radius_km) * F.asin(F.when(root > 1, F.lit(1.0)).otherwise(root))
 
 
+def unit_vector(lat, lon) -> list[Column]:
+    """The point on the unit sphere at a latitude and longitude in degrees."""
+    phi, lmb = F.radians(_c(lat)), F.radians(_c(lon))
+    return [F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)]
+
+
 def lat_band_height_deg(radius_km: float, earth_km: float = EARTH_RADIUS_KM) -> float:
     """Height in degrees of a latitude band at least ``radius_km`` tall."""
     return math.degrees(radius_km / earth_km) * 1.0001

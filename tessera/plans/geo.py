@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_start, to_local_time, week_start
 from tessera.functions.geo import (EARTH_RADIUS_KM, haversine_km, lat_band, lat_band_height_deg, lon_cell,
-                                   lon_cells_in_band)
+                                   lon_cells_in_band, unit_vector)
 from tessera.operators.sequence import neighbour, sequence_number
 from tessera.sources.readers import parse_decimal_comma
 
@@ -78,7 +78,8 @@ def cities_by_cell(city_table: DataFrame, depth: int) -> DataFrame:
         cells = (far.join(closest, ["cell_x", "cell_y"])
                  .where(F.col("_km") <= F.col("_closest") + 2.001 * F.col("_radius"))
                  .select("cell_x", "cell_y", *city_table.columns))
-    return cells.groupBy("cell_x", "cell_y").agg(F.collect_list(F.struct(*city_table.columns)).alias("_cities"))
+    vector = [v.alias(name) for name, v in zip("xyz", unit_vector("c_lat", "c_lon"))]
+    return cells.groupBy("cell_x", "cell_y").agg(F.collect_list(F.struct(*city_table.columns, *vector)).alias("_cities"))
 
 
 def tag_nearest_city(events: DataFrame, city_table: DataFrame) -> DataFrame:
@@ -92,10 +93,17 @@ def tag_nearest_city(events: DataFrame, city_table: DataFrame) -> DataFrame:
         # One row with at most CITIES_PER_CELL cities.
         cells = F.broadcast(cells)
     x, y = map_cell("lat", "lon", depth)
-    nearest = F.array_min(F.transform("_cities", lambda c: F.struct(
-        haversine_km(F.col("lat"), F.col("lon"), c["c_lat"], c["c_lon"]).alias("diff"),
-        c["city_id"].alias("city_id"), c["city"].alias("city"), c["timezone"].alias("timezone"))))
-    tagged = (events.withColumn("cell_x", x).withColumn("cell_y", y).join(cells, ["cell_x", "cell_y"], "left")
+    place = F.array(*unit_vector("lat", "lon"))
+    # The scalar product grows as the distance falls and costs a fraction of it: the distance itself is
+    # computed only for cities that rounding may have put behind the closest one.
+    closeness = lambda c: F.nanvl(F.col("_place")[0] * c["x"] + F.col("_place")[1] * c["y"] + F.col("_place")[2] * c["z"], F.lit(-2.0))
+    closest = F.array(F.array_max(F.transform("_cities", closeness)) - 1e-12)
+    nearest = F.transform(closest, lambda least: F.array_min(F.transform(
+        F.filter("_cities", lambda c: F.coalesce(closeness(c) >= least, F.lit(True))), lambda c: F.struct(
+            haversine_km(F.col("lat"), F.col("lon"), c["c_lat"], c["c_lon"]).alias("diff"),
+            c["city_id"].alias("city_id"), c["city"].alias("city"), c["timezone"].alias("timezone")))))[0]
+    tagged = (events.withColumn("cell_x", x).withColumn("cell_y", y).withColumn("_place", place)
+              .join(cells, ["cell_x", "cell_y"], "left")
               .withColumn("_near", F.when(is_located(), nearest)))
     return tagged.select(*events.columns, *[F.col(f"_near.{c}").alias(c) for c in ("city_id", "city", "timezone", "diff")])
 
