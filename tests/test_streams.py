@@ -62,6 +62,15 @@ def test_changed_promotions_notify_again(spark, tmp_root):
     assert spark.read.json(f"{tmp_root}/topics/restaurant_promo_notifications").count() == 2
 
 
+def test_one_popular_restaurant_keeps_all_tasks_busy(spark):
+    """Clients of one restaurant, made up for the test, twice each: their notifications come from many tasks."""
+    subs = spark.range(20_000).select("id", (F.col("id") % 10_000).cast("string").alias("client_id"), F.lit("r1").alias("restaurant_id"))
+    values = [_campaign(str(i), NOW - 5, NOW + 5) for i in range(5)]
+    campaigns = promo.parse_campaigns(_topic(spark, values, promo.PROMO_TOPIC))
+    rows = promo.notifications(campaigns, subs, NOW).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 50_000 and max(r["count"] for r in rows) < 25_000
+
+
 def test_repeated_batch_keeps_published_orders(spark, tmp_root):
     src = data_dir("sf0.001")
     docs = lambda: spark.read.schema(schemas.DELIVERY_DOCS).parquet(f"{src}/delivery_docs.parquet")
