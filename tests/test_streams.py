@@ -71,6 +71,18 @@ def test_one_popular_restaurant_keeps_all_tasks_busy(spark):
     assert sum(r["count"] for r in rows) == 50_000 and max(r["count"] for r in rows) < 25_000
 
 
+def test_published_notifications_store_a_text_about_once(spark, tmp_root):
+    """A long campaign text, made up for the test, for 2,000 clients."""
+    subs = spark.range(2_000).select("id", F.col("id").cast("string").alias("client_id"), F.lit("r1").alias("restaurant_id"))
+    text = _campaign("x" * 5_000, NOW - 5, NOW + 5)
+    svc = promo.PromoService(spark, tmp_root, lambda: subs, clock=lambda: NOW)
+    svc.process_batch(_topic(spark, [text], promo.PROMO_TOPIC), 0)
+    topic = f"{tmp_root}/topics/restaurant_promo_notifications"
+    assert spark.read.json(topic).select("value").distinct().count() == 2_000
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(topic)
+    assert files.agg(F.sum("length")).first()[0] < 2_000 * 500
+
+
 def test_repeated_batch_keeps_published_orders(spark, tmp_root):
     src = data_dir("sf0.001")
     docs = lambda: spark.read.schema(schemas.DELIVERY_DOCS).parquet(f"{src}/delivery_docs.parquet")
