@@ -315,3 +315,19 @@ def test_most_changed_lines_are_found(spark):
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
     dropped = found.set_index("doc_id").lines_dropped
     assert dropped[dropped.index < 200].sum() == 0 and dropped.sum() >= 160
+
+
+def test_every_changed_line_is_found(spark):
+    """Lines with as many changes as are allowed, made up for the test, and a crowd that shares its longest words."""
+    draw = random.Random(3)
+    lines, changed = [], []
+    for i in range(300):
+        line = text(1000 + i, draw.randint(5, 60)).split()
+        other = line[:]
+        for place in draw.sample(range(len(line)), len(line) // 5):
+            other[place] = f"new{chr(97 + place % 26)}"
+        lines.append("extraordinarily longwinded " * (i % 2) + " ".join(line))
+        changed.append("extraordinarily longwinded " * (i % 2) + " ".join(other))
+    rows = list(enumerate(lines + changed))
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("doc_id")
+    assert found.lines_dropped[found.index < 300].sum() == 0 and found.lines_dropped.sum() == 300
