@@ -317,6 +317,46 @@ def test_most_changed_lines_are_found(spark):
     assert dropped[dropped.index < 200].sum() == 0 and dropped.sum() >= 160
 
 
+def test_similar_lines_match_brute_force(spark):
+    """Lines of few different words, made up for the test, with words added, dropped, replaced and moved."""
+    def distance(left: list[str], right: list[str]) -> int:
+        row = list(range(len(right) + 1))
+        for i, word in enumerate(left, 1):
+            above, row = row, [i]
+            for j, other in enumerate(right, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+        return row[-1]
+
+    draw = random.Random(5)
+    names = [a + b * n for a in ("ka", "lo", "mi", "nu") for b in ("s", "t", "r") for n in (1, 3, 6)]
+    lines = [draw.choices(names, k=draw.randint(5, 30)) for _ in range(50)]
+    for line in lines[:50] * 3:
+        other = line[:]
+        for _ in range(draw.randint(1, max(1, len(line) // 4))):
+            place = draw.randrange(len(other))
+            other[place:place + draw.randint(0, 1)] = draw.choices(names, k=draw.randint(0, 1))
+        lines.append(other if draw.random() < 0.8 else other[3:] + other[:3])
+    group = list(range(len(lines)))
+    for i, line in enumerate(lines):
+        for j in range(i):
+            if min(len(line), len(lines[j])) >= 5 and 5 * distance(line, lines[j]) <= max(len(line), len(lines[j])) or line == lines[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.lines_dropped for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {i: int(g != i) for i, g in enumerate(group)} and 50 < sum(found.values()) < 150
+
+
+def test_long_lines_are_found_by_few_runs(spark):
+    """Less than half of a line's runs are stored, and lines with a run in quite different places are not compared."""
+    lines = [text(2000 + i, 50).split() for i in range(40)]
+    rows = [(i, " ".join([*line[:i], "extraordinarily", "longwinded", *line[i:]])) for i, line in enumerate(lines)]
+    runs = line_dedup.keyed_runs(spark.createDataFrame(rows, "doc_id long, text string"), 0.8, 5)
+    assert runs.count() < 40 * 51 / 2
+    shared = line_dedup.shared_buckets(runs, 0.8).where("leader != form_key")
+    assert 0 < shared.select("form_key").distinct().count() < 15
+
+
 def test_every_changed_line_is_found(spark):
     """Lines with as many changes as are allowed, made up for the test, and a crowd that shares its longest words."""
     draw = random.Random(3)
